@@ -26,7 +26,7 @@ from ..functions.cleaning import differs, truthy
 C = F.col
 
 
-def _detail_lookup(details: Mapping[str, str]) -> Column:
+def detail_lookup(details: Mapping[str, str]) -> Column:
     pairs = []
     for k, v in details.items():
         pairs += [F.lit(k), F.lit(v)]
@@ -38,7 +38,7 @@ def rule_counts(df: DataFrame, rules: Mapping[str, tuple], by: Sequence[str] = D
     names = list(rules)
     wide = df.groupBy(*by).agg(*[F.count_if(truthy(p)).cast("long").alias(n) for n, (p, _) in rules.items()])
     long = wide.unpivot(list(by), names, "controle", "nombre")
-    return long.withColumn("detail", _detail_lookup({n: d for n, (_, d) in rules.items()}))
+    return long.withColumn("detail", detail_lookup({n: d for n, (_, d) in rules.items()}))
 
 
 def household_head_summary(persons: DataFrame) -> DataFrame:
@@ -65,7 +65,7 @@ def household_head_counts(persons: DataFrame) -> DataFrame:
     }
     named = summary.select(*DELIVERY_KEYS, *[p.alias(n) for n, (p, _) in rules.items()])
     long = named.unpivot(list(DELIVERY_KEYS), list(rules), "controle", "nombre")
-    return long.withColumn("detail", _detail_lookup({k: v[1] for k, v in rules.items()}))
+    return long.withColumn("detail", detail_lookup({k: v[1] for k, v in rules.items()}))
 
 
 def _households_without_unique_head(persons: DataFrame) -> DataFrame:
@@ -174,7 +174,7 @@ def household_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
     zeros = empty.select(
         *DELIVERY_KEYS,
         F.explode(F.array(*[F.lit(n) for n in rules])).alias("controle"),
-    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), _detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
+    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
     return _households_without_unique_head(persons).unionByName(per_head).unionByName(zeros)
 
 
@@ -215,7 +215,7 @@ def consolidated_household_qc(persons: DataFrame) -> DataFrame:
     empty = deliveries.join(heads.select(*DELIVERY_KEYS).distinct(), list(DELIVERY_KEYS), "left_anti")
     zeros = empty.select(
         *DELIVERY_KEYS, F.explode(F.array(*[F.lit(n) for n in rules])).alias("controle")
-    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), _detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
+    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
     return per_head.unionByName(zeros)
 
 
