@@ -129,12 +129,24 @@ def route_value(selector, branches: Mapping) -> Column:
     return expr
 
 
+def _sql_literal(v) -> str:
+    if isinstance(v, bool):
+        return "TRUE" if v else "FALSE"
+    if isinstance(v, int):
+        return str(v)
+    if isinstance(v, float):
+        return f"CAST({v!r} AS DOUBLE)"
+    return "'" + str(v).replace("'", "''") + "'"
+
+
 def lookup(c, table: Mapping) -> Column:
-    """Code-to-value lookup through a literal map; unknown or NULL codes give NULL."""
-    pairs = []
-    for k, v in sorted(table.items()):
-        pairs += [F.lit(k), F.lit(v)]
-    return F.try_element_at(F.create_map(*pairs), col(c))
+    """Code-to-value lookup through a literal map; unknown or NULL codes give NULL.
+
+    The map literal is built in one expression (one call into the JVM)
+    however many entries it has.
+    """
+    entries = ", ".join(f"{_sql_literal(k)}, {_sql_literal(v)}" for k, v in sorted(table.items()))
+    return F.try_element_at(F.expr(f"map({entries})"), col(c))
 
 
 def bracket_midpoint(c, brackets: Mapping) -> Column:

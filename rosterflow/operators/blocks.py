@@ -24,7 +24,7 @@ BLOCK_KEYS = ["country", "wave", "id_grappe", "id_menage", "id_ordre", "id_men"]
 
 
 def _keys(with_household_id: bool = False) -> list[Column]:
-    cols = S.person_key_columns()
+    cols = list(S.person_key_columns())
     if with_household_id:
         cols.append(S.household_id().alias("id_men"))
     return cols
@@ -286,3 +286,152 @@ def nan_safe(df: DataFrame) -> DataFrame:
     return df.select(
         *[nan_to_null(C(f.name)).alias(f.name) if f.dataType.typeName() in ("double", "float") else C(f.name) for f in df.schema.fields]
     )
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+# Each derived variable restated as a SQL expression over ``persons`` (see
+# ``merge.PERSONS_SQL``); the per-topic queries select the key and theirs.
+
+_AGE = "(CASE WHEN M4 = 99 OR M4 < 0 OR M4 > 110 THEN NULL ELSE M4 END)"
+_RAW_LEVEL = "(CASE WHEN M15 = 1 THEN M16a WHEN M15 = 2 THEN coalesce(M20a, M19a) END)"
+_LEVEL = (
+    f"(CASE WHEN M13 IS NULL AND {_AGE} < 6 THEN 0 WHEN M13 = 2 THEN 1 WHEN {_RAW_LEVEL} = 0 THEN 2 "
+    f"WHEN {_RAW_LEVEL} = 1 THEN 3 WHEN {_RAW_LEVEL} IN (2, 4) THEN 4 WHEN {_RAW_LEVEL} IN (3, 5) THEN 5 "
+    f"WHEN {_RAW_LEVEL} = 6 THEN 6 END)"
+)
+_HOURS = "(CASE WHEN AP10C > 98 THEN NULL ELSE AP10C END)"
+_SPAN = (
+    "(CASE WHEN (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) < 0 "
+    "THEN (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) + 24 "
+    "ELSE (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) END)"
+)
+_MIDPOINT = (
+    "(CASE {b} WHEN 1 THEN 17500.0 WHEN 2 THEN 67500.0 WHEN 19 THEN 950000.0 WHEN 20 THEN 1125000.0 "
+    "WHEN 21 THEN 1375000.0 WHEN 22 THEN 1750000.0 WHEN 23 THEN 2250000.0 WHEN 24 THEN 2750000.0 "
+    "WHEN 25 THEN 3000000.0 ELSE CASE WHEN {b} BETWEEN 3 AND 18 THEN 125000.0 + 50000.0 * ({b} - 3) END END)"
+)
+
+
+def income_sql(mode: str, amount: str, bracket: str) -> str:
+    mid = _MIDPOINT.format(b=bracket)
+    return (
+        f"(CASE WHEN {mode} = 1 THEN {amount} WHEN {mode} = 2 THEN {amount} / 12.0 "
+        f"WHEN {mode} = 3 THEN {mid} WHEN {mode} = 4 THEN {mid} / 12.0 END)"
+    )
+
+
+_INCOME = income_sql("AP13A", "AP13B", "AP13C")
+_INCOME_SEC = income_sql("AS10A_AS1", "AS10B_AS1", "AS10C_AS1")
+_HOURS_SEC = "(AS9C_AS1 / 60.0 * AS9B_AS1)"
+
+SQL_EXPRESSIONS = {
+    "poids": "hhweight",
+    "taille_menage": "hhsize",
+    "sexe": "M3",
+    "flag_sexe_incoherent": "CASE WHEN M3 IS NOT NULL AND m3E IS NOT NULL AND M3 <> m3E THEN 1 ELSE 0 END",
+    "age": _AGE,
+    "flag_age_aberrant": "CASE WHEN M4 <> 99 AND (M4 < 0 OR M4 > 110) THEN 1 ELSE 0 END",
+    "groupe_age": (
+        f"CASE WHEN {_AGE} >= 65 THEN 8 WHEN {_AGE} >= 50 THEN 7 WHEN {_AGE} >= 35 THEN 6 WHEN {_AGE} >= 25 THEN 5 "
+        f"WHEN {_AGE} >= 15 THEN 4 WHEN {_AGE} >= 10 THEN 3 WHEN {_AGE} >= 5 THEN 2 WHEN {_AGE} >= 0 THEN 1 END"
+    ),
+    "lien_cm": "M2",
+    "lien_cm_grp": "CASE WHEN M2 IN (1, 2, 3) THEN M2 WHEN M2 BETWEEN 4 AND 7 THEN 4 WHEN M2 IN (8, 9) THEN 5 END",
+    "matrimoniale": f"CASE WHEN {_AGE} < 12 THEN 0 WHEN {_AGE} >= 12 AND M25 IS NULL THEN 9 ELSE M25 END",
+    "flag_matrimoniale_manquant": f"CASE WHEN {_AGE} >= 12 AND M25 IS NULL THEN 1 ELSE 0 END",
+    "niveau_etudes": _LEVEL,
+    "branche_etudes": (
+        f"CASE WHEN {_LEVEL} IN (0, 1) OR {_RAW_LEVEL} IN (0, 1) THEN 0 WHEN {_RAW_LEVEL} IN (2, 3) THEN 1 "
+        f"WHEN {_RAW_LEVEL} IN (4, 5) THEN 2 WHEN {_RAW_LEVEL} = 6 THEN 3 END"
+    ),
+    "region": "Region",
+    "departement": "departement",
+    "milieu": "MILIEU",
+    "milieu_etendu": "milieu_etendu",
+    "poids_emploi": "weightemploy",
+    "eligible_module_emploi": "CASE WHEN weightemploy IS NOT NULL THEN 1 ELSE 2 END",
+    "situation_activite": "sitac",
+    "raison_inactivite": "SE11",
+    "situation_activite_grp": "CASE WHEN sitac = 1 THEN 1 WHEN sitac = 2 THEN 2 WHEN sitac IN (31, 32, 33) THEN 3 WHEN sitac = 4 THEN 4 END",
+    "statut_emploi": "AP3",
+    "type_emploi": "CASE WHEN AP3 BETWEEN 1 AND 6 OR AP3 = 10 THEN 1 WHEN AP3 BETWEEN 7 AND 9 THEN 2 END",
+    "flag_travail_enfant_10_14": "CASE WHEN M4 BETWEEN 10 AND 14 AND AP3 IS NOT NULL THEN 1 ELSE 0 END",
+    "secteur_isic_principal": "AP2_Niv1",
+    "secteur_isic_principal_4cat": (
+        "CASE WHEN AP2_Niv1 = 1 THEN 1 WHEN AP2_Niv1 BETWEEN 2 AND 6 THEN 2 WHEN AP2_Niv1 = 7 THEN 3 "
+        "WHEN AP2_Niv1 BETWEEN 8 AND 21 THEN 4 END"
+    ),
+    "heures_semaine_principal": _HOURS,
+    "flag_heures_aberrantes": "CASE WHEN AP10C > 98 THEN 1 ELSE 0 END",
+    "flag_ecart_heures": f"CASE WHEN abs({_HOURS} - {_SPAN} * AP10B) > 10 THEN 1 ELSE 0 END",
+    "sous_emploi_duree": (
+        f"CASE WHEN {_HOURS} IS NULL THEN NULL WHEN {_HOURS} < 40 AND AP11A IN (2, 3) AND R3 = 1 THEN 1 ELSE 2 END"
+    ),
+    "revenu_principal_mensuel_fcfa": f"CASE WHEN {_INCOME} BETWEEN 1000 AND 5000000 THEN {_INCOME} END",
+    "revenu_source": "AP13A",
+    "flag_revenu_non_renseigne": "CASE WHEN AP13A IN (5, 6) THEN 1 ELSE 0 END",
+    "flag_revenu_aberrant": f"CASE WHEN {_INCOME} < 1000 OR {_INCOME} > 5000000 THEN 1 ELSE 0 END",
+    "formalite_unite": (
+        "CASE WHEN AP6E IN (1, 2) AND (AP6A = 3 OR AP6D IN (1, 3)) THEN 2 "
+        "WHEN AP6E IN (1, 2) AND AP6A IS NOT NULL AND AP6A <> 3 AND AP6D = 2 THEN 1 END"
+    ),
+    "formalite_emploi": (
+        "CASE WHEN AP16_21A IS NULL OR AP16_22A IS NULL OR AP16_23A IS NULL THEN NULL "
+        "WHEN AP16_21A = 1 AND AP16_22A = 1 AND AP16_23A = 1 THEN 1 ELSE 2 END"
+    ),
+    "a_emploi_secondaire": "CASE WHEN AS1A IS NULL THEN NULL WHEN AS1A = 1 THEN 1 ELSE 0 END",
+    "nb_emplois_sec": "AS1B1",
+    "nb_emplois_sec_grp": "CASE WHEN AS1B1 = 1 THEN 1 WHEN AS1B1 >= 2 THEN 2 END",
+    "statut_emploi_sec": "AS4_AS1",
+    "type_emploi_sec": "CASE WHEN AS4_AS1 BETWEEN 1 AND 6 OR AS4_AS1 = 10 THEN 1 WHEN AS4_AS1 BETWEEN 7 AND 9 THEN 2 END",
+    "secteur_isic_sec_brut": "AS3S1_OLD",
+    "flag_secteur_ancien_codage": "CASE WHEN AS3S1_OLD IS NOT NULL THEN 1 ELSE 0 END",
+    "heures_semaine_sec": f"CASE WHEN {_HOURS_SEC} > 98 THEN NULL ELSE {_HOURS_SEC} END",
+    "flag_heures_sec_abt": f"CASE WHEN {_HOURS_SEC} > 98 THEN 1 ELSE 0 END",
+    "revenu_sec_mensuel": f"CASE WHEN {_INCOME_SEC} BETWEEN 1000 AND 5000000 THEN {_INCOME_SEC} END",
+    "flag_revenu_sec_abt": f"CASE WHEN {_INCOME_SEC} < 1000 OR {_INCOME_SEC} > 5000000 THEN 1 ELSE 0 END",
+    "formalite_emploi_sec": (
+        "CASE WHEN AS7B_AS1_A1 IS NULL OR AS7B_AS1_B1 IS NULL OR AS7B_AS1_C1 IS NULL THEN NULL "
+        "WHEN AS7B_AS1_A1 = 1 AND AS7B_AS1_B1 = 1 AND AS7B_AS1_C1 = 1 THEN 1 ELSE 2 END"
+    ),
+}
+
+
+def projection_sql(columns: list[str]) -> str:
+    """Reference SQL of a per-person projection: the key plus the named variables."""
+    from .merge import PERSONS_SQL
+
+    body = ", ".join(f"{SQL_EXPRESSIONS[c]} AS {c}" for c in columns)
+    return (
+        PERSONS_SQL
+        + f"SELECT country, wave, hh1 AS id_grappe, hh2 AS id_menage, m1 AS id_ordre, {body} FROM persons"
+    )
+
+
+CLEAN_SEX_SQL = projection_sql(["sexe", "flag_sexe_incoherent"])
+CLEAN_AGE_SQL = projection_sql(["age", "flag_age_aberrant"])
+AGE_GROUP_SQL = projection_sql(["age", "groupe_age"])
+KINSHIP_GROUP_SQL = projection_sql(["lien_cm", "lien_cm_grp"])
+MARITAL_STATUS_SQL = projection_sql(["matrimoniale", "flag_matrimoniale_manquant"])
+EDUCATION_LEVEL_SQL = projection_sql(["niveau_etudes"])
+EDUCATION_TRACK_SQL = projection_sql(["niveau_etudes", "branche_etudes"])
+GEOGRAPHY_SQL = projection_sql(["region", "departement", "milieu", "milieu_etendu"])
+MODULE_ELIGIBILITY_SQL = projection_sql(["poids_emploi", "eligible_module_emploi"])
+ACTIVITY_STATUS_SQL = projection_sql(["situation_activite", "raison_inactivite", "situation_activite_grp"])
+EMPLOYMENT_TYPE_SQL = projection_sql(["statut_emploi", "type_emploi"])
+CHILD_LABOUR_FLAG_SQL = projection_sql(["flag_travail_enfant_10_14"])
+INDUSTRY_SECTOR_SQL = projection_sql(["secteur_isic_principal", "secteur_isic_principal_4cat"])
+WEEKLY_HOURS_SQL = projection_sql(["heures_semaine_principal", "flag_heures_aberrantes"])
+HOURS_CROSSCHECK_SQL = projection_sql(["heures_semaine_principal", "flag_ecart_heures"])
+UNDEREMPLOYMENT_SQL = projection_sql(["sous_emploi_duree"])
+MONTHLY_INCOME_SQL = projection_sql(
+    ["revenu_principal_mensuel_fcfa", "revenu_source", "flag_revenu_non_renseigne", "flag_revenu_aberrant"]
+)
+UNIT_FORMALITY_SQL = projection_sql(["formalite_unite"])
+JOB_FORMALITY_SQL = projection_sql(["formalite_emploi"])
+SECOND_JOB_HOLDING_SQL = projection_sql(["a_emploi_secondaire", "nb_emplois_sec", "nb_emplois_sec_grp"])
+SECOND_JOB_TYPE_SQL = projection_sql(["statut_emploi_sec", "type_emploi_sec"])
+SECOND_JOB_SECTOR_SQL = projection_sql(["secteur_isic_sec_brut", "flag_secteur_ancien_codage"])
+SECOND_JOB_HOURS_SQL = projection_sql(["heures_semaine_sec", "flag_heures_sec_abt"])
+SECOND_JOB_INCOME_SQL = projection_sql(["revenu_sec_mensuel", "flag_revenu_sec_abt"])
+SECOND_JOB_FORMALITY_SQL = projection_sql(["formalite_emploi_sec"])

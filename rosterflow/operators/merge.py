@@ -96,12 +96,11 @@ def merge_one_to_one(
     lmark, rmark = "__in_left", "__in_right"
     joined = left.withColumn(lmark, F.lit(True)).join(right.withColumn(rmark, F.lit(True)), keys, how)
     status = (
-        F.when(F.col(lmark) & F.col(rmark), F.lit(MATCHED))
-        .when(F.col(lmark), F.lit(ROSTER_ONLY))
-        .otherwise(F.lit(MODULE_ONLY))
+        f"CASE WHEN {lmark} AND {rmark} THEN '{MATCHED}' WHEN {lmark} THEN '{ROSTER_ONLY}' "
+        f"ELSE '{MODULE_ONLY}' END AS `{marker}`"
     )
-    rest = [c for c in joined.columns if c not in keys and c not in (lmark, rmark)]
-    return joined.select(*keys, status.alias(marker), *rest)
+    rest = [f"`{c}`" for c in joined.columns if c not in keys and c not in (lmark, rmark)]
+    return joined.selectExpr(*[f"`{k}`" for k in keys], status, *rest)
 
 
 def person_base(roster: DataFrame, employment: DataFrame) -> DataFrame:
@@ -113,8 +112,8 @@ def person_base(roster: DataFrame, employment: DataFrame) -> DataFrame:
     r = roster.withColumnRenamed("collected_at", "roster_collected_at")
     e = employment.withColumnRenamed("collected_at", "module_collected_at")
     merged = merge_one_to_one(r, e, PERSON_KEYS, "full")
-    order = [c for c in merged.columns if c not in ("roster_collected_at", "module_collected_at")]
-    return merged.select(*order, "roster_collected_at", "module_collected_at")
+    order = [f"`{c}`" for c in merged.columns if c not in ("roster_collected_at", "module_collected_at")]
+    return merged.selectExpr(*order, "roster_collected_at", "module_collected_at")
 
 
 def merge_report(roster: DataFrame, employment: DataFrame, keys: Sequence[str] = PERSON_KEYS, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
@@ -145,3 +144,74 @@ def duplicate_key_report(roster: DataFrame, employment: DataFrame, keys: Sequenc
     ]
     out = parts[0].unionByName(parts[1])
     return out.select("source", *DELIVERY_KEYS, "surplus", "keys_repeated")
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+# The same results stated in plain SQL over the raw tables, used to test the
+# Spark plans.  ``PERSONS_SQL`` is a WITH clause defining ``persons``, the
+# merged base of accepted country-waves.
+
+MODULE_DOUBLES = ("weightemploy", "AP10C", "AP13B", "AS9C_AS1", "AS10B_AS1")
+MODULE_SQL_COLUMNS = (
+    "m3E, weightemploy, sitac, SE11, AP3, AP2_Niv1, AP10C, AP10B, AP18A_H, AP18A_M, AP18B_H, AP18B_M, "
+    "AP11A, R3, AP13A, AP13B, AP13C, AP6A, AP6D, AP6E, AP16_21A, AP16_22A, AP16_23A, AS1A, AS1B1, "
+    "AS4_AS1, AS5_AS1, AS3S1_OLD, AS9B_AS1, AS9C_AS1, AS10A_AS1, AS10B_AS1, AS10C_AS1, "
+    "AS7B_AS1_A1, AS7B_AS1_B1, AS7B_AS1_C1"
+)
+ROSTER_SQL_COLUMNS = (
+    "hhsize, hhweight, Region, departement, milieu_etendu, MILIEU, M2, M3, M4, M25, M13, M15, M16a, M20a, M19a"
+)
+
+
+def _module_select() -> str:
+    cols = []
+    for c in MODULE_SQL_COLUMNS.split(", "):
+        cols.append(f"CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}" if c in MODULE_DOUBLES else c)
+    return ", ".join(cols)
+
+
+PERSONS_SQL = f"""
+WITH r AS (
+  SELECT country, wave, hh1, hh2, M1 AS m1, {ROSTER_SQL_COLUMNS},
+         collected_at AS roster_collected_at, TRUE AS in_r
+  FROM roster),
+e AS (
+  SELECT country, wave, hh1, hh2, m1, {_module_select()},
+         collected_at AS module_collected_at, TRUE AS in_e
+  FROM employment),
+bad AS (
+  SELECT DISTINCT country, wave FROM (
+    SELECT country, wave FROM r GROUP BY country, wave, hh1, hh2, m1 HAVING count(*) > 1
+    UNION ALL
+    SELECT country, wave FROM e GROUP BY country, wave, hh1, hh2, m1 HAVING count(*) > 1) x),
+rr AS (SELECT * FROM r WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.country = r.country AND bad.wave = r.wave)),
+ee AS (SELECT * FROM e WHERE NOT EXISTS (SELECT 1 FROM bad WHERE bad.country = e.country AND bad.wave = e.wave)),
+persons AS (
+  SELECT country, wave, hh1, hh2, m1,
+         CASE WHEN in_r AND in_e THEN 'both' WHEN in_r THEN 'left_only' ELSE 'right_only' END AS merge_status,
+         {ROSTER_SQL_COLUMNS}, {MODULE_SQL_COLUMNS}, roster_collected_at, module_collected_at
+  FROM rr FULL OUTER JOIN ee USING (country, wave, hh1, hh2, m1))
+"""
+
+MERGE_ROSTER_MODULE_SQL = PERSONS_SQL + "SELECT * FROM persons"
+
+MERGE_REPORT_SQL = """
+WITH rk AS (SELECT DISTINCT country, wave, hh1, hh2, M1 AS m1 FROM roster),
+ek AS (SELECT DISTINCT country, wave, hh1, hh2, m1 FROM employment),
+j AS (
+  SELECT country, wave,
+         CASE WHEN rk.hh1 IS NOT NULL AND ek.hh1 IS NOT NULL THEN 'both'
+              WHEN rk.hh1 IS NOT NULL THEN 'left_only' ELSE 'right_only' END AS merge_status
+  FROM rk FULL OUTER JOIN ek USING (country, wave, hh1, hh2, m1))
+SELECT country, wave, merge_status, CAST(count(*) AS BIGINT) AS persons FROM j GROUP BY ALL
+"""
+
+DUPLICATE_KEYS_SQL = """
+WITH k AS (
+  SELECT 'roster' AS source, country, wave, count(*) AS n FROM roster GROUP BY country, wave, hh1, hh2, M1
+  UNION ALL
+  SELECT 'employment' AS source, country, wave, count(*) AS n FROM employment GROUP BY country, wave, hh1, hh2, m1)
+SELECT source, country, wave, CAST(sum(n - 1) AS BIGINT) AS surplus,
+       CAST(count(*) FILTER (WHERE n > 1) AS BIGINT) AS keys_repeated
+FROM k GROUP BY ALL
+"""

@@ -12,7 +12,6 @@ from __future__ import annotations
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..config import (
@@ -23,7 +22,6 @@ from ..config import (
     ROSTER_SCHEMA,
     SurveyConfig,
 )
-from ..functions.cleaning import nan_to_null
 
 
 class MissingColumnsError(ValueError):
@@ -70,18 +68,20 @@ def harmonize(
     check_columns(df, schema, optional, rename, source)
     inverse = {dst: src for src, dst in rename.items()}
     present = set(df.columns)
-    cols = []
+    exprs = []
     for f in schema.fields:
         src = inverse.get(f.name, f.name)
         name = out_names.get(f.name, f.name)
+        sql_type = f.dataType.simpleString()
         if src in present:
-            c = F.col(f"`{src}`").cast(f.dataType)
+            e = f"CAST(`{src}` AS {sql_type})"
             if nan_as_null and isinstance(f.dataType, (T.DoubleType, T.FloatType)):
-                c = nan_to_null(c)
+                e = f"nanvl({e}, CAST(NULL AS {sql_type}))"
         else:
-            c = F.lit(None).cast(f.dataType)
-        cols.append(c.alias(name))
-    return df.select(*cols)
+            e = f"CAST(NULL AS {sql_type})"
+        exprs.append(f"{e} AS `{name}`")
+    # One SQL projection: a single call builds all columns, however many there are.
+    return df.selectExpr(*exprs)
 
 
 def harmonize_roster(df: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, align_key: bool = True) -> DataFrame:
