@@ -209,3 +209,142 @@ def regional_unemployment(persons: DataFrame) -> DataFrame:
     )
     rate = F.when(C("labour_force") != 0, F.try_divide(C("_unemployed") * 100.0, C("labour_force")))
     return out.select("country", "wave", "region", "milieu", "persons", "labour_force", rate.alias("unemployment_rate"))
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+# Shares and means written out as plain sums; ``round`` on both sides.
+
+_AGE_SQL = "(CASE WHEN M4 = 99 OR M4 < 0 OR M4 > 110 THEN NULL ELSE M4 END)"
+_HOURS_SQL = "(CASE WHEN AP10C > 98 THEN NULL ELSE AP10C END)"
+
+
+def _share_sql(cond: str, w: str, domain: str = "TRUE") -> str:
+    return (
+        f"100.0 * sum(CASE WHEN ({domain}) AND ({cond}) THEN {w} ELSE 0 END) "
+        f"/ NULLIF(sum(CASE WHEN ({domain}) THEN {w} END), 0)"
+    )
+
+
+def _mean_sql(x: str, w: str, domain: str = "TRUE") -> str:
+    keep = f"({domain}) AND ({x}) IS NOT NULL AND {w} IS NOT NULL"
+    return f"sum(CASE WHEN {keep} THEN {w} * ({x}) END) / NULLIF(sum(CASE WHEN {keep} THEN {w} END), 0)"
+
+
+def _report_sql(source: str, indicators: dict, digits: dict | None = None) -> str:
+    from .merge import PERSONS_SQL
+
+    digits = digits or {}
+    rows = " UNION ALL ".join(
+        f"SELECT country, wave, '{n}' AS indicateur, round({e}, {digits.get(n, 2)})::DOUBLE AS valeur "
+        f"FROM {source} GROUP BY country, wave"
+        for n, e in indicators.items()
+    )
+    return PERSONS_SQL + f", report AS ({rows}) SELECT * FROM report"
+
+
+DEMOGRAPHY_ESTIMATES_SQL = _report_sql(
+    "persons",
+    {
+        "share_women": _share_sql("M3 = 2", "hhweight"),
+        "share_under_15": _share_sql(f"{_AGE_SQL} < 15", "hhweight"),
+        "share_65_plus": _share_sql(f"{_AGE_SQL} >= 65", "hhweight"),
+        "share_urban": _share_sql("MILIEU = 1", "hhweight"),
+        "share_married": _share_sql(f"M25 IN (2, 3) AND coalesce({_AGE_SQL} >= 12, TRUE)", "hhweight"),
+        "share_no_schooling": _share_sql("M13 = 2", "hhweight"),
+        "mean_age": _mean_sql(_AGE_SQL, "hhweight"),
+    },
+    {"mean_age": 1},
+)
+
+_SECTOR = (
+    "(CASE WHEN AP2_Niv1 = 1 THEN 1 WHEN AP2_Niv1 BETWEEN 2 AND 6 THEN 2 WHEN AP2_Niv1 = 7 THEN 3 "
+    "WHEN AP2_Niv1 BETWEEN 8 AND 21 THEN 4 END)"
+)
+_ALL3 = "AP16_21A IS NOT NULL AND AP16_22A IS NOT NULL AND AP16_23A IS NOT NULL"
+_LABOUR_SQL = {
+    "ilo_unemployment_rate": _share_sql("sitac = 2", "weightemploy", "sitac IN (1, 2)"),
+    "self_employment_rate": _share_sql("AP3 BETWEEN 7 AND 9", "weightemploy", "sitac = 1"),
+    "wage_employment_rate": _share_sql("AP3 BETWEEN 1 AND 6 OR AP3 = 10", "weightemploy", "sitac = 1"),
+    "primary_sector_share": _share_sql(f"{_SECTOR} = 1", "weightemploy", "sitac = 1"),
+    "industry_sector_share": _share_sql(f"{_SECTOR} = 2", "weightemploy", "sitac = 1"),
+    "trade_sector_share": _share_sql(f"{_SECTOR} = 3", "weightemploy", "sitac = 1"),
+    "services_sector_share": _share_sql(f"{_SECTOR} = 4", "weightemploy", "sitac = 1"),
+    "informal_employment_rate": _share_sql(
+        "NOT (AP16_21A = 1 AND AP16_22A = 1 AND AP16_23A = 1)", "weightemploy", _ALL3
+    ),
+    "long_hours_rate": _share_sql(f"{_HOURS_SQL} > 48", "weightemploy", f"sitac = 1 AND {_HOURS_SQL} IS NOT NULL"),
+    "time_underemployment_rate": _share_sql(
+        f"{_HOURS_SQL} < 40 AND AP11A IN (2, 3) AND R3 = 1", "weightemploy", f"{_HOURS_SQL} IS NOT NULL"
+    ),
+    "mean_weekly_hours": _mean_sql(_HOURS_SQL, "weightemploy", "sitac = 1"),
+}
+
+
+def _with_reference_sql(names: list[str]) -> str:
+    body = _report_sql("persons", {n: _LABOUR_SQL[n] for n in names})
+    return body.replace(
+        "SELECT * FROM report",
+        "SELECT r.country, r.wave, r.indicateur, r.valeur, p.published_value AS reference_value FROM report r "
+        "LEFT JOIN (SELECT DISTINCT country, wave, indicator, published_value FROM published_figures) p "
+        "ON p.country = r.country AND p.wave = r.wave AND p.indicator = r.indicateur",
+    )
+
+
+LABOUR_MARKET_RATES_SQL = _with_reference_sql([n for n in RATE_INDICATORS])
+LABOUR_HOURS_ESTIMATES_SQL = _with_reference_sql([n for n in HOURS_INDICATORS])
+
+_INCOME_SEC_SQL = (
+    "(CASE WHEN AS10A_AS1 = 1 THEN AS10B_AS1 WHEN AS10A_AS1 = 2 THEN AS10B_AS1 / 12.0 "
+    "WHEN AS10A_AS1 IN (3, 4) THEN (CASE AS10C_AS1 WHEN 1 THEN 17500.0 WHEN 2 THEN 67500.0 WHEN 19 THEN 950000.0 "
+    "WHEN 20 THEN 1125000.0 WHEN 21 THEN 1375000.0 WHEN 22 THEN 1750000.0 WHEN 23 THEN 2250000.0 "
+    "WHEN 24 THEN 2750000.0 WHEN 25 THEN 3000000.0 ELSE CASE WHEN AS10C_AS1 BETWEEN 3 AND 18 "
+    "THEN 125000.0 + 50000.0 * (AS10C_AS1 - 3) END END) / (CASE WHEN AS10A_AS1 = 4 THEN 12.0 ELSE 1.0 END) END)"
+)
+_INCOME_SEC_CLEAN = f"(CASE WHEN {_INCOME_SEC_SQL} BETWEEN 1000 AND 5000000 THEN {_INCOME_SEC_SQL} END)"
+_HOURS_SEC_SQL = "(CASE WHEN AS9C_AS1 / 60.0 * AS9B_AS1 > 98 THEN NULL ELSE AS9C_AS1 / 60.0 * AS9B_AS1 END)"
+
+SECOND_JOB_ESTIMATES_SQL = _report_sql(
+    "persons",
+    {
+        "second_job_rate": _share_sql("AS1A = 1", "weightemploy", "AS1A IS NOT NULL"),
+        "mean_second_job_income": _mean_sql(_INCOME_SEC_CLEAN, "weightemploy", "AS1A = 1"),
+        "mean_second_job_hours": _mean_sql(_HOURS_SEC_SQL, "weightemploy", "AS1A = 1"),
+    },
+)
+
+HOUSEHOLD_ESTIMATES_SQL = _report_sql(
+    "(SELECT * FROM persons WHERE M2 = 1) h",
+    {
+        "mean_household_size": _mean_sql("hhsize", "hhweight"),
+        "share_female_head": _share_sql("M3 = 2", "hhweight"),
+        "mean_head_age": _mean_sql(_AGE_SQL, "hhweight"),
+    },
+    {"mean_head_age": 1},
+)
+
+CONSOLIDATED_ESTIMATES_SQL = _report_sql(
+    "(SELECT p.country, p.wave, p.hhweight, p.M3, c.members, c.employed FROM persons p JOIN "
+    "(SELECT country, wave, hh1, hh2, count(*) AS members, count(*) FILTER (WHERE sitac = 1) AS employed "
+    "FROM persons GROUP BY ALL) c USING (country, wave, hh1, hh2) WHERE p.M2 = 1) h",
+    {
+        "mean_members": _mean_sql("members", "hhweight"),
+        "mean_dependency_ratio": _mean_sql("(members - employed)::DOUBLE / employed", "hhweight", "employed > 0"),
+        "share_with_employed": _share_sql("employed > 0", "hhweight"),
+        "share_female_head": _share_sql("M3 = 2", "hhweight"),
+    },
+)
+
+def _regional_sql() -> str:
+    from .merge import PERSONS_SQL
+
+    return PERSONS_SQL + _REGIONAL_BODY
+
+
+_REGIONAL_BODY = """
+SELECT country, wave, Region AS region, MILIEU AS milieu, CAST(count(*) AS BIGINT) AS persons,
+       sum(weightemploy) AS labour_force,
+       100.0 * sum(CASE WHEN sitac = 2 THEN weightemploy ELSE 0 END) / NULLIF(sum(weightemploy), 0) AS unemployment_rate
+FROM persons WHERE sitac IN (1, 2) GROUP BY ALL
+"""
+
+REGIONAL_UNEMPLOYMENT_SQL = _regional_sql()

@@ -177,3 +177,45 @@ def attach_household_rollup(households: DataFrame, persons_table: DataFrame) ->
             "ratio_dependance": dependency_ratio_expr(),
         }
     )
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+_AGE_SQL = "(CASE WHEN M4 = 99 OR M4 < 0 OR M4 > 110 THEN NULL ELSE M4 END)"
+
+
+def _household_sql(select: str) -> str:
+    from .merge import PERSONS_SQL
+
+    return (
+        PERSONS_SQL
+        + "SELECT country, wave, hh1 AS id_grappe, hh2 AS id_menage, "
+        + "CAST(hh1 AS VARCHAR) || '_' || CAST(hh2 AS VARCHAR) AS id_men, "
+        + select
+        + " FROM persons GROUP BY country, wave, hh1, hh2"
+    )
+
+
+HOUSEHOLD_COMPOSITION_SQL = _household_sql(
+    "CAST(count(*) AS BIGINT) AS nb_membres, "
+    "CAST(count(*) FILTER (WHERE M3 = 1) AS BIGINT) AS nb_hommes, "
+    "CAST(count(*) FILTER (WHERE M3 = 2) AS BIGINT) AS nb_femmes, "
+    f"CAST(count(*) FILTER (WHERE {_AGE_SQL} < 15) AS BIGINT) AS nb_u15, "
+    f"CAST(count(*) FILTER (WHERE {_AGE_SQL} >= 15) AS BIGINT) AS nb_15plus"
+)
+
+HOUSEHOLD_EMPLOYMENT_SQL = _household_sql(
+    "CAST(count(*) FILTER (WHERE sitac = 1) AS BIGINT) AS nb_occupes, "
+    "CAST(count(*) FILTER (WHERE sitac = 1 AND (AP3 BETWEEN 1 AND 6 OR AP3 = 10)) AS BIGINT) AS nb_salaries, "
+    "CAST(count(*) FILTER (WHERE (AP6E IN (1, 2) AND (AP6A = 3 OR AP6D IN (1, 3))) "
+    "OR (AP16_21A IS NOT NULL AND AP16_22A IS NOT NULL AND AP16_23A IS NOT NULL "
+    "AND NOT (AP16_21A = 1 AND AP16_22A = 1 AND AP16_23A = 1))) AS BIGINT) AS nb_informels, "
+    "CASE WHEN count(*) FILTER (WHERE sitac = 1) > 0 THEN 1 ELSE 0 END AS a_actif_occupe"
+)
+
+DEPENDENCY_RATIO_SQL = _household_sql(
+    "CAST(count(*) AS BIGINT) AS nb_membres, "
+    "CAST(count(*) FILTER (WHERE sitac = 1) AS BIGINT) AS nb_occupes, "
+    "(count(*) - count(*) FILTER (WHERE sitac = 1)) / NULLIF(count(*) FILTER (WHERE sitac = 1), 0)::DOUBLE "
+    "AS ratio_dependance"
+)

@@ -25,6 +25,47 @@ from ..functions.cleaning import differs, truthy
 
 C = F.col
 
+# Free-text detail of each QC count, shared by the reports and their reference SQL.
+DETAILS = {
+    "households_without_head": "households with no member of kinship code 1",
+    "households_with_several_heads": "households with two or more members of kinship code 1",
+    "households_total": "households with at least one person",
+    "heads_under_12": "household heads under 12",
+    "married_under_12": "married persons under 12",
+    "tertiary_under_18": "tertiary level under 18",
+    "missing_sexe": "sex missing",
+    "missing_age": "cleaned age missing",
+    "missing_region": "region missing",
+    "missing_milieu": "urban-rural code missing",
+    "missing_lien_cm": "kinship to head missing",
+    "sex_disagreements": "roster and module sex both present and different",
+    "employed_without_status": "employed with no job status",
+    "status_outside_employment": "job status present while not employed, working children aside",
+    "child_labour": "children aged 10-14 with a job status",
+    "employed_without_sector": "employed with no economic section",
+    "implausible_hours": "weekly hours above the maximum",
+    "hours_gap": "declared hours differ from the daily schedule by more than 10",
+    "income_non_response": "income refused or unknown",
+    "implausible_income": "monthly income outside the plausible range",
+    "inactivity_reason_not_inactive": "inactivity reason present while not inactive",
+    "employed_without_unit_formality": "employed with no unit formality",
+    "holder_without_status": "second-job holder with no status",
+    "non_holder_with_status": "non-holder with a second-job status",
+    "implausible_second_job_hours": "second-job hours above the maximum",
+    "implausible_second_job_income": "second-job monthly income outside the plausible range",
+    "head_sex_missing": "head rows with sex missing",
+    "head_age_missing": "head rows with cleaned age missing",
+    "head_under_15": "head rows under 15",
+    "size_mismatch": "declared size differs from the persons counted",
+    "missing_cluster_id": "cluster identifier missing",
+    "eligible_without_activity": "eligible without activity status; ages 10-14 are eligible and never have one, so not a gate",
+    "employed_without_second_job_answer": "eligible and employed with no second-job answer",
+    "missing_household_id": "household identifier missing",
+    "more_employed_than_members": "more employed than members",
+    "active_flag_without_employed": "has-employed flag set with nobody employed",
+    "households_without_unique_head": "households whose head count is not exactly one, headless ones included",
+}
+
 
 def detail_lookup(details: Mapping[str, str]) -> Column:
     pairs = []
@@ -59,9 +100,9 @@ def exactly_one_per_group(df: DataFrame, keys: Sequence[str], pred: Column, by:
 def household_head_counts(persons: DataFrame) -> DataFrame:
     summary = exactly_one_per_group(persons, HOUSEHOLD_KEYS, C("M2") == 1)
     rules = {
-        "households_without_head": (C("none"), "households with no member of kinship code 1"),
-        "households_with_several_heads": (C("several"), "households with two or more members of kinship code 1"),
-        "households_total": (C("groups"), "households with at least one person"),
+        "households_without_head": (C("none"), DETAILS["households_without_head"]),
+        "households_with_several_heads": (C("several"), DETAILS["households_with_several_heads"]),
+        "households_total": (C("groups"), DETAILS["households_total"]),
     }
     named = summary.select(*DELIVERY_KEYS, *[p.alias(n) for n, (p, _) in rules.items()])
     long = named.unpivot(list(DELIVERY_KEYS), list(rules), "controle", "nombre")
@@ -74,7 +115,7 @@ def _households_without_unique_head(persons: DataFrame) -> DataFrame:
         *DELIVERY_KEYS,
         F.lit("households_without_unique_head").alias("controle"),
         (C("none") + C("several")).alias("nombre"),
-        F.lit("households whose head count is not exactly one, headless ones included").alias("detail"),
+        F.lit(DETAILS["households_without_unique_head"]).alias("detail"),
     )
 
 
@@ -89,15 +130,15 @@ def tertiary_under_18(cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
 def demography_rules(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     age = S.clean_age(cfg)
     return {
-        "heads_under_12": (truthy(C("M2") == 1) & truthy(age < cfg.head_min_age_demography), "household heads under 12"),
-        "married_under_12": (S.married(cfg) & truthy(age < cfg.marital_min_age), "married persons under 12"),
-        "tertiary_under_18": (tertiary_under_18(cfg), "tertiary level under 18"),
-        "missing_sexe": (C("M3").isNull(), "sex missing"),
-        "missing_age": (age.isNull(), "cleaned age missing"),
-        "missing_region": (C("Region").isNull(), "region missing"),
-        "missing_milieu": (C("MILIEU").isNull(), "urban-rural code missing"),
-        "missing_lien_cm": (C("M2").isNull(), "kinship to head missing"),
-        "sex_disagreements": (S.sex_mismatch() == 1, "roster and module sex both present and different"),
+        "heads_under_12": (truthy(C("M2") == 1) & truthy(age < cfg.head_min_age_demography), DETAILS["heads_under_12"]),
+        "married_under_12": (S.married(cfg) & truthy(age < cfg.marital_min_age), DETAILS["married_under_12"]),
+        "tertiary_under_18": (tertiary_under_18(cfg), DETAILS["tertiary_under_18"]),
+        "missing_sexe": (C("M3").isNull(), DETAILS["missing_sexe"]),
+        "missing_age": (age.isNull(), DETAILS["missing_age"]),
+        "missing_region": (C("Region").isNull(), DETAILS["missing_region"]),
+        "missing_milieu": (C("MILIEU").isNull(), DETAILS["missing_milieu"]),
+        "missing_lien_cm": (C("M2").isNull(), DETAILS["missing_lien_cm"]),
+        "sex_disagreements": (S.sex_mismatch() == 1, DETAILS["sex_disagreements"]),
     }
 
 
@@ -109,25 +150,25 @@ def main_job_rules(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     employed = truthy(C("sitac") == 1)
     child = S.child_labour(cfg) == 1
     return {
-        "employed_without_status": (employed & C("AP3").isNull(), "employed with no job status"),
+        "employed_without_status": (employed & C("AP3").isNull(), DETAILS["employed_without_status"]),
         "status_outside_employment": (
             C("AP3").isNotNull() & differs("sitac", 1) & ~child,
-            "job status present while not employed, working children aside",
+            DETAILS["status_outside_employment"],
         ),
-        "child_labour": (child, "children aged 10-14 with a job status"),
-        "employed_without_sector": (employed & C("AP2_Niv1").isNull(), "employed with no economic section"),
-        "implausible_hours": (S.hours_implausible(cfg), "weekly hours above the maximum"),
-        "hours_gap": (S.hours_gap(cfg) == 1, "declared hours differ from the daily schedule by more than 10"),
-        "income_non_response": (S.income_non_response(cfg) == 1, "income refused or unknown"),
+        "child_labour": (child, DETAILS["child_labour"]),
+        "employed_without_sector": (employed & C("AP2_Niv1").isNull(), DETAILS["employed_without_sector"]),
+        "implausible_hours": (S.hours_implausible(cfg), DETAILS["implausible_hours"]),
+        "hours_gap": (S.hours_gap(cfg) == 1, DETAILS["hours_gap"]),
+        "income_non_response": (S.income_non_response(cfg) == 1, DETAILS["income_non_response"]),
         "implausible_income": (
             S.income_implausible("AP13A", "AP13B", "AP13C", cfg),
-            "monthly income outside the plausible range",
+            DETAILS["implausible_income"],
         ),
         "inactivity_reason_not_inactive": (
             C("SE11").isNotNull() & differs("sitac", 4),
-            "inactivity reason present while not inactive",
+            DETAILS["inactivity_reason_not_inactive"],
         ),
-        "employed_without_unit_formality": (employed & S.unit_formality().isNull(), "employed with no unit formality"),
+        "employed_without_unit_formality": (employed & S.unit_formality().isNull(), DETAILS["employed_without_unit_formality"]),
     }
 
 
@@ -137,15 +178,15 @@ def main_job_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataF
 
 def second_job_rules(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     return {
-        "holder_without_status": (truthy(C("AS1A") == 1) & C("AS4_AS1").isNull(), "second-job holder with no status"),
+        "holder_without_status": (truthy(C("AS1A") == 1) & C("AS4_AS1").isNull(), DETAILS["holder_without_status"]),
         "non_holder_with_status": (
             C("AS1A").isNotNull() & differs("AS1A", 1) & C("AS4_AS1").isNotNull(),
-            "non-holder with a second-job status",
+            DETAILS["non_holder_with_status"],
         ),
-        "implausible_second_job_hours": (S.second_job_raw_hours() > cfg.hours_max, "second-job hours above the maximum"),
+        "implausible_second_job_hours": (S.second_job_raw_hours() > cfg.hours_max, DETAILS["implausible_second_job_hours"]),
         "implausible_second_job_income": (
             S.income_implausible("AS10A_AS1", "AS10B_AS1", "AS10C_AS1", cfg),
-            "second-job monthly income outside the plausible range",
+            DETAILS["implausible_second_job_income"],
         ),
     }
 
@@ -162,10 +203,10 @@ def household_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
     )
     rows = heads.join(counts, list(HOUSEHOLD_KEYS), "inner")
     rules = {
-        "head_sex_missing": (C("M3").isNull(), "head rows with sex missing"),
-        "head_age_missing": (C("age").isNull(), "head rows with cleaned age missing"),
-        "head_under_15": (truthy(C("age") < cfg.head_min_age_household), "head rows under 15"),
-        "size_mismatch": (~C("hhsize").eqNullSafe(C("members")), "declared size differs from the persons counted"),
+        "head_sex_missing": (C("M3").isNull(), DETAILS["head_sex_missing"]),
+        "head_age_missing": (C("age").isNull(), DETAILS["head_age_missing"]),
+        "head_under_15": (truthy(C("age") < cfg.head_min_age_household), DETAILS["head_under_15"]),
+        "size_mismatch": (~C("hhsize").eqNullSafe(C("members")), DETAILS["size_mismatch"]),
     }
     per_head = rule_counts(rows, rules)
     # Deliveries whose households all lack a head still get their rows.
@@ -181,14 +222,14 @@ def household_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Data
 def consolidated_person_qc(persons: DataFrame) -> DataFrame:
     eligible = C("weightemploy").isNotNull()
     rules = {
-        "missing_cluster_id": (C("hh1").isNull(), "cluster identifier missing"),
+        "missing_cluster_id": (C("hh1").isNull(), DETAILS["missing_cluster_id"]),
         "eligible_without_activity": (
             eligible & C("sitac").isNull(),
-            "eligible without activity status; ages 10-14 are eligible and never have one, so not a gate",
+            DETAILS["eligible_without_activity"],
         ),
         "employed_without_second_job_answer": (
             eligible & truthy(C("sitac") == 1) & C("AS1A").isNull(),
-            "eligible and employed with no second-job answer",
+            DETAILS["employed_without_second_job_answer"],
         ),
     }
     return rule_counts(persons, rules)
@@ -203,11 +244,11 @@ def consolidated_household_qc(persons: DataFrame) -> DataFrame:
         "has_employed", (C("employed") > 0).cast("int")
     )
     rules = {
-        "missing_household_id": (C("hh1").isNull() | C("hh2").isNull(), "household identifier missing"),
-        "more_employed_than_members": (C("employed") > C("members"), "more employed than members"),
+        "missing_household_id": (C("hh1").isNull() | C("hh2").isNull(), DETAILS["missing_household_id"]),
+        "more_employed_than_members": (C("employed") > C("members"), DETAILS["more_employed_than_members"]),
         "active_flag_without_employed": (
             (C("has_employed") == 1) & (C("employed") == 0),
-            "has-employed flag set with nobody employed",
+            DETAILS["active_flag_without_employed"],
         ),
     }
     per_head = rule_counts(rows, rules)
@@ -349,3 +390,162 @@ def enforce(verdicts: DataFrame) -> DataFrame:
         listed = ", ".join(f"{r['country']}/{r['wave']}:{r['rule']}" for r in failed)
         raise GateFailed(f"hard data rules failed: {listed}")
     return verdicts
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+_AGE_SQL = "(CASE WHEN M4 = 99 OR M4 < 0 OR M4 > 110 THEN NULL ELSE M4 END)"
+_RAW_LEVEL_SQL = "(CASE WHEN M15 = 1 THEN M16a WHEN M15 = 2 THEN coalesce(M20a, M19a) END)"
+_HOURS_SQL = "(CASE WHEN AP10C > 98 THEN NULL ELSE AP10C END)"
+_SPAN_SQL = (
+    "(CASE WHEN (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) < 0 "
+    "THEN (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) + 24 "
+    "ELSE (AP18B_H + AP18B_M / 60.0) - (AP18A_H + AP18A_M / 60.0) END)"
+)
+
+
+def _income_sql(mode: str, amount: str, bracket: str) -> str:
+    mid = (
+        f"(CASE {bracket} WHEN 1 THEN 17500.0 WHEN 2 THEN 67500.0 WHEN 19 THEN 950000.0 WHEN 20 THEN 1125000.0 "
+        f"WHEN 21 THEN 1375000.0 WHEN 22 THEN 1750000.0 WHEN 23 THEN 2250000.0 WHEN 24 THEN 2750000.0 "
+        f"WHEN 25 THEN 3000000.0 ELSE CASE WHEN {bracket} BETWEEN 3 AND 18 THEN 125000.0 + 50000.0 * ({bracket} - 3) END END)"
+    )
+    return (
+        f"(CASE WHEN {mode} = 1 THEN {amount} WHEN {mode} = 2 THEN {amount} / 12.0 "
+        f"WHEN {mode} = 3 THEN {mid} WHEN {mode} = 4 THEN {mid} / 12.0 END)"
+    )
+
+
+def _counts_sql(source: str, rules: dict) -> str:
+    """One row per country, wave and rule over ``source``."""
+    return " UNION ALL ".join(
+        f"SELECT country, wave, '{n}' AS controle, CAST(count(*) FILTER (WHERE {p}) AS BIGINT) AS nombre, "
+        f"'{DETAILS[n]}' AS detail FROM {source} GROUP BY country, wave"
+        for n, p in rules.items()
+    )
+
+
+def _qc_sql(body: str, extra_ctes: str = "") -> str:
+    from .merge import PERSONS_SQL
+
+    return PERSONS_SQL + extra_ctes + f", report AS ({body}) SELECT * FROM report"
+
+
+_HEADS_PER_HOUSEHOLD = (
+    ", hh AS (SELECT country, wave, hh1, hh2, count(*) FILTER (WHERE M2 = 1) AS k FROM persons GROUP BY ALL)"
+)
+_UNIQUE_HEAD_SQL = _counts_sql("hh", {"households_without_unique_head": "k <> 1"})
+_CHILD_SQL = "(M4 BETWEEN 10 AND 14 AND AP3 IS NOT NULL)"
+_EMP_SQL = "sitac = 1"
+
+HOUSEHOLD_HEAD_COUNTS_SQL = _qc_sql(
+    _counts_sql(
+        "hh",
+        {"households_without_head": "k = 0", "households_with_several_heads": "k > 1", "households_total": "TRUE"},
+    ),
+    _HEADS_PER_HOUSEHOLD,
+)
+
+DEMOGRAPHY_QC_SQL = _qc_sql(
+    _UNIQUE_HEAD_SQL
+    + " UNION ALL "
+    + _counts_sql(
+        "persons",
+        {
+            "heads_under_12": f"M2 = 1 AND {_AGE_SQL} < 12",
+            "married_under_12": f"M25 IN (2, 3) AND {_AGE_SQL} >= 12 AND {_AGE_SQL} < 12",
+            "tertiary_under_18": (
+                f"{_AGE_SQL} < 18 AND {_RAW_LEVEL_SQL} = 6 AND (M13 IS NULL OR M13 <> 2) "
+                f"AND NOT (M13 IS NULL AND coalesce({_AGE_SQL} < 6, FALSE))"
+            ),
+            "missing_sexe": "M3 IS NULL",
+            "missing_age": f"{_AGE_SQL} IS NULL",
+            "missing_region": "Region IS NULL",
+            "missing_milieu": "MILIEU IS NULL",
+            "missing_lien_cm": "M2 IS NULL",
+            "sex_disagreements": "M3 IS NOT NULL AND m3E IS NOT NULL AND M3 <> m3E",
+        },
+    ),
+    _HEADS_PER_HOUSEHOLD,
+)
+
+_UNIT_NULL_SQL = (
+    "(CASE WHEN AP6E IN (1, 2) AND (AP6A = 3 OR AP6D IN (1, 3)) THEN 2 "
+    "WHEN AP6E IN (1, 2) AND AP6A IS NOT NULL AND AP6A <> 3 AND AP6D = 2 THEN 1 END) IS NULL"
+)
+_MAIN_INCOME = _income_sql("AP13A", "AP13B", "AP13C")
+
+MAIN_JOB_QC_SQL = _qc_sql(
+    _counts_sql(
+        "persons",
+        {
+            "employed_without_status": f"{_EMP_SQL} AND AP3 IS NULL",
+            "status_outside_employment": f"AP3 IS NOT NULL AND sitac IS DISTINCT FROM 1 AND NOT coalesce({_CHILD_SQL}, FALSE)",
+            "child_labour": _CHILD_SQL,
+            "employed_without_sector": f"{_EMP_SQL} AND AP2_Niv1 IS NULL",
+            "implausible_hours": "AP10C > 98",
+            "hours_gap": f"abs({_HOURS_SQL} - {_SPAN_SQL} * AP10B) > 10",
+            "income_non_response": "AP13A IN (5, 6)",
+            "implausible_income": f"{_MAIN_INCOME} < 1000 OR {_MAIN_INCOME} > 5000000",
+            "inactivity_reason_not_inactive": "SE11 IS NOT NULL AND sitac IS DISTINCT FROM 4",
+            "employed_without_unit_formality": f"{_EMP_SQL} AND {_UNIT_NULL_SQL}",
+        },
+    )
+)
+
+_SEC_INCOME = _income_sql("AS10A_AS1", "AS10B_AS1", "AS10C_AS1")
+SECOND_JOB_QC_SQL = _qc_sql(
+    _counts_sql(
+        "persons",
+        {
+            "holder_without_status": "AS1A = 1 AND AS4_AS1 IS NULL",
+            "non_holder_with_status": "AS1A IS NOT NULL AND AS1A <> 1 AND AS4_AS1 IS NOT NULL",
+            "implausible_second_job_hours": "AS9C_AS1 / 60.0 * AS9B_AS1 > 98",
+            "implausible_second_job_income": f"{_SEC_INCOME} < 1000 OR {_SEC_INCOME} > 5000000",
+        },
+    )
+)
+
+HOUSEHOLD_QC_SQL = _qc_sql(
+    _UNIQUE_HEAD_SQL
+    + " UNION ALL "
+    + _counts_sql(
+        "dl LEFT JOIN heads USING (country, wave)",
+        {
+            "head_sex_missing": "heads.hh1 IS NOT NULL AND M3 IS NULL",
+            "head_age_missing": f"heads.hh1 IS NOT NULL AND {_AGE_SQL} IS NULL",
+            "head_under_15": f"heads.hh1 IS NOT NULL AND {_AGE_SQL} < 15",
+            "size_mismatch": "heads.hh1 IS NOT NULL AND hhsize IS DISTINCT FROM members",
+        },
+    ),
+    _HEADS_PER_HOUSEHOLD
+    + ", dl AS (SELECT DISTINCT country, wave FROM persons)"
+    + ", heads AS (SELECT p.*, c.members FROM persons p JOIN (SELECT country, wave, hh1, hh2, count(*) AS members "
+    + "FROM persons GROUP BY ALL) c USING (country, wave, hh1, hh2) WHERE p.M2 = 1)",
+)
+
+CONSOLIDATED_PERSON_QC_SQL = _qc_sql(
+    _counts_sql(
+        "persons",
+        {
+            "missing_cluster_id": "hh1 IS NULL",
+            "eligible_without_activity": "weightemploy IS NOT NULL AND sitac IS NULL",
+            "employed_without_second_job_answer": "weightemploy IS NOT NULL AND sitac = 1 AND AS1A IS NULL",
+        },
+    )
+)
+
+CONSOLIDATED_HOUSEHOLD_QC_SQL = _qc_sql(
+    _counts_sql(
+        "dl LEFT JOIN heads USING (country, wave)",
+        {
+            "missing_household_id": "heads.k IS NOT NULL AND (hh1 IS NULL OR hh2 IS NULL)",
+            "more_employed_than_members": "heads.k IS NOT NULL AND employed > members",
+            "active_flag_without_employed": "heads.k IS NOT NULL AND (CASE WHEN employed > 0 THEN 1 ELSE 0 END) = 1 AND employed = 0",
+        },
+    ),
+    ", dl AS (SELECT DISTINCT country, wave FROM persons)"
+    + ", heads AS (SELECT p.hh1, p.hh2, p.country, p.wave, 1 AS k, c.members, c.employed FROM persons p JOIN "
+    + "(SELECT country, wave, hh1, hh2, count(*) AS members, count(*) FILTER (WHERE sitac = 1) AS employed "
+    + "FROM persons GROUP BY ALL) c USING (country, wave, hh1, hh2) WHERE p.M2 = 1)",
+)
