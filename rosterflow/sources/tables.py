@@ -117,3 +117,37 @@ def load_roster(spark: SparkSession, data_dir: str, cfg: SurveyConfig = DEFAULT_
 
 def load_employment(spark: SparkSession, data_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     return harmonize_employment(read_table(spark, data_dir, "employment"), cfg)
+
+
+# Reference SQL (DuckDB) -------------------------------------------------------------
+
+HARMONIZE_ROSTER_SQL = """
+SELECT country, wave, hh1, hh2, M1 AS m1, hhsize, hhweight, Region, departement, milieu_etendu, MILIEU,
+       M2, M3, M4, M25, M13, M15, M16a, M20a, M19a, collected_at
+FROM roster
+"""
+
+LANDED_ROSTER_SQL = """
+SELECT country, wave, hh1, hh2, M1, hhsize, hhweight, Region, departement, milieu_etendu, MILIEU,
+       M2, M3, M4, M25, M13, M15, M16a, M20a, M19a, collected_at
+FROM roster
+"""
+
+
+def _landed_employment_sql() -> str:
+    cols = []
+    for f in EMPLOYMENT_SCHEMA.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            cols.append(f"CASE WHEN isnan({f.name}) THEN NULL ELSE {f.name} END AS {f.name}")
+        else:
+            cols.append(f.name)
+    return f"SELECT {', '.join(cols)} FROM employment"
+
+
+LANDED_EMPLOYMENT_SQL = _landed_employment_sql()
+
+LANDED_UPLOADS_SQL = """
+SELECT country, wave, hh1, hh2, m1, sitac, AP3, CASE WHEN isnan(AP10C) THEN NULL ELSE AP10C END AS AP10C,
+       AP13A, CASE WHEN isnan(AP13B) THEN NULL ELSE AP13B END AS AP13B, collected_at
+FROM employment
+"""
