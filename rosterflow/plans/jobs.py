@@ -9,7 +9,7 @@ or a manifest of what they wrote).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from ..config import DEFAULT_CONFIG, ROSTER_OPTIONAL, ROSTER_SCHEMA, SurveyConfig
 from ..operators import blocks as B
@@ -23,9 +23,19 @@ from ..sources import labels as L
 from ..sources.tables import harmonize, load_employment, load_roster, read_table
 
 
-def persons(spark: SparkSession, data_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """The merged person base of every accepted country-wave."""
-    return M.person_base(load_roster(spark, data_dir, cfg), load_employment(spark, data_dir, cfg))
+def persons(spark: SparkSession, data_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG, where: Column | str | None = None) -> DataFrame:
+    """The merged person base of every accepted country-wave.
+
+    ``where`` selects deliveries (a predicate on ``country`` and ``wave``).
+    It is applied to both sources before the merge, so it reaches both
+    Parquet scans (or prunes partitions of a landed table); a filter on the
+    merged base would sit above the full outer join's coalesced keys and
+    could not be pushed down.
+    """
+    roster, employment = load_roster(spark, data_dir, cfg), load_employment(spark, data_dir, cfg)
+    if where is not None:
+        roster, employment = roster.where(where), employment.where(where)
+    return M.person_base(roster, employment)
 
 
 def published(spark: SparkSession, data_dir: str) -> DataFrame:
