@@ -206,6 +206,14 @@ j AS (
 SELECT country, wave, merge_status, CAST(count(*) AS BIGINT) AS persons FROM j GROUP BY ALL
 """
 
+REJECTED_KEYS_SQL = """
+SELECT 'roster' AS source, country, wave, hh1, hh2, M1 AS m1, CAST(count(*) AS BIGINT) AS rows
+FROM roster GROUP BY country, wave, hh1, hh2, M1 HAVING count(*) > 1
+UNION ALL
+SELECT 'employment' AS source, country, wave, hh1, hh2, m1, CAST(count(*) AS BIGINT) AS rows
+FROM employment GROUP BY country, wave, hh1, hh2, m1 HAVING count(*) > 1
+"""
+
 DUPLICATE_KEYS_SQL = """
 WITH k AS (
   SELECT 'roster' AS source, country, wave, count(*) AS n FROM roster GROUP BY country, wave, hh1, hh2, M1

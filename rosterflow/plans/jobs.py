@@ -10,6 +10,7 @@ or a manifest of what they wrote).
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ROSTER_OPTIONAL, ROSTER_SCHEMA, SurveyConfig
 from ..operators import blocks as B
@@ -57,6 +58,17 @@ def duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.duplicate_key_report(load_roster(spark, data_dir), load_employment(spark, data_dir))
 
 
+def rejected_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Person keys that repeat, with their source and row count: why a country-wave is rejected.
+
+    One row per repeated key and source (``roster`` or ``employment``); a
+    country-wave listed here is left out of every merged output.
+    """
+    return M.repeated_keys(load_roster(spark, data_dir), load_employment(spark, data_dir), names=["roster", "employment"]).select(
+        "source", "country", "wave", "hh1", "hh2", "m1", F.col("n").cast("long").alias("rows")
+    )
+
+
 def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return load_roster(spark, data_dir)
 
