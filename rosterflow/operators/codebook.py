@@ -10,20 +10,19 @@ part_ponderee_pct, detail)``:
   where the denominator is the whole table's weight (NULL rows included),
   plus a ``manquant`` row without a share when the variable has NULLs.
 
-Categorical variables are unpivoted into ``(variable, code, weight)`` rows
-and counted in one aggregation for all of them.
+All variables are exploded into ``(variable, kind, code, value, weight)``
+entries and summarised by two stacked aggregations in one linear plan.
 """
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DELIVERY_KEYS
 from ..sources.labels import COLUMN_LABELS, value_labels_for
-from .sizing import broadcast_if_small
 
 C = F.col
 CODEBOOK_COLUMNS = ["variable", "libelle_variable", "modalite", "libelle_modalite", "effectif", "part_ponderee_pct", "detail"]
@@ -33,6 +32,99 @@ def _variable_label(name: str) -> F.Column:
     return F.lit(COLUMN_LABELS.get(name, name))
 
 
+ID, NUMERIC, CATEGORICAL = 0, 1, 2
+
+
+def _entries(spec: Mapping) -> list[F.Column]:
+    """One struct per variable of a codebook spec: (variable, kind, code, num, key, w)."""
+    weight = C(spec["weight"]).cast("double")
+    none_l, none_d, none_s = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
+    out = []
+    for v in spec.get("ids", ()):
+        out.append((v, ID, none_l, none_d, C(v).cast("string"), none_d))
+    for v in spec.get("numerics", ()):
+        out.append((v, NUMERIC, none_l, C(v).cast("double"), none_s, none_d))
+    for v in spec.get("categoricals", ()):
+        out.append((v, CATEGORICAL, C(v).cast("long"), none_d, none_s, weight))
+    return [
+        F.struct(
+            F.lit(v).alias("variable"), F.lit(k).alias("kind"), code.alias("code"), num.alias("num"), key.alias("key"), w.alias("w")
+        )
+        for v, k, code, num, key, w in out
+    ]
+
+
+def codebook_of(df: DataFrame, specs: Sequence[Mapping], source_labels: Mapping | None = None, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Codebook of several variable specs (each with its own weight) in one pass over ``df``.
+
+    Each row is exploded into one entry per variable, then aggregated twice:
+    first by (group, variable, code, identifier value), which is map-side
+    combined and spreads identifiers over many tasks, then by (group,
+    variable, code) over those already aggregated rows, which turns
+    identifier groups into exact distinct counts.  The categorical total
+    weight is a window over the aggregated rows: every row appears once per
+    variable, NULL codes included, so a variable's code sums add up to it.
+    The plan is linear, so the input is computed once.
+    """
+    by = list(by)
+    entries = [e for spec in specs for e in _entries(spec)]
+    long = df.select(*by, F.inline(F.array(*entries)))
+    first = long.groupBy(*by, "variable", "kind", "code", "key").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("w").alias("wsum"),
+        F.count("num").alias("nnum"),
+        F.min("num").alias("min"),
+        F.sum("num").alias("snum"),
+        F.max("num").alias("max"),
+        F.count_if((C("kind") == NUMERIC) & C("num").isNull()).alias("nnull"),
+    )
+    second = first.groupBy(*by, "variable", "kind", "code").agg(
+        F.sum("n").alias("n"),
+        F.sum("wsum").alias("wsum"),
+        F.sum("nnum").alias("nnum"),
+        F.min("min").alias("min"),
+        F.sum("snum").alias("snum"),
+        F.max("max").alias("max"),
+        F.sum("nnull").alias("nnull"),
+        F.count("key").alias("nd"),
+        F.coalesce(F.sum(F.when(C("key").isNotNull(), C("n"))), F.lit(0)).alias("nn"),
+    )
+    total = F.sum("wsum").over(Window.partitionBy(*by, "variable"))
+    labels, names = [], []
+    for spec in specs:
+        for v in (*spec.get("ids", ()), *spec.get("numerics", ()), *spec.get("categoricals", ())):
+            names += [F.lit(v), _variable_label(v)]
+        for v in spec.get("categoricals", ()):
+            for code, text in sorted(value_labels_for(v, source_labels).items()):
+                labels += [F.lit(f"{v}|{code}"), F.lit(text)]
+    label_map = F.create_map(*labels) if labels else F.create_map().cast("map<string,string>")
+    kind, code = C("kind"), C("code")
+    is_cat = kind == CATEGORICAL
+    mean = F.try_divide(C("snum"), C("nnum"))
+    numeric_detail = F.format_string(
+        "numerique: min=%s moyenne=%s max=%s manquants=%d",
+        C("min").cast("string"),
+        F.round(mean, 4).cast("string"),
+        C("max").cast("string"),
+        C("nnull"),
+    )
+    return second.select(
+        *by,
+        "variable",
+        F.create_map(*names)[C("variable")].alias("libelle_variable"),
+        F.when(is_cat, F.coalesce(code.cast("string"), F.lit("manquant"))).alias("modalite"),
+        F.when(is_cat & code.isNotNull(), label_map[F.concat(C("variable"), F.lit("|"), code.cast("string"))]).alias(
+            "libelle_modalite"
+        ),
+        F.when(kind == ID, C("nn")).when(kind == NUMERIC, C("nnum")).otherwise(C("n")).cast("long").alias("effectif"),
+        F.when(is_cat & code.isNotNull(), F.round(F.try_divide(C("wsum") * 100.0, total), 2)).alias("part_ponderee_pct"),
+        F.when(kind == ID, F.format_string("identifiant: %d non manquants, %d distincts", C("nn"), C("nd")))
+        .when(kind == NUMERIC, numeric_detail)
+        .otherwise(F.lit("categorielle"))
+        .alias("detail"),
+    )
+
+
 def codebook(
     df: DataFrame,
     weight: str,
@@ -42,97 +134,9 @@ def codebook(
     source_labels: Mapping | None = None,
     by: Sequence[str] = DELIVERY_KEYS,
 ) -> DataFrame:
-    by = list(by)
-    parts = []
-    for v in ids:
-        agg = df.groupBy(*by).agg(F.count(C(v)).alias("nn"), F.count_distinct(C(v)).alias("nd"))
-        parts.append(
-            agg.select(
-                *by,
-                F.lit(v).alias("variable"),
-                _variable_label(v).alias("libelle_variable"),
-                F.lit(None).cast("string").alias("modalite"),
-                F.lit(None).cast("string").alias("libelle_modalite"),
-                C("nn").cast("long").alias("effectif"),
-                F.lit(None).cast("double").alias("part_ponderee_pct"),
-                F.format_string("identifiant: %d non manquants, %d distincts", C("nn"), C("nd")).alias("detail"),
-            )
-        )
-    if numerics:
-        aggs = []
-        for v in numerics:
-            aggs += [
-                F.count(C(v)).alias(f"{v}__n"),
-                F.min(C(v)).cast("double").alias(f"{v}__min"),
-                F.avg(C(v)).alias(f"{v}__mean"),
-                F.max(C(v)).cast("double").alias(f"{v}__max"),
-                F.count_if(C(v).isNull()).alias(f"{v}__null"),
-            ]
-        wide = df.groupBy(*by).agg(*aggs)
-        rows = [
-            F.struct(
-                F.lit(v).alias("variable"),
-                _variable_label(v).alias("libelle_variable"),
-                C(f"{v}__n").cast("long").alias("effectif"),
-                F.format_string(
-                    "numerique: min=%s moyenne=%s max=%s manquants=%d",
-                    C(f"{v}__min").cast("string"),
-                    F.round(C(f"{v}__mean"), 4).cast("string"),
-                    C(f"{v}__max").cast("string"),
-                    C(f"{v}__null"),
-                ).alias("detail"),
-            )
-            for v in numerics
-        ]
-        parts.append(
-            wide.select(*by, F.inline(F.array(*rows))).select(
-                *by,
-                "variable",
-                "libelle_variable",
-                F.lit(None).cast("string").alias("modalite"),
-                F.lit(None).cast("string").alias("libelle_modalite"),
-                "effectif",
-                F.lit(None).cast("double").alias("part_ponderee_pct"),
-                "detail",
-            )
-        )
-    if categoricals:
-        long = df.select(*by, C(weight).alias("_w"), *[C(c).cast("long").alias(c) for c in categoricals]).unpivot(
-            [*by, "_w"], list(categoricals), "variable", "code"
-        )
-        counts = long.groupBy(*by, "variable", "code").agg(
-            F.count(F.lit(1)).cast("long").alias("effectif"), F.sum("_w").alias("_wsum")
-        )
-        totals = df.groupBy(*by).agg(F.sum(C(weight)).alias("_total"))
-        labels = []
-        names = []
-        for v in categoricals:
-            names += [F.lit(v), F.lit(COLUMN_LABELS.get(v, v))]
-            for code, text in sorted(value_labels_for(v, source_labels).items()):
-                labels += [F.lit(f"{v}|{code}"), F.lit(text)]
-        label_map = F.create_map(*labels) if labels else F.create_map().cast("map<string,string>")
-        joined = counts.join(broadcast_if_small(totals), by)
-        parts.append(
-            joined.select(
-                *by,
-                "variable",
-                F.create_map(*names)[C("variable")].alias("libelle_variable"),
-                F.coalesce(C("code").cast("string"), F.lit("manquant")).alias("modalite"),
-                F.when(
-                    C("code").isNotNull(),
-                    label_map[F.concat(C("variable"), F.lit("|"), C("code").cast("string"))],
-                ).alias("libelle_modalite"),
-                "effectif",
-                F.when(C("code").isNotNull(), F.round(F.try_divide(C("_wsum") * 100.0, C("_total")), 2)).alias(
-                    "part_ponderee_pct"
-                ),
-                F.lit("categorielle").alias("detail"),
-            )
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(*by, *CODEBOOK_COLUMNS)
+    """Codebook of one variable family weighted by ``weight`` (see :func:`codebook_of`)."""
+    spec = dict(weight=weight, ids=ids, numerics=numerics, categoricals=categoricals)
+    return codebook_of(df, [spec], source_labels, by)
 
 
 DEMOGRAPHY_CODEBOOK = dict(
@@ -184,6 +188,4 @@ MAIN_JOB_CODEBOOK = dict(
 
 def person_codebook(persons_table: DataFrame, source_labels: Mapping | None = None) -> DataFrame:
     """Codebook of the consolidated person table: demography and main-job variables."""
-    demo = codebook(persons_table, source_labels=source_labels, **DEMOGRAPHY_CODEBOOK)
-    main = codebook(persons_table, source_labels=source_labels, **MAIN_JOB_CODEBOOK)
-    return demo.unionByName(main)
+    return codebook_of(persons_table, [DEMOGRAPHY_CODEBOOK, MAIN_JOB_CODEBOOK], source_labels)

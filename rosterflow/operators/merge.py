@@ -64,11 +64,29 @@ def repeated_keys(*sources: DataFrame, names: Sequence[str] | None = None, keys:
     return out
 
 
+def delivery_summary(*sources: DataFrame, keys: Sequence[str] = PERSON_KEYS, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
+    """Per ``by`` group (country-wave): rows over all sources and whether a key repeats in any source.
+
+    Built from per-key counts (map-side combined), so one small row per
+    group comes out whatever the skew.
+    """
+    counts = None
+    for src in sources:
+        c = key_counts(src.select(*keys), keys).select(*by, "n")
+        counts = c if counts is None else counts.unionByName(c)
+    return counts.groupBy(*by).agg(
+        F.sum("n").cast("long").alias("rows"), (F.max("n") > 1).alias("repeated")
+    )
+
+
 def drop_deliveries(df: DataFrame, rejected: DataFrame, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
     """Remove rejected country-waves; the rejected set is bounded by the number of deliveries."""
     return df.join(F.broadcast(rejected), list(by), "left_anti")
 
 
+DEFAULT_ROWS_PER_BUCKET = 2_000_000
+
+
 def merge_one_to_one(
     left: DataFrame,
     right: DataFrame,
@@ -76,6 +94,7 @@ def merge_one_to_one(
     how: str = "full",
     marker: str = "merge_status",
     reject_by: Sequence[str] | None = DELIVERY_KEYS,
+    rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
 ) -> DataFrame:
     """One-to-one join marking each row ``both``, ``left_only`` or ``right_only``.
 
@@ -83,23 +102,50 @@ def merge_one_to_one(
     on either side are dropped before the join; with ``reject_by=None`` any
     repeated key raises instead.  Shared non-key columns must be renamed by
     the caller; key columns come out coalesced.
+
+    Partitioning.  Each accepted group is given ``ceil(rows / rows_per_bucket)``
+    buckets by a hash of the rest of the key, and both sides are shuffled once
+    on (group, bucket).  The bucket is a function of the key, so adding it to
+    the join keys changes nothing but lets the join reuse that shuffle.  A
+    group holding a large share of all rows is thus spread over many tasks,
+    and a partitioned write of the result gets about one file per bucket
+    instead of one per task and group.
     """
     keys = list(keys)
     if reject_by is None:
         dups = duplicate_keys(left, keys) + duplicate_keys(right, keys)
         if dups:
             raise ValueError(f"merge_one_to_one: {dups} surplus rows share a key; keys must be unique")
-    else:
-        rejected = repeated_key_deliveries(left, right, keys=keys, by=reject_by)
-        left = drop_deliveries(left, rejected, reject_by)
-        right = drop_deliveries(right, rejected, reject_by)
+        joined = left.withColumn("__in_left", F.lit(True)).join(right.withColumn("__in_right", F.lit(True)), keys, how)
+        return _mark(joined, keys, marker)
+    reject_by = list(reject_by)
+    rest = [k for k in keys if k not in reject_by]
+    summary = delivery_summary(left, right, keys=keys, by=reject_by)
+    # One row per accepted group: a size fixed by the survey design, not by the data.
+    buckets = F.broadcast(
+        summary.where(~F.col("repeated")).select(
+            *reject_by,
+            F.greatest(F.lit(1), F.ceil(F.col("rows") / F.lit(float(rows_per_bucket)))).cast("long").alias("__buckets"),
+        )
+    )
+
+    def bucketed(df: DataFrame, mark: str) -> DataFrame:
+        tagged = df.join(buckets, reject_by).withColumn(
+            "__bucket", F.pmod(F.xxhash64(*[F.col(k) for k in rest]), F.col("__buckets"))
+        )
+        return tagged.drop("__buckets").repartition(*reject_by, "__bucket").withColumn(mark, F.lit(True))
+
+    joined = bucketed(left, "__in_left").join(bucketed(right, "__in_right"), [*keys, "__bucket"], how)
+    return _mark(joined, keys, marker)
+
+
+def _mark(joined: DataFrame, keys: Sequence[str], marker: str) -> DataFrame:
     lmark, rmark = "__in_left", "__in_right"
-    joined = left.withColumn(lmark, F.lit(True)).join(right.withColumn(rmark, F.lit(True)), keys, how)
     status = (
         f"CASE WHEN {lmark} AND {rmark} THEN '{MATCHED}' WHEN {lmark} THEN '{ROSTER_ONLY}' "
         f"ELSE '{MODULE_ONLY}' END AS `{marker}`"
     )
-    rest = [f"`{c}`" for c in joined.columns if c not in keys and c not in (lmark, rmark)]
+    rest = [f"`{c}`" for c in joined.columns if c not in keys and c not in (lmark, rmark, "__bucket")]
     return joined.selectExpr(*[f"`{k}`" for k in keys], status, *rest)
 
 

@@ -14,7 +14,13 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# requireAllClusterKeysForCoPartition=false lets a join reuse a shuffle on a
+# subset of its keys.  The person merge shuffles both sides once on (country,
+# wave, bucket), a hash of the person key, and joins on the person key plus
+# that bucket; with Spark's default the result is the same but the join adds
+# a second exchange of both sides.
 RECOMMENDED_CONF = {
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
