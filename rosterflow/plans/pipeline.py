@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -112,11 +114,13 @@ def survey_run(
     out_dir: str,
     cfg: SurveyConfig = DEFAULT_CONFIG,
     outputs: Sequence[str] | None = None,
+    parallel_outputs: int = 4,
 ) -> DataFrame:
     """Run (or resume) the whole job into ``out_dir`` and return the manifest.
 
     ``outputs`` restricts the run to some outputs (the others are left as
-    they are); by default every output is produced.
+    they are); by default every output is produced.  ``parallel_outputs``
+    outputs are written at the same time.
     """
     wanted = list(outputs or OUTPUTS)
     # 1. Header checks: raise before any data is read.
@@ -133,23 +137,38 @@ def survey_run(
         _mark_done(out_dir, "_base")
     base = spark.read.parquet(base_path)
     source_labels = L.collect_source_labels(value_labels)
-    # 4. Tables.
-    if "persons" in wanted and not _is_done(out_dir, "persons"):
-        write_partitioned(L.with_labels(B.consolidate_persons(base, cfg), source_labels), f"{out_dir}/persons")
-        _mark_done(out_dir, "persons")
-    if "households" in wanted and not _is_done(out_dir, "households"):
-        write_partitioned(L.with_labels(H.consolidate_households(base, cfg), source_labels), f"{out_dir}/households")
-        _mark_done(out_dir, "households")
-    # 5. Reports and codebook.
     builders = report_builders(published, cfg)
-    for name in REPORT_OUTPUTS:
-        if name in wanted and not _is_done(out_dir, name):
-            write_report(builders[name](base), f"{out_dir}/reports/{name}")
+
+    def produce(name: str, enabled: bool, build, write, path: str, after=None) -> None:
+        if after is not None:
+            after.result()
+        if enabled and not _is_done(out_dir, name):
+            write(build(), path)
             _mark_done(out_dir, name)
-    if "persons" in wanted and not _is_done(out_dir, "codebook"):
-        persons_table = spark.read.parquet(f"{out_dir}/persons")
-        write_report(CB.person_codebook(persons_table, source_labels), f"{out_dir}/reports/codebook")
-        _mark_done(out_dir, "codebook")
+
+    # 4-5. Tables, reports and codebook: independent committed writes, submitted
+    # together so their jobs share the cluster instead of queueing one by one.
+    with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
+        persons_done = pool.submit(
+            produce, "persons", "persons" in wanted, lambda: L.with_labels(B.consolidate_persons(base, cfg), source_labels),
+            write_partitioned, f"{out_dir}/persons",
+        )
+        tasks = [persons_done]
+        tasks.append(pool.submit(
+            produce, "households", "households" in wanted, lambda: L.with_labels(H.consolidate_households(base, cfg), source_labels),
+            write_partitioned, f"{out_dir}/households",
+        ))
+        for name in REPORT_OUTPUTS:
+            tasks.append(pool.submit(
+                produce, name, name in wanted, partial(builders[name], base), write_report, f"{out_dir}/reports/{name}"
+            ))
+        tasks.append(pool.submit(
+            produce, "codebook", "persons" in wanted,
+            lambda: CB.person_codebook(spark.read.parquet(f"{out_dir}/persons"), source_labels),
+            write_report, f"{out_dir}/reports/codebook", persons_done,
+        ))
+        for t in tasks:
+            t.result()
     return run_manifest(spark, out_dir, deliveries, rejected, wanted)
 
 
