@@ -26,7 +26,6 @@ disturbed and the last delivery of a country-wave always wins.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -68,25 +67,23 @@ OUTPUTS = TABLE_OUTPUTS + REPORT_OUTPUTS
 MANIFEST_SCHEMA = "country string, wave int, output string, status string, rows bigint"
 
 
-def _local(path: str) -> str:
-    return path[5:] if path.startswith("file:") else path
+def _marker(spark: SparkSession, out_dir: str, name: str):
+    """The done marker of one output, on whatever filesystem ``out_dir`` lives (local, HDFS, object store)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_done/{name}")
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _done_marker(out_dir: str, name: str) -> str:
-    return os.path.join(_local(out_dir), "_done", name)
+def _is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
+    fs, path = _marker(spark, out_dir, name)
+    return bool(fs.exists(path))
 
 
-def _is_done(out_dir: str, name: str) -> bool:
-    return os.path.exists(_done_marker(out_dir, name))
-
-
-def _mark_done(out_dir: str, name: str) -> None:
-    marker = _done_marker(out_dir, name)
-    os.makedirs(os.path.dirname(marker), exist_ok=True)
-    tmp = marker + ".tmp"
-    with open(tmp, "w") as fh:
-        fh.write("done\n")
-    os.replace(tmp, marker)
+def _mark_done(spark: SparkSession, out_dir: str, name: str) -> None:
+    """Record a finished output; only called after its write has committed."""
+    fs, path = _marker(spark, out_dir, name)
+    stream = fs.create(path, True)
+    stream.write(bytearray(b"done\n"))
+    stream.close()
 
 
 def report_builders(published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
@@ -131,10 +128,10 @@ def survey_run(
     deliveries = broadcast_if_small(r.select(*DELIVERY_KEYS).union(e.select(*DELIVERY_KEYS)).distinct())
     # 3. The merged base, written once.
     base_path = f"{out_dir}/_staging/base"
-    if not _is_done(out_dir, "_base"):
+    if not _is_done(spark, out_dir, "_base"):
         base = M.person_base(M.drop_deliveries(r, rejected), M.drop_deliveries(e, rejected))
         write_partitioned(base, base_path)
-        _mark_done(out_dir, "_base")
+        _mark_done(spark, out_dir, "_base")
     base = spark.read.parquet(base_path)
     source_labels = L.collect_source_labels(value_labels)
     builders = report_builders(published, cfg)
@@ -142,9 +139,9 @@ def survey_run(
     def produce(name: str, enabled: bool, build, write, path: str, after=None) -> None:
         if after is not None:
             after.result()
-        if enabled and not _is_done(out_dir, name):
+        if enabled and not _is_done(spark, out_dir, name):
             write(build(), path)
-            _mark_done(out_dir, name)
+            _mark_done(spark, out_dir, name)
 
     # 4-5. Tables, reports and codebook: independent committed writes, submitted
     # together so their jobs share the cluster instead of queueing one by one.
@@ -184,7 +181,7 @@ def run_manifest(spark: SparkSession, out_dir: str, deliveries: DataFrame, rejec
     """One row per country-wave and output: status and the row count written for it."""
     counted = []
     for name in outputs:
-        if not _is_done(out_dir, name):
+        if not _is_done(spark, out_dir, name):
             continue
         if name in TABLE_OUTPUTS:
             df = spark.read.parquet(f"{out_dir}/{name}")
