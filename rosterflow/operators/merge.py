@@ -95,6 +95,7 @@ def merge_one_to_one(
     marker: str = "merge_status",
     reject_by: Sequence[str] | None = DELIVERY_KEYS,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
+    summary: DataFrame | None = None,
 ) -> DataFrame:
     """One-to-one join marking each row ``both``, ``left_only`` or ``right_only``.
 
@@ -109,7 +110,9 @@ def merge_one_to_one(
     the join keys changes nothing but lets the join reuse that shuffle.  A
     group holding a large share of all rows is thus spread over many tasks,
     and a partitioned write of the result gets about one file per bucket
-    instead of one per task and group.
+    instead of one per task and group.  ``summary`` (from
+    :func:`delivery_summary` over the same inputs) saves recounting the keys
+    when the caller already has it.
     """
     keys = list(keys)
     if reject_by is None:
@@ -120,7 +123,8 @@ def merge_one_to_one(
         return _mark(joined, keys, marker)
     reject_by = list(reject_by)
     rest = [k for k in keys if k not in reject_by]
-    summary = delivery_summary(left, right, keys=keys, by=reject_by)
+    if summary is None:
+        summary = delivery_summary(left, right, keys=keys, by=reject_by)
     # One row per accepted group: a size fixed by the survey design, not by the data.
     buckets = F.broadcast(
         summary.where(~F.col("repeated")).select(
@@ -149,7 +153,7 @@ def _mark(joined: DataFrame, keys: Sequence[str], marker: str) -> DataFrame:
     return joined.selectExpr(*[f"`{k}`" for k in keys], status, *rest)
 
 
-def person_base(roster: DataFrame, employment: DataFrame) -> DataFrame:
+def person_base(roster: DataFrame, employment: DataFrame, summary: DataFrame | None = None) -> DataFrame:
     """Merged base: one row per person key found in the harmonized roster or module.
 
     Both ``collected_at`` columns are kept apart as ``roster_collected_at`` and
@@ -157,7 +161,7 @@ def person_base(roster: DataFrame, employment: DataFrame) -> DataFrame:
     """
     r = roster.withColumnRenamed("collected_at", "roster_collected_at")
     e = employment.withColumnRenamed("collected_at", "module_collected_at")
-    merged = merge_one_to_one(r, e, PERSON_KEYS, "full")
+    merged = merge_one_to_one(r, e, PERSON_KEYS, "full", summary=summary)
     order = [f"`{c}`" for c in merged.columns if c not in ("roster_collected_at", "module_collected_at")]
     return merged.selectExpr(*order, "roster_collected_at", "module_collected_at")
 

@@ -384,10 +384,20 @@ class GateFailed(RuntimeError):
 
 
 def enforce(verdicts: DataFrame) -> DataFrame:
-    """Raise when a hard rule fails; return the verdict table otherwise."""
-    failed = verdicts.where((C("severity") == HARD) & ~C("passed")).select(*DELIVERY_KEYS, "rule").limit(20).collect()
+    """Raise when a hard rule fails; return the verdict table otherwise.
+
+    The failures are summarised per rule (one row per rule, with its number
+    of failing deliveries), so the message stays small however many
+    deliveries there are.
+    """
+    failed = (
+        verdicts.where((C("severity") == HARD) & ~C("passed"))
+        .groupBy("rule")
+        .agg(F.count(F.lit(1)).alias("deliveries"), F.min(F.concat_ws("/", "country", C("wave").cast("string"))).alias("first"))
+        .collect()
+    )
     if failed:
-        listed = ", ".join(f"{r['country']}/{r['wave']}:{r['rule']}" for r in failed)
+        listed = ", ".join(f"{r['rule']} in {r['deliveries']} deliveries (first {r['first']})" for r in sorted(failed, key=lambda r: r["rule"]))
         raise GateFailed(f"hard data rules failed: {listed}")
     return verdicts
 

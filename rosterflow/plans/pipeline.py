@@ -123,13 +123,15 @@ def survey_run(
     # 1. Header checks: raise before any data is read.
     r = harmonize_roster(roster, cfg)
     e = harmonize_employment(employment, cfg)
-    # 2. Deliveries and rejected deliveries (one row per country-wave).
-    rejected = broadcast_if_small(M.repeated_key_deliveries(r, e))
-    deliveries = broadcast_if_small(r.select(*DELIVERY_KEYS).union(e.select(*DELIVERY_KEYS)).distinct())
+    # 2. One row per country-wave: its size and whether a person key repeats.
+    #    The merge reuses it instead of counting the keys again.
+    summary = broadcast_if_small(M.delivery_summary(r, e))
+    rejected = summary.where(C("repeated")).select(*DELIVERY_KEYS)
+    deliveries = summary.select(*DELIVERY_KEYS)
     # 3. The merged base, written once.
     base_path = f"{out_dir}/_staging/base"
     if not _is_done(spark, out_dir, "_base"):
-        base = M.person_base(M.drop_deliveries(r, rejected), M.drop_deliveries(e, rejected))
+        base = M.person_base(r, e, summary=summary)
         write_partitioned(base, base_path)
         _mark_done(spark, out_dir, "_base")
     base = spark.read.parquet(base_path)
@@ -305,8 +307,9 @@ def apply_delivery(spark: SparkSession, roster: DataFrame, employment: DataFrame
     (its earlier data is then hidden from :func:`stored_deliveries`).
     """
     r, e = harmonize_roster(roster, cfg), harmonize_employment(employment, cfg)
-    rejected = broadcast_if_small(M.repeated_key_deliveries(r, e))
-    base = M.person_base(M.drop_deliveries(r, rejected), M.drop_deliveries(e, rejected))
+    summary = broadcast_if_small(M.delivery_summary(r, e))
+    rejected = summary.where(C("repeated")).select(*DELIVERY_KEYS)
+    base = M.person_base(r, e, summary=summary)
     persons = B.consolidate_persons(base, cfg)
     households = H.consolidate_households(base, cfg)
     write_partitioned(persons, f"{store_dir}/persons")

@@ -60,3 +60,16 @@ def test_labour_estimates_carry_thirteen_indicators_beside_published_figures(spa
     assert out.columns[:4] == ["country", "wave", "indicateur", "valeur"]
     per_wave = out.groupBy("country", "wave").count().select("count").distinct().collect()
     assert [r["count"] for r in per_wave] == [13]
+
+
+def test_data_gate_raises_on_a_failed_hard_rule(spark, odd_dir):
+    from rosterflow.operators import blocks as B
+    from rosterflow.operators import quality as Q
+
+    verdicts = Q.demography_invariants(B.demography_table(jobs.persons(spark, odd_dir)))
+    hard_failures = verdicts.where((F.col("severity") == Q.HARD) & ~F.col("passed")).count()
+    if hard_failures:
+        with pytest.raises(Q.GateFailed):
+            Q.enforce(verdicts)
+    else:
+        assert Q.enforce(verdicts) is verdicts
