@@ -1,4 +1,7 @@
-"""Row comparison and small-table builders shared by the tests."""
+"""Row comparison and small-table builders shared by the tests.
+
+The builders fill made-up roster and module rows for hand-written cases.
+"""
 
 from __future__ import annotations
 

@@ -1,4 +1,7 @@
-"""Hand-built persons at the edges of every cleaning rule."""
+"""Hand-built persons at the edges of every cleaning rule.
+
+Every person and answer below is made up for the tests.
+"""
 
 import pytest
 

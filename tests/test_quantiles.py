@@ -1,4 +1,7 @@
-"""Order statistics against brute force on rows the test builds, including one hot group."""
+"""Order statistics against brute force on rows the test builds, including one hot group.
+
+The generated values are made up for the tests.
+"""
 
 import numpy as np
 import pytest

@@ -1,4 +1,7 @@
-"""Landing, schema checks, labels and Stata round trips."""
+"""Landing, schema checks, labels and Stata round trips.
+
+The small tables built here are made up for the tests.
+"""
 
 import pandas as pd
 import pytest
