@@ -96,13 +96,16 @@ def merge_one_to_one(
     reject_by: Sequence[str] | None = DELIVERY_KEYS,
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     summary: DataFrame | None = None,
+    suffixes: tuple[str, str] | None = None,
 ) -> DataFrame:
     """One-to-one join marking each row ``both``, ``left_only`` or ``right_only``.
 
     Groups (``reject_by``, by default the country-wave) in which a key repeats
     on either side are dropped before the join; with ``reject_by=None`` any
-    repeated key raises instead.  Shared non-key columns must be renamed by
-    the caller; key columns come out coalesced.
+    repeated key raises instead.  Key columns come out coalesced.  A non-key
+    column present on both sides comes out once, with the left side's value
+    for rows found on the left and the right side's otherwise; with
+    ``suffixes`` both copies are kept, renamed.
 
     Partitioning.  Each accepted group is given ``ceil(rows / rows_per_bucket)``
     buckets by a hash of the rest of the key, and both sides are shuffled once
@@ -115,12 +118,18 @@ def merge_one_to_one(
     when the caller already has it.
     """
     keys = list(keys)
+    shared = [c for c in left.columns if c in right.columns and c not in keys]
+    if shared and suffixes is not None:
+        left = left.withColumnsRenamed({c: f"{c}{suffixes[0]}" for c in shared})
+        right = right.withColumnsRenamed({c: f"{c}{suffixes[1]}" for c in shared})
+        shared = []
+    right = right.withColumnsRenamed({c: f"__right_{c}" for c in shared})
     if reject_by is None:
         dups = duplicate_keys(left, keys) + duplicate_keys(right, keys)
         if dups:
             raise ValueError(f"merge_one_to_one: {dups} surplus rows share a key; keys must be unique")
         joined = left.withColumn("__in_left", F.lit(True)).join(right.withColumn("__in_right", F.lit(True)), keys, how)
-        return _mark(joined, keys, marker)
+        return _mark(joined, keys, marker, shared)
     reject_by = list(reject_by)
     rest = [k for k in keys if k not in reject_by]
     if summary is None:
@@ -140,16 +149,21 @@ def merge_one_to_one(
         return tagged.drop("__buckets").repartition(*reject_by, "__bucket").withColumn(mark, F.lit(True))
 
     joined = bucketed(left, "__in_left").join(bucketed(right, "__in_right"), [*keys, "__bucket"], how)
-    return _mark(joined, keys, marker)
+    return _mark(joined, keys, marker, shared)
 
 
-def _mark(joined: DataFrame, keys: Sequence[str], marker: str) -> DataFrame:
+def _mark(joined: DataFrame, keys: Sequence[str], marker: str, shared: Sequence[str] = ()) -> DataFrame:
     lmark, rmark = "__in_left", "__in_right"
     status = (
         f"CASE WHEN {lmark} AND {rmark} THEN '{MATCHED}' WHEN {lmark} THEN '{ROSTER_ONLY}' "
         f"ELSE '{MODULE_ONLY}' END AS `{marker}`"
     )
-    rest = [f"`{c}`" for c in joined.columns if c not in keys and c not in (lmark, rmark, "__bucket")]
+    hidden = {lmark, rmark, "__bucket", *[f"__right_{c}" for c in shared]}
+    rest = [
+        f"CASE WHEN {lmark} THEN `{c}` ELSE `__right_{c}` END AS `{c}`" if c in shared else f"`{c}`"
+        for c in joined.columns
+        if c not in keys and c not in hidden
+    ]
     return joined.selectExpr(*[f"`{k}`" for k in keys], status, *rest)
 
 

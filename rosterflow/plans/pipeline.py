@@ -44,7 +44,7 @@ from ..operators import quality as Q
 from ..operators.sizing import broadcast_if_small
 from ..session import work_dir
 from ..sources import labels as L
-from ..sources.files import export_dta, land_table, write_partitioned, write_report
+from ..sources.files import export_dta, land_table, write_labelled, write_partitioned, write_report
 from ..sources.tables import harmonize_employment, harmonize_roster, table_path
 
 C = F.col
@@ -149,13 +149,13 @@ def survey_run(
     # together so their jobs share the cluster instead of queueing one by one.
     with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
         persons_done = pool.submit(
-            produce, "persons", "persons" in wanted, lambda: L.with_labels(B.consolidate_persons(base, cfg), source_labels),
-            write_partitioned, f"{out_dir}/persons",
+            produce, "persons", "persons" in wanted, lambda: B.consolidate_persons(base, cfg),
+            partial(write_labelled, source_labels=source_labels), f"{out_dir}/persons",
         )
         tasks = [persons_done]
         tasks.append(pool.submit(
-            produce, "households", "households" in wanted, lambda: L.with_labels(H.consolidate_households(base, cfg), source_labels),
-            write_partitioned, f"{out_dir}/households",
+            produce, "households", "households" in wanted, lambda: H.consolidate_households(base, cfg),
+            partial(write_labelled, source_labels=source_labels), f"{out_dir}/households",
         ))
         for name in REPORT_OUTPUTS:
             tasks.append(pool.submit(
@@ -238,8 +238,8 @@ def write_labelled_tables(spark: SparkSession, roster: DataFrame, employment: Da
     r, e = harmonize_roster(roster, cfg), harmonize_employment(employment, cfg)
     base = M.person_base(r, e)
     source_labels = L.collect_source_labels(value_labels)
-    write_partitioned(L.with_labels(B.consolidate_persons(base, cfg), source_labels), f"{out_dir}/persons")
-    write_partitioned(L.with_labels(H.consolidate_households(base, cfg), source_labels), f"{out_dir}/households")
+    write_labelled(B.consolidate_persons(base, cfg), f"{out_dir}/persons", source_labels)
+    write_labelled(H.consolidate_households(base, cfg), f"{out_dir}/households", source_labels)
     listings = []
     for table in ("persons", "households"):
         written = spark.read.parquet(f"{out_dir}/{table}")

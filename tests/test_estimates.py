@@ -73,3 +73,35 @@ def test_data_gate_raises_on_a_failed_hard_rule(spark, odd_dir):
             Q.enforce(verdicts)
     else:
         assert Q.enforce(verdicts) is verdicts
+
+
+def test_weighted_crosstab_against_brute_force(spark):
+    from rosterflow.operators import profile as R
+
+    # Made-up rows: (group, milieu, level, weight), with NULL and unlisted levels.
+    rows = [("g", 1, 0, 1.0), ("g", 1, 2, 3.0), ("g", 1, None, 4.0), ("g", 1, 9, 2.0), ("g", 2, 2, 5.0), ("h", 1, 1, 1.0)]
+    df = spark.createDataFrame(rows, "g string, milieu int, level int, w double")
+    out = R.weighted_crosstab(df, "milieu", "level", "w", [0, 1, 2], by=["g"])
+    got = {(r["g"], r["milieu"], r["level"]): (r["pct"], r["offset"]) for r in out.collect()}
+    assert len(got) == 9
+    for (g, m, lv), (pct, offset) in got.items():
+        cell = [w for gg, mm, ll, w in rows if (gg, mm) == (g, m)]
+        total = sum(cell)
+        want = [100.0 * sum(w for gg, mm, ll, w in rows if (gg, mm, ll) == (g, m, k)) / total for k in (0, 1, 2)]
+        assert pct == pytest.approx(want[lv])  # empty cells give 0
+        assert offset == pytest.approx(sum(want[:lv]))
+
+
+def test_education_by_milieu_is_a_weighted_crosstab(spark, small_dir):
+    from rosterflow.functions import survey as S
+    from rosterflow.operators import profile as R
+
+    persons = jobs.persons(spark, small_dir)
+    levels = persons.select("country", "wave", "MILIEU", "hhweight", S.education_level().alias("niveau_etudes"))
+    general = R.weighted_crosstab(levels.withColumnRenamed("MILIEU", "milieu"), "milieu", "niveau_etudes", "hhweight", list(range(7)))
+    specific = R.education_by_milieu(persons)
+    a = {(r["country"], r["wave"], r["milieu"], r["niveau_etudes"]): r["pct"] for r in general.collect()}
+    b = {(r["country"], r["wave"], r["milieu"], r["niveau_etudes"]): r["pct"] for r in specific.collect()}
+    assert a.keys() == b.keys()
+    for k in a:
+        assert (a[k] is None and b[k] is None) or a[k] == pytest.approx(b[k] or 0.0), k

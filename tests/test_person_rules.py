@@ -209,3 +209,15 @@ def test_blocks_keep_one_row_per_person(spark, small_dir):
     widths = [len(f(base).columns) - 2 for f in blocks]
     assert widths == [21, 24, 17, 53]
     assert all(f(base).columns[:2] == ["country", "wave"] for f in blocks)
+
+
+def test_shared_columns_keep_the_left_value_or_both_with_suffixes(spark):
+    # Made-up rows: a roster and a module that both carry a sex column.
+    left = spark.createDataFrame([("C01", 2019, 1, 1, 1, 1), ("C01", 2019, 1, 1, 2, None)], "country string, wave int, hh1 long, hh2 long, m1 long, sex int")
+    right = spark.createDataFrame([("C01", 2019, 1, 1, 1, 2), ("C01", 2019, 1, 1, 2, 1), ("C01", 2019, 1, 1, 3, 2)], "country string, wave int, hh1 long, hh2 long, m1 long, sex int")
+    kept = {r["m1"]: (r["merge_status"], r["sex"]) for r in M.merge_one_to_one(left, right).collect()}
+    assert kept == {1: ("both", 1), 2: ("both", None), 3: ("right_only", 2)}
+    both = M.merge_one_to_one(left, right, suffixes=("_roster", "_module"))
+    assert [c for c in both.columns if c.startswith("sex")] == ["sex_roster", "sex_module"]
+    got = {r["m1"]: (r["sex_roster"], r["sex_module"]) for r in both.collect()}
+    assert got == {1: (1, 2), 2: (None, 1), 3: (None, 2)}
