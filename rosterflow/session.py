@@ -21,6 +21,8 @@ from pyspark.sql import SparkSession
 # a second exchange of both sides.
 RECOMMENDED_CONF = {
     "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Exact quantiles checkpoint their sorted values; drop those files once unreferenced.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
