@@ -140,11 +140,43 @@ def head_rows(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, extra: Map
     return persons.where(truthy(C("M2") == 1)).select(*HOUSEHOLD_KEYS, *[c.alias(n) for n, c in cols.items()])
 
 
+DEFAULT_PERSONS_PER_BUCKET = 2_000_000
+
+
+def bucket_households(persons: DataFrame, persons_per_bucket: int = DEFAULT_PERSONS_PER_BUCKET) -> DataFrame:
+    """Shuffle persons once on (country, wave, household bucket), keeping households whole.
+
+    Each country-wave gets ``ceil(persons / persons_per_bucket)`` buckets by a
+    hash of its household key (sizes come from a map-side combined count, one
+    row per country-wave, broadcast).  Grouping and joining on the household
+    key plus ``__hbucket`` then reuse this shuffle, a country-wave holding a
+    large share of all persons spreads over many tasks, and a partitioned
+    write gets about one file per bucket.
+    """
+    by = ["country", "wave"]
+    sizes = persons.groupBy(*by).agg(
+        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(persons_per_bucket)))).cast("long").alias("__hbuckets")
+    )
+    # One row per country-wave: a size fixed by the survey design.
+    tagged = persons.join(F.broadcast(sizes), by).withColumn(
+        "__hbucket", F.pmod(F.xxhash64(C("hh1"), C("hh2")), C("__hbuckets"))
+    )
+    return tagged.drop("__hbuckets").repartition(*by, "__hbucket")
+
+
 def consolidate_households(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, with_employment: bool = True) -> DataFrame:
-    """Head rows joined to the household rollup: the 20- or 25-column household table."""
-    heads = head_rows(persons, cfg)
-    rollup = household_rollup(persons, cfg, heads=False)
-    joined = heads.join(rollup, list(HOUSEHOLD_KEYS), "inner")
+    """Head rows joined to the household rollup: the 20- or 25-column household table.
+
+    Persons are bucketed by household (:func:`bucket_households`), so the
+    roll-up, the head rows and their join share one shuffle.
+    """
+    keys = [*HOUSEHOLD_KEYS, "__hbucket"]
+    bucketed = bucket_households(persons)
+    heads = bucketed.where(truthy(C("M2") == 1)).select(*keys, *[c.alias(n) for n, c in head_columns(cfg).items()])
+    aggs = dict(composition_aggregates(cfg))
+    aggs.update(employment_aggregates(cfg))
+    rollup = bucketed.groupBy(*keys).agg(*[a.cast("long").alias(n) for n, a in aggs.items()])
+    joined = heads.join(rollup, keys, "inner")
     attrs = list(head_columns(cfg).keys())
     cols = [*_household_key_out(), *attrs, *COMPOSITION_COLUMNS]
     if with_employment:
