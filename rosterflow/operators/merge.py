@@ -70,10 +70,12 @@ def delivery_summary(*sources: DataFrame, keys: Sequence[str] = PERSON_KEYS, by:
     Built from per-key counts (map-side combined), so one small row per
     group comes out whatever the skew.
     """
-    counts = None
-    for src in sources:
-        c = key_counts(src.select(*keys), keys).select(*by, "n")
-        counts = c if counts is None else counts.unionByName(c)
+    tagged = None
+    for i, src in enumerate(sources):
+        t = src.select(*keys, F.lit(i).alias("__source"))
+        tagged = t if tagged is None else tagged.unionByName(t)
+    # One key-level shuffle for all sources; keys are counted per source.
+    counts = key_counts(tagged, [*keys, "__source"])
     return counts.groupBy(*by).agg(
         F.sum("n").cast("long").alias("rows"), (F.max("n") > 1).alias("repeated")
     )
