@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -43,22 +44,24 @@ class WordTokenizer:
 
     def _forget(self) -> None:
         self.known = np.zeros(0, np.uint64)
-        self.first = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
+        self.first = np.zeros(0, np.int64)
+        self.size = np.zeros(0, np.int64)
+        self.ids = np.zeros(1 << 20, np.uint32)
+        self.n_ids = 0
 
     def _learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Remember the ids of new words, whose hashes come in ascending order."""
         encoded = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        new_ids = np.fromiter((i for ids in encoded for i in ids), np.uint32, int(sizes.sum()))
-        starts = np.concatenate([self.first[:-1], len(self.ids) + np.cumsum(sizes) - sizes])
-        ends = np.concatenate([self.first[1:], len(self.ids) + np.cumsum(sizes)])
-        pool = np.concatenate([self.ids, new_ids])
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        lengths = (ends - starts)[order]
-        self.known = known[order]
-        self.ids = pool[_ranges(starts[order], lengths)]
-        self.first = np.concatenate([[0], np.cumsum(lengths)])
+        total = self.n_ids + int(sizes.sum())
+        if total > len(self.ids):
+            self.ids = np.concatenate([self.ids, np.zeros(total, np.uint32)])
+        self.ids[self.n_ids : total] = np.fromiter(chain.from_iterable(encoded), np.uint32, total - self.n_ids)
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.first = np.insert(self.first, at, self.n_ids + np.cumsum(sizes) - sizes)
+        self.size = np.insert(self.size, at, sizes)
+        self.n_ids = total
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts one after the other, each followed by ``end_id``, and the number for each text."""
@@ -72,7 +75,7 @@ class WordTokenizer:
             raw = words.data.tobytes()
             self._learn(new, [raw[a:b].decode("utf-8", "replace") for a, b in zip(words.start[at], words.end[at])])
         slot = np.searchsorted(self.known, distinct)[which]
-        sizes = self.first[slot + 1] - self.first[slot]
+        sizes = self.size[slot]
         running = np.concatenate([[0], np.cumsum(sizes)])
         per_text = running[words.first[1:]] - running[words.first[:-1]]
         ends = np.cumsum(per_text + 1) - 1
