@@ -56,3 +56,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def in_fold(key: str, folds: int, fold: int):
     """Whether crc32 of the key, written as text, leaves ``fold`` when divided by ``folds``."""
     return F.crc32(F.col(key).cast("string").cast("binary")) % folds == fold
+
+
+def filter_texts(df: DataFrame, keep: Callable[[pa.Array], pa.Array], text: str = "text") -> DataFrame:
+    """The rows of ``df``, all columns as they are, for whose texts ``keep`` is true."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, texts in chunks(batch.column(batch.schema.get_field_index(text))):
+                yield batch.slice(at, len(texts)).filter(pa.array(keep(texts)))
+
+    return df.mapInArrow(run, df.schema)
+
+
+def sample_labels(labels: DataFrame, label: str, most: int) -> DataFrame:
+    """At most ``most`` labelled documents of each label 0 and 1, spread evenly by a hash of the id.
+
+    Returns ``doc_id``, ``label`` and ``weight``, the labelled documents that
+    each one stands for.  Repeated ids count once; null labels are left out.
+    """
+    known = labels.where(F.col(label).isin(0, 1)).groupBy("doc_id").agg(F.max(label).cast("int").alias("label"))
+    sides = []
+    for value in (0, 1):
+        side = known.where(F.col("label") == value)
+        total = side.count()
+        if total:
+            sides.append(
+                side.orderBy(F.xxhash64("doc_id"), "doc_id").limit(most).withColumn("weight", F.lit(total / min(total, most)))
+            )
+    if not sides:
+        return known.withColumn("weight", F.lit(1.0)).limit(0)
+    return sides[0] if len(sides) == 1 else sides[0].unionByName(sides[1])

@@ -11,8 +11,25 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import packing, repetition
-from rosterflow.llm.frames import read_table
+from rosterflow.llm import line_quality, packing, repetition
+from rosterflow.llm.frames import in_fold, read_table
+
+
+#: Scores from here on count as the label.
+DECISION = 0.3
+
+
+def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quality score of every document, learnt from four fifths of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    field = line_quality.learn(docs, labels.where(~in_fold("doc_id", 5, 0)))
+    return _decided(line_quality.score_documents(docs, field), 5, 0)
+
+
+def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
+    extra = [c for c in scores.columns if c not in ("doc_id", "score")]
+    predicted = (F.col("score") >= DECISION).cast("int").alias("predicted")
+    return scores.select("doc_id", in_fold("doc_id", folds, fold).alias("held_out"), "score", predicted, *extra)
 
 
 def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:

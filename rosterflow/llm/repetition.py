@@ -40,7 +40,7 @@ _SYMBOL = np.zeros(256, dtype=bool)
 _SYMBOL[list(b"#*$%&|<>")] = True
 
 
-def _repeated(keys: np.ndarray) -> np.ndarray:
+def repeated(keys: np.ndarray) -> np.ndarray:
     """Which keys occur more than once."""
     order = np.argsort(keys)
     ranked = keys[order]
@@ -67,7 +67,7 @@ def covered_words(words: Words, n: int) -> np.ndarray:
     if len(grams) == 0:
         return np.zeros(total, bool)
     at = np.flatnonzero(within_one_text(words.doc, n))
-    hits = at[_repeated(grams[at] ^ mix(words.doc[at]))]
+    hits = at[repeated(grams[at] ^ mix(words.doc[at]))]
     depth = np.zeros(total + 1, np.int32)
     depth[hits] += 1
     np.add.at(depth, hits + n, -1)
