@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, packing, repetition
+from rosterflow.llm import line_quality, packing, repetition, toxicity
 from rosterflow.llm.frames import in_fold, read_table
 
 
@@ -26,6 +26,13 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     return _decided(line_quality.score_documents(docs, field), 5, 0)
 
 
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Toxicity score of every document, learnt from three quarters of the labelled ones."""
+    docs, labels = read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "labels")
+    models = toxicity.learn(docs, labels.where(~in_fold("doc_id", 4, 2)))
+    return _decided(toxicity.score_documents(docs, models), 4, 2)
+
+
 def _decided(scores: DataFrame, folds: int, fold: int) -> DataFrame:
     extra = [c for c in scores.columns if c not in ("doc_id", "score")]
     predicted = (F.col("score") >= DECISION).cast("int").alias("predicted")

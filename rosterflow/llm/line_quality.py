@@ -131,10 +131,15 @@ def _ascend(gradient, start: np.ndarray, steps: int, rate: float = 0.1) -> np.nd
     return x
 
 
-def _sigmoid(x: np.ndarray) -> np.ndarray:
+def sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -40, 40)))
 
 
+def fit_logistic(x: np.ndarray, labels: np.ndarray, weight: np.ndarray, steps: int = 400) -> np.ndarray:
+    """Weights of a logistic regression with a small penalty."""
+    return _ascend(lambda w: (x.T @ (weight * (labels - sigmoid(x @ w))) - 0.1 * w) / weight.sum(), np.zeros(x.shape[1]), steps)
+
+
 @dataclass
 class LineField:
     """A fitted field: evidence weights, label transitions and the map from text means to probabilities."""
@@ -152,7 +157,7 @@ class LineField:
 
     def score(self, lines: Lines) -> np.ndarray:
         """Probability that each text is labelled good."""
-        return _sigmoid(_text_terms(self.text_quality(lines)[0], lines) @ self.to_score)
+        return sigmoid(_text_terms(self.text_quality(lines)[0], lines) @ self.to_score)
 
 
 def _weighted_mean(values: np.ndarray, lines: Lines) -> np.ndarray:
@@ -183,9 +188,9 @@ def fit(lines: Lines, labels: np.ndarray, weight: np.ndarray | None = None, step
     doc = np.repeat(np.arange(len(labels)), np.diff(lines.first))
     target = labels[doc].astype(float)
     shrink = penalty / n
-    plain = _ascend(lambda w: x.T @ (target - _sigmoid(x @ w)) / n - shrink * w, np.zeros(x.shape[1]), steps)
+    plain = _ascend(lambda w: x.T @ (target - sigmoid(x @ w)) / n - shrink * w, np.zeros(x.shape[1]), steps)
     # Clean lines of bad texts are good lines; a bad text keeps its worst line as bad.
-    looks_good = _sigmoid(x @ plain)
+    looks_good = sigmoid(x @ plain)
     worst = np.full(len(labels), 2.0)
     np.minimum.at(worst, doc, looks_good)
     target = np.where((target == 0) & (looks_good > 0.8) & (looks_good > worst[doc]), 1.0, target)
@@ -200,7 +205,7 @@ def fit(lines: Lines, labels: np.ndarray, weight: np.ndarray | None = None, step
     theta = _ascend(gradient, np.concatenate([plain, np.zeros(4)]), steps // 2)
     field = LineField(centre, scale, theta[:-4], theta[-4:].reshape(2, 2), np.zeros(3))
     terms = _text_terms(field.text_quality(lines)[0], lines)
-    field.to_score = _ascend(lambda w: (terms.T @ (weight * (labels - _sigmoid(terms @ w))) - w) / weight.sum(), np.zeros(3), 400)
+    field.to_score = fit_logistic(terms, labels, weight)
     return field
 
 
