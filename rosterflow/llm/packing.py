@@ -24,7 +24,7 @@ from rosterflow.llm.frames import stored
 from rosterflow.llm.words import chunks, split_words, text_bytes
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
-MAX_KNOWN_WORDS = 1_000_000
+MAX_KNOWN_WORDS = 2_500_000
 
 
 class WordTokenizer:
@@ -106,7 +106,7 @@ def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
     return pa.Array.from_buffers(pa.binary(), len(sizes), [None, pa.py_buffer(offsets), pa.py_buffer(values.tobytes())])
 
 
-def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, chunk_bytes: int = 1 << 20) -> DataFrame:
+def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, chunk_bytes: int = 2 << 20) -> DataFrame:
     """Ids of each text with the end token, numbered within the partition that made them."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

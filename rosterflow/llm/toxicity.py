@@ -1,8 +1,9 @@
 """Toxicity from two Kneser-Ney bigram models, one of toxic and one of ordinary texts.
 
-Both models discount the word pairs they have seen and back off to how many
-different words precede a word in their class, and from there to the same
-measure over the whole corpus, which they share.  A rare expression therefore
+Both models count in how many different surroundings they have seen a word
+pair, discount that and back off to how many different words precede a word in
+their class, and from there to the same measure over the whole corpus, which
+they share.  A rare expression therefore
 gets nearly equal probability from both and says little.  The difference of
 the two log-likelihoods per word, over the whole text and at its few most toxic
 words, is mapped to the probability of the toxic label.
@@ -31,9 +32,9 @@ SLOTS = 1 << 18
 MARKS = 64
 #: The most toxic words of a text whose differences count beside that of the whole text, by rank.
 RANKS = (1, 2, 4)
-#: What each count gives up to the next lower order.  Two sightings of a pair are often copies of one text.
+#: What each count gives up to the next lower order.
 PAIR_DISCOUNT = 3.0
-WORD_DISCOUNT = 1.5
+WORD_DISCOUNT = 3.0
 
 _LETTER = np.zeros(256, dtype=bool)
 _LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
@@ -82,23 +83,33 @@ def _preceding_words(docs: DataFrame) -> np.ndarray:
 
 
 def _class_pairs(docs: DataFrame) -> DataFrame:
-    """Counts of each word pair in toxic and in ordinary sample texts."""
+    """For each word pair, how many different words come before it in toxic (``n1``) and in ordinary (``n0``) texts.
+
+    Copies of a passage repeat the word before a pair, so they count once.
+    """
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict:
         t = tokens(texts)
-        toxic = np.repeat(rows.column("label").to_numpy(zero_copy_only=False), np.diff(t.first))
-        pair, where, which = np.unique(t.pair, return_index=True, return_inverse=True)
-        hits = np.bincount(which, toxic, len(pair)).astype(np.int64)
+        toxic = np.repeat(rows.column("label").to_numpy(zero_copy_only=False), np.diff(t.first)) == 1
+        earlier = np.zeros_like(t.pair)
+        earlier[1:] = t.pair[:-1]
+        earlier[t.first[:-1][t.first[:-1] < len(earlier)]] = 0
+        triple = mix(earlier.view(np.uint64) * np.uint64(3) + t.pair.view(np.uint64)).view(np.int64)
+        found, where, which = np.unique(triple, return_index=True, return_inverse=True)
         return {
-            "pair": pair,
+            "triple": found,
+            "pair": t.pair[where],
             "before": t.before[where].astype(np.int32),
             "slot": t.slot[where].astype(np.int32),
-            "n1": hits,
-            "n0": np.bincount(which, minlength=len(pair)) - hits,
+            "n1": np.bincount(which, toxic, len(found)) > 0,
+            "n0": np.bincount(which, ~toxic, len(found)) > 0,
         }
 
-    counted = map_texts(docs.select("text", "label"), run, "pair long, before int, slot int, n1 long, n0 long")
-    return counted.groupBy("pair").agg(F.max("before").alias("before"), F.max("slot").alias("slot"), F.sum("n1").alias("n1"), F.sum("n0").alias("n0"))
+    triples = map_texts(docs.select("text", "label"), run, "triple long, pair long, before int, slot int, n1 boolean, n0 boolean")
+    once = triples.groupBy("triple").agg(*[F.max(c).alias(c) for c in ("pair", "before", "slot", "n1", "n0")])
+    return once.groupBy("pair").agg(
+        F.max("before").alias("before"), F.max("slot").alias("slot"), F.count_if("n1").alias("n1"), F.count_if("n0").alias("n0")
+    )
 
 
 @dataclass
