@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, packing, repetition, toxicity
+from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity
 from rosterflow.llm.frames import in_fold, read_table
 
 
@@ -51,3 +51,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
+
+
+def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Component and keep verdict of every document among its near copies."""
+    return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
