@@ -11,7 +11,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity
+from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity, vector_search
 from rosterflow.llm.frames import in_fold, read_table
 
 
@@ -56,3 +56,8 @@ def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
 def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Component and keep verdict of every document among its near copies."""
     return near_duplicates.near_duplicates(read_table(spark, data_dir, "documents"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten best inner products of every hundredth vector with all others."""
+    return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
