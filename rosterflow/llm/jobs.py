@@ -11,8 +11,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity, vector_search
+from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity, vector_search, warc
 from rosterflow.llm.frames import in_fold, read_table
+from rosterflow.session import work_dir
 
 
 #: Scores from here on count as the label.
@@ -61,3 +62,18 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten best inner products of every hundredth vector with all others."""
     return vector_search.top_k(read_table(spark, data_dir, "embeddings"), F.col("vec_id") % 100 == 0)
+
+
+def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Archive all pages, normalise the archives and describe every page as read back from them."""
+    folder = work_dir(spark, "warc")
+    warc.write_monolithic(read_table(spark, data_dir, "pages"), f"{folder}/monolithic")
+    index = warc.normalise(spark, f"{folder}/monolithic", f"{folder}/records")
+    records = warc.read_records(index, f"{folder}/records")
+    return records.select(
+        warc.page_number(F.col("record_id")).alias("page_id"),
+        "payload_bytes",
+        "payload_digest",
+        "record_type",
+        warc.page_number(F.col("refers_to")).alias("refers_to"),
+    )
