@@ -28,6 +28,8 @@ from rosterflow.llm.frames import stored
 #: Records in a whole-file archive, and bytes read from one at a time.
 RECORDS_PER_FILE = 20_000
 READ_BYTES = 1 << 20
+#: Bytes of an archive that one task reads back.
+STRETCH_BYTES = 8 << 20
 #: Speed matters more than the last percent of size.
 GZIP_LEVEL = 1
 
@@ -164,7 +166,8 @@ def normalise(spark: SparkSession, source: str, target: str) -> DataFrame:
                     ["archive", "offset", "length", "record_id"],
                 )
 
-    files.repartition(F.col("path")).mapInArrow(run, _INDEX).write.parquet(f"{target}/index")
+    # One file for each task; the paths alone are too few bytes for the planner to keep them apart.
+    files.repartition(max(files.count(), 1)).mapInArrow(run, _INDEX).write.parquet(f"{target}/index")
     return spark.read.schema(_INDEX).parquet(f"{target}/index")
 
 
@@ -211,7 +214,10 @@ def read_records(index: DataFrame, target: str) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], names)
 
     schema = "record_id string, record_type string, refers_to string, payload_digest string, payload_bytes long, payload binary"
-    return index.select("archive", "offset", "length").mapInArrow(run, schema)
+    stretch = F.floor(F.col("offset") / STRETCH_BYTES)
+    tasks = index.select("archive", stretch.alias("stretch")).distinct().count()
+    placed = index.select("archive", "offset", "length").repartition(max(tasks, 1), "archive", stretch)
+    return placed.sortWithinPartitions("archive", "offset").mapInArrow(run, schema)
 
 
 def page_number(record_id: Column) -> Column:
