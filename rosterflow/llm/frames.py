@@ -8,6 +8,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from rosterflow.llm.words import CHUNK_BYTES, chunks
 from rosterflow.session import checkpoint_root
@@ -30,7 +31,7 @@ def map_texts(
     ``fn`` returns one array per column of ``schema``.  Only one slice is
     worked on at a time, so memory follows the slice, not the partition.
     """
-    names = [part.split()[0] for part in schema.split(",")]
+    names = StructType.fromDDL(schema).fieldNames()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -8,10 +8,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, near_duplicates, packing, repetition, toxicity, vector_search, warc
+from rosterflow.llm import line_quality, near_duplicates, packing, repetition, sanitise, toxicity, vector_search, warc
 from rosterflow.llm.frames import in_fold, read_table
 from rosterflow.session import work_dir
 
@@ -77,3 +77,19 @@ def archived_pages(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_type",
         warc.page_number(F.col("refers_to")).alias("refers_to"),
     )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data in every document: counts and a digest of what has a fixed form, and all spans."""
+    docs = read_table(spark, data_dir, "documents")
+    found = sanitise.find_personal_data(docs, sanitise.revealing_terms(docs))
+
+    def listed(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    formal = F.filter("spans", lambda s: s["kind"] != "term")
+    counts = [number(kind) for kind in sanitise.KINDS]
+    return found.select("doc_id", *counts[:4], F.sha2(listed(formal), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])

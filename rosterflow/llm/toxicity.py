@@ -36,8 +36,8 @@ RANKS = (1, 2, 4)
 PAIR_DISCOUNT = 3.0
 WORD_DISCOUNT = 3.0
 
-_LETTER = np.zeros(256, dtype=bool)
-_LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
+LETTER = np.zeros(256, dtype=bool)
+LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80, 0x100)]] = True
 
 
 @dataclass
@@ -52,7 +52,7 @@ class Tokens:
 
 def tokens(texts: pa.Array) -> Tokens:
     data, bounds = text_bytes(texts)
-    start, _, hashes = hash_runs(data, bounds, _LETTER[data], fold_case=True)
+    start, _, hashes = hash_runs(data, bounds, LETTER[data], fold_case=True)
     first = np.searchsorted(start, bounds)
     previous = np.zeros_like(hashes)
     previous[1:] = hashes[:-1]
