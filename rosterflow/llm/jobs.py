@@ -11,7 +11,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, near_duplicates, packing, repetition, sanitise, toxicity, vector_search, warc
+from rosterflow.llm import line_quality, near_duplicates, packing, repetition, sanitise, source_mixing, toxicity, vector_search, warc
 from rosterflow.llm.frames import in_fold, read_table
 from rosterflow.session import work_dir
 
@@ -45,10 +45,14 @@ def repetition_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return repetition.repetition_coverage(read_table(spark, data_dir, "documents"))
 
 
-def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+def tokenizer_file(folder: str | None = None) -> str:
+    """The vocabulary that packing uses, in ``folder`` or the one that TOKENIZER_DIR names."""
+    return os.path.join(folder or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+
+
+def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pieces of all documents in sequences of 2048 tokens, with a checksum of each piece's ids."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    pieces = packing.pack(read_table(spark, data_dir, "documents"), path)
+    pieces = packing.pack(read_table(spark, data_dir, "documents"), tokenizer_file())
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
     )
@@ -93,3 +97,9 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     formal = F.filter("spans", lambda s: s["kind"] != "term")
     counts = [number(kind) for kind in sanitise.KINDS]
     return found.select("doc_id", *counts[:4], F.sha2(listed(formal), 256).alias("base_sha256"), listed(F.col("spans")).alias("spans"), counts[4])
+
+
+def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Place of every document in the mix of sources."""
+    mixed = source_mixing.mix(read_table(spark, data_dir, "documents"))
+    return mixed.select("doc_id", "source", *source_mixing.ADDED[1:])

@@ -252,3 +252,9 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
         .select("doc_id", "n_shingles", component.alias("component_id"))
         .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id")))
     )
+
+
+def drop_near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFrame:
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``; all columns stay."""
+    copies = near_duplicates(docs, rule).where("not kept and doc_id is not null").select("doc_id").distinct()
+    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
