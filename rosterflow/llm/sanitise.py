@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -97,6 +98,10 @@ class _Terms:
         marked = np.concatenate([[0], np.cumsum(_MARKED[data])])
         self.may_have_spans = marked[self.bounds[1:]] > marked[self.bounds[:-1]]
 
+    @cached_property
+    def triples(self) -> np.ndarray:
+        return gram_hashes(self.hash, 3)
+
     def surroundings(self, at: np.ndarray, after: np.ndarray) -> np.ndarray:
         """A mark of the text before word ``at`` and from word ``after`` on: the smallest hash of three words nearby.
 
@@ -104,7 +109,7 @@ class _Terms:
         """
         doc = self.doc[np.minimum(at, len(self.doc) - 1)]
         lowest = np.full(len(at), 2**64 - 1, np.uint64)
-        grams = gram_hashes(self.hash, 3)
+        grams = self.triples
         if len(grams) and len(at):
             for k in range(AROUND):
                 for where in (at - 3 - k, after + k):
@@ -188,17 +193,23 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3) ->
     their mutual information must reach ``threshold`` of the entity's.
     """
     seen = stored(_neighbours(docs), "neighbours")
+    total = F.lit(float(docs.count()))
+    entities = seen.groupBy("entity").agg(F.count_distinct("place").alias("n_entity"))
     together = seen.groupBy("entity", "term").agg(F.count_distinct("place").alias("n_both")).where(F.col("n_both") >= least)
-    together = stored(together, "together")
+    own = F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0)))
+
+    def reveals(n_term):
+        shared = F.log(F.col("n_both") * total / (n_term * F.col("n_entity")))
+        return (own > 0) & (shared >= threshold * own)
+
+    # A term has at least the places in which it stands near any entity.  That alone rules out common words.
+    near = seen.groupBy("term").agg(F.count_distinct("place").alias("n_near"))
+    together = stored(together.join(entities, "entity").join(near, "term").where(reveals(F.col("n_near"))), "together")
     candidates = _passes(together.select("term").distinct())
     if not candidates:
         return []
-    entities = seen.groupBy("entity").agg(F.count_distinct("place").alias("n_entity"))
-    total = F.lit(float(docs.count()))
-    judged = together.join(entities, "entity").join(_places_of(docs, candidates), "term")
-    shared = F.log(F.col("n_both") * total / (F.col("n_term") * F.col("n_entity")))
-    own = F.log(F.greatest(total / F.col("n_entity"), F.lit(1.0)))
-    return _passes(stored(judged.where((own > 0) & (shared >= threshold * own)).select("term").distinct(), "terms"))
+    judged = together.join(_places_of(docs, candidates), "term").where(reveals(F.col("n_term")))
+    return _passes(stored(judged.select("term").distinct(), "terms"))
 
 
 def all_spans(texts: pa.Array, terms: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
