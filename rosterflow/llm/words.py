@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 
 #: Bytes of text handled by one round of numpy work; whole texts only, so one longer text is its own chunk.
-CHUNK_BYTES = 2 << 20
+CHUNK_BYTES = 1 << 20
 
 _RANDOM = np.random.default_rng(20_240_229)
 _BYTE_VALUE = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
