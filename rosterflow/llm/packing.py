@@ -24,7 +24,7 @@ from rosterflow.llm.frames import stored
 from rosterflow.llm.words import chunks, split_words, text_bytes
 
 #: Distinct words whose ids a worker remembers before it starts afresh.
-MAX_KNOWN_WORDS = 2_000_000
+MAX_KNOWN_WORDS = 1_500_000
 
 
 class WordTokenizer:
