@@ -41,13 +41,14 @@ def _memo(fn):
     variables reuse one another (cleaned age feeds groups, marital status,
     education...), so caching the built ``Column`` keeps plan construction
     fast.  Columns are immutable, so sharing them between plans is safe.
+    Configurations are told apart by their values.
     """
     cache: dict = {}
 
     @functools.wraps(fn)
     def wrapper(*args):
         sc = SparkContext._active_spark_context
-        key = (id(sc), tuple(id(a) if isinstance(a, SurveyConfig) else a for a in args))
+        key = (id(sc), tuple(repr(a) if isinstance(a, SurveyConfig) else a for a in args))
         hit = cache.get(key)
         if hit is None or hit[0] is not sc:
             hit = (sc, fn(*args))

@@ -141,7 +141,7 @@ def codebook(
 
 DEMOGRAPHY_CODEBOOK = dict(
     weight="poids",
-    ids=["id_men"],
+    ids=["id_men", "id_grappe", "id_menage", "id_ordre"],
     numerics=["poids", "age", "taille_menage"],
     categoricals=[
         "sexe",
@@ -152,6 +152,7 @@ DEMOGRAPHY_CODEBOOK = dict(
         "niveau_etudes",
         "branche_etudes",
         "region",
+        "departement",
         "milieu",
         "milieu_etendu",
         "flag_sexe_incoherent",
@@ -186,6 +187,24 @@ MAIN_JOB_CODEBOOK = dict(
 )
 
 
+SECOND_JOB_CODEBOOK = dict(
+    weight="poids_emploi",
+    ids=[],
+    numerics=["nb_emplois_sec", "heures_semaine_sec", "revenu_sec_mensuel"],
+    categoricals=[
+        "a_emploi_secondaire",
+        "nb_emplois_sec_grp",
+        "statut_emploi_sec",
+        "type_emploi_sec",
+        "secteur_isic_sec_brut",
+        "flag_secteur_ancien_codage",
+        "flag_heures_sec_abt",
+        "flag_revenu_sec_abt",
+        "formalite_emploi_sec",
+    ],
+)
+
+
 def person_codebook(persons_table: DataFrame, source_labels: Mapping | None = None) -> DataFrame:
-    """Codebook of the consolidated person table: demography and main-job variables."""
-    return codebook_of(persons_table, [DEMOGRAPHY_CODEBOOK, MAIN_JOB_CODEBOOK], source_labels)
+    """Codebook of the consolidated person table, with every one of its variables."""
+    return codebook_of(persons_table, [DEMOGRAPHY_CODEBOOK, MAIN_JOB_CODEBOOK, SECOND_JOB_CODEBOOK], source_labels)

@@ -1,15 +1,10 @@
-"""Exact order statistics per group, without holding a group in one task.
+"""Order statistics per group from counts of equal values.
 
-``percentile`` over a group keeps that group's values in one aggregation
-buffer, and ``row_number`` over a window partitioned by group sends the
-whole group to one task: both break when one country-wave holds a large
-share of all rows.  Here the values are range-partitioned and sorted on
-``(group, value)``, so a large group spans many partitions.  Each row gets
-its position inside its partition from ``monotonically_increasing_id``;
-the per-(partition, group) row counts (at most partitions + groups rows)
-give every partition's rank offset, and only rows at the wanted ranks are
-kept.  The sorted, numbered values are checkpointed once, so the offsets and
-the final selection see the same numbering even after a task is retried.
+Survey answers are whole or rounded numbers, so a group has far fewer
+different values than rows.  Rows are first counted per (group, value), with
+partial counts before the shuffle; running totals over those counts then give
+each value's range of ranks.  No row is sorted or kept on its own, and a value
+that very many rows share is one entry.
 """
 
 from __future__ import annotations
@@ -20,36 +15,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
-
 C = F.col
-_LOCAL_BITS = 33
-
-
-def ranked_values(df: DataFrame, groups: Sequence[str], value: str) -> DataFrame:
-    """(groups..., v, rank) with rank 0..n-1 in ascending value order within each group."""
-    groups = list(groups)
-    spark = df.sparkSession
-    checkpoint_root(spark)
-    vals = df.select(*groups, C(value).cast("double").alias("v")).where(C("v").isNotNull())
-    tagged = (
-        vals.orderBy(*groups, "v")
-        .select(
-            *groups,
-            "v",
-            F.spark_partition_id().alias("_pid"),
-            F.monotonically_increasing_id().alias("_mid"),
-        )
-        .checkpoint(eager=True)
-    )
-    local = C("_mid") - F.shiftleft(C("_pid").cast("long"), _LOCAL_BITS)
-    pieces = tagged.groupBy("_pid", *groups).agg(F.count(F.lit(1)).alias("_c"), F.min(local).alias("_first"))
-    w = Window.partitionBy(*groups).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = pieces.select("_pid", *groups, "_first", F.coalesce(F.sum("_c").over(w), F.lit(0)).alias("_start"))
-    # offsets has one row per (partition, group) piece: bounded by partitions + groups.
-    return tagged.join(F.broadcast(offsets), ["_pid", *groups]).select(
-        *groups, "v", (C("_start") + local - C("_first")).alias("rank")
-    )
 
 
 def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], names: Sequence[str] | None = None) -> DataFrame:
@@ -60,29 +26,29 @@ def exact_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Seq
     """
     groups = list(groups)
     names = list(names or [f"p{int(round(p * 100))}" for p in probs])
-    ranked = ranked_values(df, groups, value)
-    counts = ranked.groupBy(*groups).agg(F.count(F.lit(1)).alias("n"))
-    targets = []
-    for p, name in zip(probs, names):
-        pos = F.lit(float(p)) * (C("n") - 1)
-        targets.append(
-            F.struct(
-                F.lit(name).alias("q"),
-                F.floor(pos).cast("long").alias("lo"),
-                F.ceil(pos).cast("long").alias("hi"),
-                (pos - F.floor(pos)).alias("frac"),
-            )
-        )
-    wanted = counts.select(*groups, "n", F.inline(F.array(*targets)))
-    ranks = wanted.select(*groups, "lo").union(wanted.select(*groups, "hi")).distinct().withColumnRenamed("lo", "rank")
-    picked = ranked.join(F.broadcast(ranks), [*groups, "rank"])
-    lo_v = picked.select(*groups, C("rank").alias("lo"), C("v").alias("v_lo"))
-    hi_v = picked.select(*groups, C("rank").alias("hi"), C("v").alias("v_hi"))
-    solved = (
-        wanted.join(lo_v, [*groups, "lo"]).join(hi_v, [*groups, "hi"])
-        .select(*groups, "n", "q", (C("v_lo") + (C("v_hi") - C("v_lo")) * C("frac")).alias("value"))
+    counts = (
+        df.select(*groups, C(value).cast("double").alias("v")).where(C("v").isNotNull()).groupBy(*groups, "v").agg(F.count("*").alias("_c"))
+    )
+    up_to = Window.partitionBy(*groups).orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select(
+        *groups, "v", "_c", F.sum("_c").over(up_to).alias("_upto"), F.sum("_c").over(Window.partitionBy(*groups)).alias("_n")
     )
-    return solved.groupBy(*groups, "n").pivot("q", names).agg(F.first("value"))
+
+    def at(rank):
+        """The value that holds a rank, counted from 0."""
+        return F.max(F.when((rank < C("_upto")) & (rank >= C("_upto") - C("_c")), C("v")))
+
+    wanted = []
+    for p, name in zip(probs, names):
+        position = F.lit(float(p)) * (C("_n") - 1)
+        wanted += [at(F.floor(position)).alias(f"_lo_{name}"), at(F.ceil(position)).alias(f"_hi_{name}")]
+    found = ranked.groupBy(*groups).agg(F.max("_n").alias("n"), *wanted)
+    solved = []
+    for p, name in zip(probs, names):
+        position = F.lit(float(p)) * (C("n") - 1)
+        low, high = C(f"_lo_{name}"), C(f"_hi_{name}")
+        solved.append((low + (high - low) * (position - F.floor(position))).alias(name))
+    return found.select(*groups, "n", *solved)
 
 
 def approximate_quantiles(df: DataFrame, groups: Sequence[str], value: str, probs: Sequence[float], relative_error: float = 0.001) -> DataFrame:

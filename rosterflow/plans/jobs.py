@@ -9,6 +9,8 @@ or a manifest of what they wrote).
 
 from __future__ import annotations
 
+import inspect
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,10 +18,13 @@ from ..config import DEFAULT_CONFIG, ROSTER_OPTIONAL, ROSTER_SCHEMA, SurveyConfi
 from ..operators import blocks as B
 from ..operators import codebook as CB
 from ..operators import estimates as E
+from ..operators import followup as FU
 from ..operators import households as H
 from ..operators import merge as M
+from ..operators import module_profiles as MP
 from ..operators import profile as R
 from ..operators import quality as Q
+from ..session import work_dir
 from ..sources import labels as L
 from ..sources.tables import harmonize, load_employment, load_roster, read_table
 
@@ -77,11 +82,14 @@ def harmonize_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _person_job(op):
-    def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return op(persons(spark, data_dir))
+    configured = "cfg" in inspect.signature(op).parameters
+
+    def job(spark: SparkSession, data_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+        base = persons(spark, data_dir, cfg)
+        return op(base, cfg=cfg) if configured else op(base)
 
     job.__name__ = op.__name__
-    job.__doc__ = f"{op.__name__} over the merged person base."
+    job.__doc__ = f"{op.__name__} over the merged person base, under the rules of ``cfg``."
     return job
 
 
@@ -163,6 +171,48 @@ def main_job_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
     return Q.main_job_invariants(B.main_job_table(persons(spark, data_dir)))
 
 
+def household_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate on households; pass the result to ``quality.enforce`` to stop a run on a failed hard rule."""
+    return FU.household_invariants(load_roster(spark, data_dir), load_employment(spark, data_dir))
+
+
+def second_job_invariants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate on the second-job block; pass the result to ``quality.enforce`` to stop a run on a failed hard rule."""
+    return FU.second_job_invariants(load_roster(spark, data_dir), load_employment(spark, data_dir))
+
+
+sex_disagreement_report = _person_job(FU.sex_disagreements)
+
+
+def repair_resent_uploads(spark: SparkSession, data_dir: str, review_dir: str | None = None) -> DataFrame:
+    """The module with one row per person; rows of undecided persons are written to ``review_dir``."""
+    resolved, undecided = FU.latest_uploads(load_employment(spark, data_dir))
+    undecided.write.mode("overwrite").parquet(f"{review_dir or work_dir(spark, 'resent-uploads')}/undecided")
+    return resolved
+
+
+#: Countries whose main job is cleaned under rules of their own: hours cap, income bounds, legal week, self-employed statuses.
+COUNTRY_SETTINGS = {
+    "C02": SurveyConfig(
+        hours_max=84.0, income_min=5_000.0, income_max=3_000_000.0, short_hours=45.0,
+        self_employed_status_codes=(6, 7, 8, 9), wage_status_codes=(1, 2, 3, 4, 5, 10),
+    ),
+    "C07": SurveyConfig(hours_max=90.0, income_min=2_000.0, income_max=4_000_000.0, short_hours=35.0),
+}
+
+
+def country_settings_run(spark: SparkSession, data_dir: str, settings: dict[str, SurveyConfig] | None = None) -> DataFrame:
+    """Main-job variables of all countries, each under its own settings.
+
+    Loading checks the columns that each country's settings name before any
+    data is read.
+    """
+    settings = COUNTRY_SETTINGS if settings is None else settings
+    for cfg in settings.values():
+        load_roster(spark, data_dir, cfg), load_employment(spark, data_dir, cfg)
+    return FU.main_job_by_country(persons(spark, data_dir), settings)
+
+
 # Profiles -------------------------------------------------------------------------
 
 
@@ -182,10 +232,18 @@ hours_boxplot = _module_job(R.hours_boxplot)
 missing_patterns = _module_job(R.missing_patterns)
 missingness_split = _module_job(R.missingness_split)
 approx_hours_deciles = _module_job(R.approx_hours_deciles)
+income_profile = _module_job(MP.income_profile)
+income_histogram = _module_job(MP.income_histogram)
+main_job_frequencies = _module_job(MP.main_job_frequencies)
 population_pyramid = _person_job(R.population_pyramid)
 education_by_milieu = _person_job(R.education_by_milieu)
 
 
+def occupation_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Dictionary of the occupations written in free text."""
+    return MP.occupation_titles(read_table(spark, data_dir, "employment"))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_counts(load_roster(spark, data_dir, align_key=False))
 

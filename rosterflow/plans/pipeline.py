@@ -13,19 +13,22 @@ rejected as a whole; they appear in the manifest with status ``rejected``
 and are never written, while the others proceed.
 
 Restart.  Every output is written by one Spark job whose commit protocol
-keeps unfinished files invisible; after the job, a marker file records the
-output as finished.  A restarted run with the same output folder skips
-finished outputs and redoes the rest, so the stored result equals one
-uninterrupted run.
-
-Redelivery.  ``apply_delivery`` replaces the person and household
-partitions of the delivered country-waves (dynamic partition overwrite) and
-records each delivery's status, so readers of other partitions are never
-disturbed and the last delivery of a country-wave always wins.
+keeps unfinished files invisible; after the job, a record names the
+country-waves it holds, with a checksum of their input rows and of the
+configuration.  A later run into the same folder, restarted or with new or
+corrected deliveries, writes what the records lack and leaves the rest alone.
+
+Redelivery.  ``apply_delivery`` stores each batch under a version of its own
+and then points the delivered country-waves at it.  The last delivery of a
+country-wave therefore replaces the earlier one entirely, also where it has no
+rows, and readers see either the old or the new one.
 """
 
 from __future__ import annotations
 
+import hashlib
+import json
+import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import partial
@@ -67,25 +70,48 @@ OUTPUTS = TABLE_OUTPUTS + REPORT_OUTPUTS
 MANIFEST_SCHEMA = "country string, wave int, output string, status string, rows bigint"
 
 
-def _marker(spark: SparkSession, out_dir: str, name: str):
-    """The done marker of one output, on whatever filesystem ``out_dir`` lives (local, HDFS, object store)."""
+def _record(spark: SparkSession, out_dir: str, name: str):
+    """The record of one output, on whatever filesystem ``out_dir`` lives (local, HDFS, object store)."""
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/_done/{name}")
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
-def _is_done(spark: SparkSession, out_dir: str, name: str) -> bool:
-    fs, path = _marker(spark, out_dir, name)
-    return bool(fs.exists(path))
+def _held(spark: SparkSession, out_dir: str, name: str) -> dict[str, str]:
+    """Country-waves that an output holds, each with the checksum of what it was made from."""
+    fs, path = _record(spark, out_dir, name)
+    if not fs.exists(path):
+        return {}
+    return json.loads("".join(r.value for r in spark.read.text(path.toString()).collect()))
 
 
-def _mark_done(spark: SparkSession, out_dir: str, name: str) -> None:
-    """Record a finished output; only called after its write has committed."""
-    fs, path = _marker(spark, out_dir, name)
+def _record_held(spark: SparkSession, out_dir: str, name: str, held: dict[str, str]) -> None:
+    """Record what an output holds; only called after its write has committed."""
+    fs, path = _record(spark, out_dir, name)
     stream = fs.create(path, True)
-    stream.write(bytearray(b"done\n"))
+    stream.write(bytearray(json.dumps(held, sort_keys=True).encode()))
     stream.close()
 
 
+REJECTED = "rejected"
+
+
+def _checksums(r: DataFrame, e: DataFrame, summary: DataFrame, cfg: SurveyConfig) -> dict[str, str]:
+    """A checksum of the rows and rules of every country-wave, or ``rejected``; one entry per country-wave."""
+    by = list(DELIVERY_KEYS)
+    hashed = r.select(*by, F.xxhash64(F.lit(0), *r.columns).alias("h")).unionByName(e.select(*by, F.xxhash64(F.lit(1), *e.columns).alias("h")))
+    sums = hashed.groupBy(*by).agg(F.count("*").alias("n"), F.sum(C("h").cast("decimal(38,0)")).alias("h"))
+    rules = hashlib.sha1(repr(cfg).encode()).hexdigest()[:12]
+    return {
+        f"{x.country}|{x.wave}": REJECTED if x.repeated else f"{x.n}:{x.h}:{rules}" for x in sums.join(summary.select(*by, "repeated"), by).collect()
+    }
+
+
+def _deliveries(spark: SparkSession, names) -> DataFrame:
+    """Country-waves as a table: as few rows as there are deliveries."""
+    pairs = [(country, int(wave)) for country, _, wave in (n.rpartition("|") for n in sorted(names))]
+    return F.broadcast(spark.createDataFrame(pairs, "country string, wave int"))
+
+
 def report_builders(published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     return {
         "demography_qc": lambda p: Q.demography_qc(p, cfg),
@@ -128,44 +154,46 @@ def survey_run(
     summary = broadcast_if_small(M.delivery_summary(r, e))
     rejected = summary.where(C("repeated")).select(*DELIVERY_KEYS)
     deliveries = summary.select(*DELIVERY_KEYS)
-    # 3. The merged base, written once.
+    given = _checksums(r, e, summary, cfg)
+
+    def missing(name: str, current: dict[str, str]) -> tuple[dict[str, str], list[str]]:
+        held = _held(spark, out_dir, name)
+        return held, [d for d, mark in current.items() if held.get(d) != mark]
+
+    # 3. The merged base, written once for each new or changed country-wave.
     base_path = f"{out_dir}/_staging/base"
-    if not _is_done(spark, out_dir, "_base"):
-        base = M.person_base(r, e, summary=summary)
-        write_partitioned(base, base_path)
-        _mark_done(spark, out_dir, "_base")
-    base = spark.read.parquet(base_path)
+    held, new = missing("base", given)
+    merged = M.person_base(r, e, summary=summary.join(_deliveries(spark, new), list(DELIVERY_KEYS), "left_semi"))
+    if new:
+        write_partitioned(merged, base_path)
+        held = held | given
+        _record_held(spark, out_dir, "base", held)
+    accepted = {d: mark for d, mark in held.items() if mark != REJECTED}
+    stored = spark.read.schema(merged.schema).parquet(base_path)
+    base = stored.join(_deliveries(spark, accepted), list(DELIVERY_KEYS), "left_semi")
     source_labels = L.collect_source_labels(value_labels)
     builders = report_builders(published, cfg)
 
-    def produce(name: str, enabled: bool, build, write, path: str, after=None) -> None:
-        if after is not None:
-            after.result()
-        if enabled and not _is_done(spark, out_dir, name):
-            write(build(), path)
-            _mark_done(spark, out_dir, name)
+    def produce(name: str, enabled: bool, build, write, path: str, whole: bool = True) -> None:
+        """Write an output if it lacks a country-wave: all of it, or only the partitions that it lacks."""
+        _, lacking = missing(name, accepted)
+        if enabled and (lacking or not _held(spark, out_dir, name)):
+            write(build(base if whole else stored.join(_deliveries(spark, lacking), list(DELIVERY_KEYS), "left_semi")), path)
+            _record_held(spark, out_dir, name, accepted)
 
     # 4-5. Tables, reports and codebook: independent committed writes, submitted
     # together so their jobs share the cluster instead of queueing one by one.
+    labelled = partial(write_labelled, source_labels=source_labels)
     with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
-        persons_done = pool.submit(
-            produce, "persons", "persons" in wanted, lambda: B.consolidate_persons(base, cfg),
-            partial(write_labelled, source_labels=source_labels), f"{out_dir}/persons",
-        )
-        tasks = [persons_done]
-        tasks.append(pool.submit(
-            produce, "households", "households" in wanted, lambda: H.consolidate_households(base, cfg),
-            partial(write_labelled, source_labels=source_labels), f"{out_dir}/households",
-        ))
-        for name in REPORT_OUTPUTS:
-            tasks.append(pool.submit(
-                produce, name, name in wanted, partial(builders[name], base), write_report, f"{out_dir}/reports/{name}"
-            ))
-        tasks.append(pool.submit(
-            produce, "codebook", "persons" in wanted,
-            lambda: CB.person_codebook(spark.read.parquet(f"{out_dir}/persons"), source_labels),
-            write_report, f"{out_dir}/reports/codebook", persons_done,
-        ))
+        tables = {"persons": B.consolidate_persons, "households": H.consolidate_households}
+        tasks = [
+            pool.submit(produce, name, name in wanted, partial(build, cfg=cfg), labelled, f"{out_dir}/{name}", whole=False)
+            for name, build in tables.items()
+        ]
+        reports = builders | {"codebook": lambda rows: CB.person_codebook(B.consolidate_persons(rows, cfg), source_labels)}
+        for name, build in reports.items():
+            enabled = ("persons" if name == "codebook" else name) in wanted
+            tasks.append(pool.submit(produce, name, enabled, build, write_report, f"{out_dir}/reports/{name}"))
         for t in tasks:
             t.result()
     return run_manifest(spark, out_dir, deliveries, rejected, wanted)
@@ -183,7 +211,7 @@ def run_manifest(spark: SparkSession, out_dir: str, deliveries: DataFrame, rejec
     """One row per country-wave and output: status and the row count written for it."""
     counted = []
     for name in outputs:
-        if not _is_done(spark, out_dir, name):
+        if not _held(spark, out_dir, name):
             continue
         if name in TABLE_OUTPUTS:
             df = spark.read.parquet(f"{out_dir}/{name}")
@@ -269,14 +297,20 @@ def write_labelled_tables_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_labelled_tables(spark, roster, employment, value_labels, work_dir(spark, "labelled"))
 
 
-def export_stata_shards(spark: SparkSession, roster: DataFrame, employment: DataFrame, value_labels: DataFrame, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG, max_rows_per_file: int = 1_000_000) -> DataFrame:
-    """Consolidated person table as labelled Stata files, one per accepted country-wave."""
+def export_stata_shards(spark: SparkSession, roster: DataFrame, employment: DataFrame, value_labels: DataFrame, out_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG, clusters_per_file: int | None = None) -> DataFrame:
+    """Consolidated person table as labelled Stata files, one per accepted country-wave.
+
+    With ``clusters_per_file`` a country-wave has one file for each such range
+    of survey clusters, named by ``part`` in the manifest.  Clusters have a
+    bounded number of persons, so files then stay bounded at any size.
+    """
     base = M.person_base(harmonize_roster(roster, cfg), harmonize_employment(employment, cfg))
     persons = B.consolidate_persons(base, cfg)
     source_labels = L.collect_source_labels(value_labels)
     vlabels = {c: L.value_labels_for(c, source_labels) for c in persons.columns}
-    manifest = export_dta(persons, out_dir, ("country", "wave"), L.COLUMN_LABELS, vlabels, max_rows_per_file)
-    return manifest.select("country", "wave", "path", C("rows").cast("long"))
+    part = None if clusters_per_file is None else F.floor(C("id_grappe") / clusters_per_file)
+    manifest = export_dta(persons, out_dir, ("country", "wave"), L.COLUMN_LABELS, vlabels, part)
+    return manifest.select("country", "wave", *([] if part is None else ["part"]), "path", C("rows").cast("long"))
 
 
 def export_stata_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -285,6 +319,13 @@ def export_stata_shards_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return out.checkpoint(eager=True)
 
 
+def export_stata_parts_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stata files of at most 500 survey clusters each, for deliveries too large for one file."""
+    roster, employment, _, value_labels = _inputs(spark, data_dir)
+    out = export_stata_shards(spark, roster, employment, value_labels, work_dir(spark, "stata-parts"), clusters_per_file=500)
+    return out.checkpoint(eager=True)
+
+
 # Redelivery ----------------------------------------------------------------------------
 
 DELIVERY_SCHEMA = T.StructType(
@@ -293,6 +334,7 @@ DELIVERY_SCHEMA = T.StructType(
         T.StructField("persons", T.LongType()),
         T.StructField("households", T.LongType()),
         T.StructField("latest_collected_at", T.TimestampType()),
+        T.StructField("version", T.StringType()),
         T.StructField("country", T.StringType()),
         T.StructField("wave", T.IntegerType()),
     ]
@@ -300,7 +342,7 @@ DELIVERY_SCHEMA = T.StructType(
 
 
 def apply_delivery(spark: SparkSession, roster: DataFrame, employment: DataFrame, store_dir: str, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Store one batch of whole country-waves, replacing only the delivered partitions.
+    """Store one batch of whole country-waves, replacing what was stored of them before.
 
     Each delivered country-wave gets a status row: ``stored`` with its
     person and household counts, or ``rejected`` when a person key repeats
@@ -309,11 +351,14 @@ def apply_delivery(spark: SparkSession, roster: DataFrame, employment: DataFrame
     r, e = harmonize_roster(roster, cfg), harmonize_employment(employment, cfg)
     summary = broadcast_if_small(M.delivery_summary(r, e))
     rejected = summary.where(C("repeated")).select(*DELIVERY_KEYS)
-    base = M.person_base(r, e, summary=summary)
-    persons = B.consolidate_persons(base, cfg)
-    households = H.consolidate_households(base, cfg)
-    write_partitioned(persons, f"{store_dir}/persons")
-    write_partitioned(households, f"{store_dir}/households")
+    version = f"v{uuid.uuid4().hex}"
+    merged = M.person_base(r, e, summary=summary)
+    merged_path = f"{store_dir}/_merged/{version}"
+    write_partitioned(merged, merged_path)
+    base = spark.read.schema(merged.schema).parquet(merged_path)
+    for name, table in (("persons", B.consolidate_persons(base, cfg)), ("households", H.consolidate_households(base, cfg))):
+        versioned = table.withColumn("version", F.lit(version))
+        versioned.write.mode("append").partitionBy("version", *DELIVERY_KEYS).parquet(f"{store_dir}/{name}")
     latest = (
         r.select(*DELIVERY_KEYS, "collected_at")
         .unionByName(e.select(*DELIVERY_KEYS, "collected_at"))
@@ -331,22 +376,25 @@ def apply_delivery(spark: SparkSession, roster: DataFrame, employment: DataFrame
             F.when(C("_rej"), F.lit(None)).otherwise(F.coalesce(C("persons"), F.lit(0))).cast("long").alias("persons"),
             F.when(C("_rej"), F.lit(None)).otherwise(F.coalesce(C("households"), F.lit(0))).cast("long").alias("households"),
             "latest_collected_at",
+            F.lit(version).alias("version"),
             *DELIVERY_KEYS,
         )
     )
+    # Last, so that readers keep the earlier version until the new one is complete.
     write_partitioned(status, f"{store_dir}/deliveries")
     return status
 
 
+def _in_force(spark: SparkSession, store_dir: str) -> DataFrame:
+    return spark.read.schema(DELIVERY_SCHEMA).parquet(f"{store_dir}/deliveries").where(C("status") == "stored")
+
+
 def stored_deliveries(spark: SparkSession, store_dir: str) -> DataFrame:
     """One row per stored country-wave: persons, households and latest upload time."""
-    status = spark.read.schema(DELIVERY_SCHEMA).parquet(f"{store_dir}/deliveries")
-    return status.where(C("status") == "stored").select(
-        *DELIVERY_KEYS, "persons", "households", "latest_collected_at"
-    )
+    return _in_force(spark, store_dir).select(*DELIVERY_KEYS, "persons", "households", "latest_collected_at")
 
 
 def stored_table(spark: SparkSession, store_dir: str, name: str) -> DataFrame:
-    """A stored table restricted to country-waves whose last delivery was accepted."""
-    ok = stored_deliveries(spark, store_dir).select(*DELIVERY_KEYS)
-    return spark.read.parquet(f"{store_dir}/{name}").join(broadcast_if_small(ok), list(DELIVERY_KEYS), "left_semi")
+    """A stored table as of the last delivery of each country-wave, without those that were rejected."""
+    current = _in_force(spark, store_dir).select("version", *DELIVERY_KEYS)
+    return spark.read.parquet(f"{store_dir}/{name}").join(broadcast_if_small(current), ["version", *DELIVERY_KEYS], "left_semi").drop("version")

@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from rosterflow.plans import jobs, pipeline
 from rosterflow.operators import merge as M
 from rosterflow.sources import labels as L
+from rosterflow.sources.files import land_table
 from rosterflow.sources.tables import load_employment, load_roster
 
+from .helpers import employment_frame, roster_frame
+
 
 def _manifest(df):
     return {(r["country"], r["wave"], r["output"]): (r["status"], r["rows"]) for r in df.collect()}
@@ -97,3 +100,39 @@ def test_redelivery_replaces_only_its_partitions_whatever_the_order(spark, small
     persons = spark.read.parquet(f"{scratch}/store0/persons")
     stored_keys = {(r["country"], r["wave"]) for r in persons.select("country", "wave").distinct().collect()}
     assert set(results[0]) <= stored_keys
+
+
+def test_a_run_with_more_deliveries_adds_only_what_is_new(spark, small_dir, scratch):
+    roster, module, *rest = _inputs(spark, small_dir)
+    first = F.col("wave") == 2017
+    grown, whole = f"{scratch}/grown", f"{scratch}/whole"
+    pipeline.survey_run(spark, roster.where(first), module.where(first), *rest, grown)
+    before = _files(f"{grown}/persons")
+    assert before
+    assert _manifest(pipeline.survey_run(spark, roster, module, *rest, grown)) == _manifest(pipeline.survey_run(spark, roster, module, *rest, whole))
+    assert before.items() <= _files(f"{grown}/persons").items()
+    for name in ("persons", "households"):
+        a, b = (spark.read.parquet(f"{d}/{name}") for d in (grown, whole))
+        assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).count() == 0
+
+
+def test_a_redelivery_without_heads_or_with_repeated_keys_leaves_nothing_behind(spark, scratch):
+    # Made-up deliveries of one household.
+    rows = [{"country": "07", "wave": 2019, "hh1": 1, "hh2": 1, "M1": k, "M2": k} for k in (1, 2)]
+    module = employment_frame(spark, [])
+
+    def tables():
+        return [pipeline.stored_table(spark, scratch, name).count() for name in ("persons", "households")]
+
+    pipeline.apply_delivery(spark, roster_frame(spark, rows), module, scratch)
+    assert tables() == [2, 1]
+    pipeline.apply_delivery(spark, roster_frame(spark, rows[1:]), module, scratch)
+    assert tables() == [1, 0]
+    assert _stored(spark, scratch)["07", 2019][:2] == (1, 0)
+    pipeline.apply_delivery(spark, roster_frame(spark, rows + rows), module, scratch)
+    assert tables() == [0, 0] and _stored(spark, scratch) == {}
+
+
+def test_landed_country_codes_stay_text(spark, scratch):
+    landed = land_table(spark, roster_frame(spark, [{"country": "07", "wave": 2019, "hh1": 1, "hh2": 1, "M1": 1}]), scratch, "roster")
+    assert landed.first().country == "07"

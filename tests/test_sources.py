@@ -62,12 +62,14 @@ def test_stata_export_round_trip_keeps_values_nulls_and_labels(spark, scratch):
     assert [(r["id"], r["x"], r["sexe"]) for r in loaded] == [(1, 2.5, 1), (2, None, 2), (3, 4.0, None), (4, 1.0, 1)]
 
 
-def test_large_shards_are_split_into_bounded_files(spark, scratch):
-    df = spark.range(0, 2500).select(F.lit("C01").alias("country"), F.lit(2019).alias("wave"), F.col("id"))
-    manifest = files.export_dta(df, f"{scratch}/dta", max_rows_per_file=1000).collect()
-    assert sum(r["rows"] for r in manifest) == 2500
-    assert len({r["path"] for r in manifest}) == len(manifest) >= 3
-    assert max(r["rows"] for r in manifest) < 1500
+def test_shards_are_split_by_a_fixed_rule_at_any_size(spark, scratch):
+    for rows in (3, 2500):
+        df = spark.range(0, rows).select(F.lit("C01").alias("country"), F.lit(2019).alias("wave"), F.col("id"))
+        whole = files.export_dta(df, f"{scratch}/whole{rows}").collect()
+        assert [r["rows"] for r in whole] == [rows]
+        parts = files.export_dta(df, f"{scratch}/parts{rows}", part=F.col("id") % 2).collect()
+        assert {(r["part"], r["rows"]) for r in parts} == {(0, (rows + 1) // 2), (1, rows // 2)}
+        assert len({r["path"] for r in parts}) == 2
 
 
 def test_labels_survive_a_parquet_round_trip(spark, scratch):
