@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, DELIVERY_KEYS, SurveyConfig
 from ..functions import survey as S
 from ..functions.cleaning import truthy
-from .households import HOUSEHOLD_KEYS, dependency_ratio_expr
+from .households import HOUSEHOLD_KEYS, dependency_ratio_expr, with_heads
 
 C = F.col
 
@@ -176,18 +176,15 @@ def household_estimates(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG,
     return indicator_report(heads, inds, by, {"mean_head_age": 1})
 
 
-def household_rows(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Head rows with their household's member and employed counts (both keyed by household)."""
-    counts = persons.groupBy(*HOUSEHOLD_KEYS).agg(
-        F.count(F.lit(1)).cast("long").alias("nb_membres"),
-        F.count_if(truthy(C("sitac") == 1)).cast("long").alias("nb_occupes"),
-    )
-    heads = persons.where(truthy(C("M2") == 1)).select(*HOUSEHOLD_KEYS, "hhweight", "hhsize", "M3", "M4")
-    return heads.join(counts, list(HOUSEHOLD_KEYS), "inner")
+def household_rows(persons: DataFrame) -> DataFrame:
+    """A row for each household head with the household's member and employed counts."""
+    totals = {"nb_membres": F.count("*"), "nb_occupes": F.count_if(truthy(C("sitac") == 1))}
+    homes = with_heads(persons, totals, {c: C(c) for c in ("hhweight", "hhsize", "M3", "M4")})
+    return homes.select(*HOUSEHOLD_KEYS, *totals, F.inline("heads"))
 
 
 def consolidated_estimates(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
-    rows = household_rows(persons, cfg)
+    rows = household_rows(persons)
     w = C("hhweight")
     inds = {
         "mean_members": weighted_mean(C("nb_membres").cast("double"), w),

@@ -4,9 +4,8 @@ A household is ``country, wave, hh1, hh2``.  All rollups are ``groupBy``
 aggregations with map-side partial aggregation, so a household (or any
 key) with very many rows never has to sit in one task's memory, and the
 shuffle carries at most one partial row per household per task instead of
-every person.  The household table keeps the head rows (kinship code 1) and
-joins them to the rollup on the household key; both sides are partitioned
-on that key, so consolidation needs no further exchange.  A household
+every person.  The household table has a row for each head (kinship code 1),
+whose attributes are gathered by the same aggregation.  A household
 without a head disappears from the head table; one with two heads gives
 two rows, so dirty data still reaches the reports (the QC reports count
 such households).
@@ -73,15 +72,6 @@ def employment_aggregates(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     }
 
 
-def household_rollup(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, heads: bool = True) -> DataFrame:
-    """One row per household with every member count, employment count and head count."""
-    aggs = dict(composition_aggregates(cfg))
-    aggs.update(employment_aggregates(cfg))
-    if heads:
-        aggs["nb_chefs"] = F.count_if(truthy(C("M2") == 1))
-    return persons.groupBy(*HOUSEHOLD_KEYS).agg(*[a.cast("long").alias(n) for n, a in aggs.items()])
-
-
 def household_composition(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
     """Members, men, women, under 15 and 15 and over, per household."""
     aggs = composition_aggregates(cfg)
@@ -133,51 +123,21 @@ COMPOSITION_COLUMNS = ["nb_membres", "nb_hommes", "nb_femmes", "nb_u15", "nb_15p
 EMPLOYMENT_COLUMNS = ["nb_occupes", "nb_salaries", "nb_informels", "a_actif_occupe", "ratio_dependance"]
 
 
-def head_rows(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, extra: Mapping[str, Column] | None = None) -> DataFrame:
-    """Head rows (kinship 1) with the household key and head attributes."""
-    cols = dict(head_columns(cfg))
-    cols.update(extra or {})
-    return persons.where(truthy(C("M2") == 1)).select(*HOUSEHOLD_KEYS, *[c.alias(n) for n, c in cols.items()])
-
-
-DEFAULT_PERSONS_PER_BUCKET = 2_000_000
-
+def with_heads(persons: DataFrame, totals: Mapping[str, Column], head: Mapping[str, Column]) -> DataFrame:
+    """One row per household: ``totals`` over its persons, and ``heads``, the ``head`` columns of each head.
 
-def bucket_households(persons: DataFrame, persons_per_bucket: int = DEFAULT_PERSONS_PER_BUCKET) -> DataFrame:
-    """Shuffle persons once on (country, wave, household bucket), keeping households whole.
-
-    Each country-wave gets ``ceil(persons / persons_per_bucket)`` buckets by a
-    hash of its household key (sizes come from a map-side combined count, one
-    row per country-wave, broadcast).  Grouping and joining on the household
-    key plus ``__hbucket`` then reuse this shuffle, a country-wave holding a
-    large share of all persons spreads over many tasks, and a partitioned
-    write gets about one file per bucket.
+    A household has very few heads, so they travel with its totals; persons
+    are grouped once and never joined back.
     """
-    by = ["country", "wave"]
-    sizes = persons.groupBy(*by).agg(
-        F.greatest(F.lit(1), F.ceil(F.count(F.lit(1)) / F.lit(float(persons_per_bucket)))).cast("long").alias("__hbuckets")
-    )
-    # One row per country-wave: a size fixed by the survey design.
-    tagged = persons.join(F.broadcast(sizes), by).withColumn(
-        "__hbucket", F.pmod(F.xxhash64(C("hh1"), C("hh2")), C("__hbuckets"))
-    )
-    return tagged.drop("__hbuckets").repartition(*by, "__hbucket")
+    chosen = F.when(truthy(C("M2") == 1), F.struct(*[c.alias(n) for n, c in head.items()]))
+    return persons.groupBy(*HOUSEHOLD_KEYS).agg(*[a.cast("long").alias(n) for n, a in totals.items()], F.collect_list(chosen).alias("heads"))
 
 
 def consolidate_households(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, with_employment: bool = True) -> DataFrame:
-    """Head rows joined to the household rollup: the 20- or 25-column household table.
-
-    Persons are bucketed by household (:func:`bucket_households`), so the
-    roll-up, the head rows and their join share one shuffle.
-    """
-    keys = [*HOUSEHOLD_KEYS, "__hbucket"]
-    bucketed = bucket_households(persons)
-    heads = bucketed.where(truthy(C("M2") == 1)).select(*keys, *[c.alias(n) for n, c in head_columns(cfg).items()])
-    aggs = dict(composition_aggregates(cfg))
-    aggs.update(employment_aggregates(cfg))
-    rollup = bucketed.groupBy(*keys).agg(*[a.cast("long").alias(n) for n, a in aggs.items()])
-    joined = heads.join(rollup, keys, "inner")
-    attrs = list(head_columns(cfg).keys())
+    """Head rows with their household's totals: the 20- or 25-column household table."""
+    attrs = head_columns(cfg)
+    homes = with_heads(persons, {**composition_aggregates(cfg), **employment_aggregates(cfg)}, attrs)
+    joined = homes.select("*", F.inline("heads"))
     cols = [*_household_key_out(), *attrs, *COMPOSITION_COLUMNS]
     if with_employment:
         cols += [

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..config import DEFAULT_CONFIG, DELIVERY_KEYS, HOUSEHOLD_KEYS, SurveyConfig
 from ..functions import survey as S
 from ..functions.cleaning import differs, truthy
+from .households import with_heads
 
 C = F.col
 
@@ -82,11 +83,6 @@ def rule_counts(df: DataFrame, rules: Mapping[str, tuple], by: Sequence[str] = D
     return long.withColumn("detail", detail_lookup({n: d for n, (_, d) in rules.items()}))
 
 
-def household_head_summary(persons: DataFrame) -> DataFrame:
-    """One row per household with its number of heads (kinship code 1)."""
-    return persons.groupBy(*HOUSEHOLD_KEYS).agg(F.count_if(truthy(C("M2") == 1)).alias("heads"))
-
-
 def exactly_one_per_group(df: DataFrame, keys: Sequence[str], pred: Column, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
     """Per ``by``: groups with no matching row, with several, and all groups."""
     per_group = df.groupBy(*keys).agg(F.count_if(truthy(pred)).alias("k"))
@@ -109,14 +105,11 @@ def household_head_counts(persons: DataFrame) -> DataFrame:
     return long.withColumn("detail", detail_lookup({k: v[1] for k, v in rules.items()}))
 
 
-def _households_without_unique_head(persons: DataFrame) -> DataFrame:
-    summary = exactly_one_per_group(persons, HOUSEHOLD_KEYS, C("M2") == 1)
-    return summary.select(
-        *DELIVERY_KEYS,
-        F.lit("households_without_unique_head").alias("controle"),
-        (C("none") + C("several")).alias("nombre"),
-        F.lit(DETAILS["households_without_unique_head"]).alias("detail"),
-    )
+def _summed(homes: DataFrame, counts: Mapping[str, Column]) -> DataFrame:
+    """Add up counts per household to one row per country-wave and named count."""
+    wide = homes.groupBy(*DELIVERY_KEYS).agg(*[F.sum(c).cast("long").alias(n) for n, c in counts.items()])
+    long = wide.unpivot(list(DELIVERY_KEYS), list(counts), "controle", "nombre")
+    return long.withColumn("detail", detail_lookup({n: DETAILS[n] for n in counts}))
 
 
 def tertiary_under_18(cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
@@ -143,7 +136,12 @@ def demography_rules(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
 
 
 def demography_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    return _households_without_unique_head(persons).unionByName(rule_counts(persons, demography_rules(cfg)))
+    """Ten counts, taken per household first, since one of them is about households."""
+    rules = demography_rules(cfg)
+    homes = persons.groupBy(*HOUSEHOLD_KEYS).agg(
+        F.count_if(truthy(C("M2") == 1)).alias("_heads"), *[F.count_if(truthy(p)).alias(n) for n, (p, _) in rules.items()]
+    )
+    return _summed(homes, {"households_without_unique_head": (C("_heads") != 1).cast("int"), **{n: C(n) for n in rules}})
 
 
 def main_job_rules(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
@@ -196,27 +194,20 @@ def second_job_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> Dat
 
 
 def household_qc(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
-    """Five household counts over head rows joined to their household's person count."""
-    counts = persons.groupBy(*HOUSEHOLD_KEYS).agg(F.count(F.lit(1)).alias("members"))
-    heads = persons.where(truthy(C("M2") == 1)).select(
-        *HOUSEHOLD_KEYS, "M3", S.clean_age(cfg).alias("age"), "hhsize"
-    )
-    rows = heads.join(counts, list(HOUSEHOLD_KEYS), "inner")
-    rules = {
-        "head_sex_missing": (C("M3").isNull(), DETAILS["head_sex_missing"]),
-        "head_age_missing": (C("age").isNull(), DETAILS["head_age_missing"]),
-        "head_under_15": (truthy(C("age") < cfg.head_min_age_household), DETAILS["head_under_15"]),
-        "size_mismatch": (~C("hhsize").eqNullSafe(C("members")), DETAILS["size_mismatch"]),
+    """Five household counts: one over households, four over their heads."""
+    homes = with_heads(persons, {"members": F.count("*")}, {"sex": C("M3"), "age": S.clean_age(cfg), "size": C("hhsize")})
+
+    def heads(rule) -> Column:
+        return F.size(F.filter("heads", rule))
+
+    counts = {
+        "households_without_unique_head": (F.size("heads") != 1).cast("int"),
+        "head_sex_missing": heads(lambda h: h["sex"].isNull()),
+        "head_age_missing": heads(lambda h: h["age"].isNull()),
+        "head_under_15": heads(lambda h: truthy(h["age"] < cfg.head_min_age_household)),
+        "size_mismatch": heads(lambda h: ~h["size"].eqNullSafe(C("members"))),
     }
-    per_head = rule_counts(rows, rules)
-    # Deliveries whose households all lack a head still get their rows.
-    deliveries = persons.select(*DELIVERY_KEYS).distinct()
-    empty = deliveries.join(heads.select(*DELIVERY_KEYS).distinct(), list(DELIVERY_KEYS), "left_anti")
-    zeros = empty.select(
-        *DELIVERY_KEYS,
-        F.explode(F.array(*[F.lit(n) for n in rules])).alias("controle"),
-    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
-    return _households_without_unique_head(persons).unionByName(per_head).unionByName(zeros)
+    return _summed(homes, counts)
 
 
 def consolidated_person_qc(persons: DataFrame) -> DataFrame:
@@ -236,28 +227,17 @@ def consolidated_person_qc(persons: DataFrame) -> DataFrame:
 
 
 def consolidated_household_qc(persons: DataFrame) -> DataFrame:
-    counts = persons.groupBy(*HOUSEHOLD_KEYS).agg(
-        F.count(F.lit(1)).alias("members"), F.count_if(truthy(C("sitac") == 1)).alias("employed")
+    """Three counts over household heads and their household's totals."""
+    homes = persons.groupBy(*HOUSEHOLD_KEYS).agg(
+        F.count("*").alias("members"), F.count_if(truthy(C("sitac") == 1)).alias("employed"), F.count_if(truthy(C("M2") == 1)).alias("heads")
     )
-    heads = persons.where(truthy(C("M2") == 1)).select(*HOUSEHOLD_KEYS)
-    rows = heads.join(counts, list(HOUSEHOLD_KEYS), "inner").withColumn(
-        "has_employed", (C("employed") > 0).cast("int")
-    )
-    rules = {
-        "missing_household_id": (C("hh1").isNull() | C("hh2").isNull(), DETAILS["missing_household_id"]),
-        "more_employed_than_members": (C("employed") > C("members"), DETAILS["more_employed_than_members"]),
-        "active_flag_without_employed": (
-            (C("has_employed") == 1) & (C("employed") == 0),
-            DETAILS["active_flag_without_employed"],
-        ),
+    has_employed = (C("employed") > 0).cast("int")
+    broken = {
+        "missing_household_id": C("hh1").isNull() | C("hh2").isNull(),
+        "more_employed_than_members": C("employed") > C("members"),
+        "active_flag_without_employed": (has_employed == 1) & (C("employed") == 0),
     }
-    per_head = rule_counts(rows, rules)
-    deliveries = persons.select(*DELIVERY_KEYS).distinct()
-    empty = deliveries.join(heads.select(*DELIVERY_KEYS).distinct(), list(DELIVERY_KEYS), "left_anti")
-    zeros = empty.select(
-        *DELIVERY_KEYS, F.explode(F.array(*[F.lit(n) for n in rules])).alias("controle")
-    ).select(*DELIVERY_KEYS, "controle", F.lit(0).cast("long").alias("nombre"), detail_lookup({k: v[1] for k, v in rules.items()}).alias("detail"))
-    return per_head.unionByName(zeros)
+    return _summed(homes, {n: F.when(truthy(p), C("heads")).otherwise(0) for n, p in broken.items()})
 
 
 # Gates ------------------------------------------------------------------------
@@ -303,17 +283,14 @@ def demography_invariants(demography: DataFrame, by: Sequence[str] = DELIVERY_KE
         "under_15_in_groups_1_3": (age < 15) & ~truthy(C("groupe_age").between(1, 3)),
         "no_tertiary_under_18": (C("niveau_etudes") == 6) & (age < cfg.tertiary_min_age),
     }
-    wide = demography.groupBy(*by).agg(
+    homes = demography.groupBy(*by, "id_grappe", "id_menage").agg(
+        F.count_if(truthy(C("lien_cm") == 1)).alias("_heads"),
         *[F.count_if(truthy(p)).alias(n) for n, p in counts.items()],
-        F.sum(C("flag_sexe_incoherent")).alias("sex_disagreements_below_500"),
+        F.sum("flag_sexe_incoherent").alias("sex_disagreements_below_500"),
     )
-    heads = (
-        demography.groupBy(*by, "id_grappe", "id_menage")
-        .agg(F.count_if(truthy(C("lien_cm") == 1)).alias("k"))
-        .groupBy(*by)
-        .agg(F.count_if(C("k") != 1).alias("one_head_per_household"))
+    wide = homes.groupBy(*by).agg(
+        F.count_if(C("_heads") != 1).alias("one_head_per_household"), *[F.sum(n).alias(n) for n in (*counts, "sex_disagreements_below_500")]
     )
-    wide = wide.join(heads, list(by), "left")
     rules = [
         ("sex_present", HARD, "eq", 0),
         ("sex_valid", HARD, "eq", 0),
@@ -356,12 +333,16 @@ def main_job_invariants(main: DataFrame, by: Sequence[str] = DELIVERY_KEYS, cfg:
         & (C("flag_travail_enfant_10_14") == 0),
         "employed_without_status_at_most_5": (C("situation_activite") == 1) & C("statut_emploi").isNull(),
     }
-    key_rows = main.groupBy(*by, "id_grappe", "id_menage", "id_ordre").agg(F.count(F.lit(1)).alias("n"))
-    dups = key_rows.groupBy(*by).agg(F.sum(C("n") - 1).alias("person_key_unique"))
-    wide = main.groupBy(*by).agg(
+    people = main.groupBy(*by, "id_grappe", "id_menage", "id_ordre").agg(
+        (F.count("*") - 1).alias("person_key_unique"),
         *[F.count_if(truthy(p)).alias(n) for n, p in counts.items()],
-        F.avg(C("flag_ecart_heures").cast("double")).alias("hours_gap_share_below_0_7"),
-    ).join(dups, list(by), "left")
+        F.sum("flag_ecart_heures").alias("_gaps"),
+        F.count("flag_ecart_heures").alias("_judged"),
+    )
+    wide = people.groupBy(*by).agg(
+        *[F.sum(n).alias(n) for n in ("person_key_unique", *counts)],
+        F.try_divide(F.sum("_gaps").cast("double"), F.sum("_judged")).alias("hours_gap_share_below_0_7"),
+    )
     rules = [
         ("person_key_unique", HARD, "eq", 0),
         ("eligible_has_weight", HARD, "eq", 0),

@@ -47,7 +47,7 @@ from ..operators import quality as Q
 from ..operators.sizing import broadcast_if_small
 from ..session import work_dir
 from ..sources import labels as L
-from ..sources.files import export_dta, land_table, write_labelled, write_partitioned, write_report
+from ..sources.files import balanced, export_dta, land_table, write_labelled, write_partitioned, write_report
 from ..sources.tables import harmonize_employment, harmonize_roster, table_path
 
 C = F.col
@@ -185,7 +185,7 @@ def survey_run(
     # together so their jobs share the cluster instead of queueing one by one.
     labelled = partial(write_labelled, source_labels=source_labels)
     with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
-        tables = {"persons": B.consolidate_persons, "households": H.consolidate_households}
+        tables = {"persons": B.consolidate_persons, "households": lambda rows, cfg: balanced(H.consolidate_households(rows, cfg))}
         tasks = [
             pool.submit(produce, name, name in wanted, partial(build, cfg=cfg), labelled, f"{out_dir}/{name}", whole=False)
             for name, build in tables.items()
@@ -267,7 +267,7 @@ def write_labelled_tables(spark: SparkSession, roster: DataFrame, employment: Da
     base = M.person_base(r, e)
     source_labels = L.collect_source_labels(value_labels)
     write_labelled(B.consolidate_persons(base, cfg), f"{out_dir}/persons", source_labels)
-    write_labelled(H.consolidate_households(base, cfg), f"{out_dir}/households", source_labels)
+    write_labelled(balanced(H.consolidate_households(base, cfg)), f"{out_dir}/households", source_labels)
     listings = []
     for table in ("persons", "households"):
         written = spark.read.parquet(f"{out_dir}/{table}")
@@ -356,7 +356,7 @@ def apply_delivery(spark: SparkSession, roster: DataFrame, employment: DataFrame
     merged_path = f"{store_dir}/_merged/{version}"
     write_partitioned(merged, merged_path)
     base = spark.read.schema(merged.schema).parquet(merged_path)
-    for name, table in (("persons", B.consolidate_persons(base, cfg)), ("households", H.consolidate_households(base, cfg))):
+    for name, table in (("persons", B.consolidate_persons(base, cfg)), ("households", balanced(H.consolidate_households(base, cfg)))):
         versioned = table.withColumn("version", F.lit(version))
         versioned.write.mode("append").partitionBy("version", *DELIVERY_KEYS).parquet(f"{store_dir}/{name}")
     latest = (

@@ -1,5 +1,6 @@
 """Plan shape: derived blocks add no shuffle or Python step, scans read only used columns."""
 
+import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.operators import blocks as B
@@ -34,3 +35,15 @@ def test_delivery_filter_reaches_both_scans(spark, small_dir):
     assert plan.count("EqualTo(country,C07)") >= 2
     full = jobs.persons(spark, small_dir).where(F.col("country") == "C07")
     assert df.count() == full.count()
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "household_table", "consolidate_households", "consolidated_estimates", "household_qc", "consolidated_household_qc",
+        "demography_qc", "demography_invariants", "main_job_invariants",
+    ],
+)
+def test_household_jobs_merge_the_sources_once(spark, small_dir, job):
+    plan = getattr(jobs, job)(spark, small_dir)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join FullOuter") == 1
