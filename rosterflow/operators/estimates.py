@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, DELIVERY_KEYS, SurveyConfig
@@ -104,8 +104,8 @@ HOURS_INDICATORS = ["long_hours_rate", "time_underemployment_rate", "mean_weekly
 INCOME_INDICATORS = ["mean_monthly_income", "mean_hourly_pay"]
 
 
-def labour_indicators(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
-    w = C("weightemploy")
+def labour_definitions(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict[str, tuple[str, Column, Column]]:
+    """Each labour indicator as (``share`` or ``mean``, condition or value, domain)."""
     employed = C("sitac") == 1
     hours = S.clean_hours(cfg)
     income = S.main_income(cfg)
@@ -114,22 +114,56 @@ def labour_indicators(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     under = S.underemployment(cfg)
     hourly = F.try_divide(income, hours * cfg.weeks_per_month)
     return {
-        "ilo_unemployment_rate": weighted_share(C("sitac") == 2, w, C("sitac").isin(1, 2)),
-        "self_employment_rate": weighted_share(C("AP3").isin(list(cfg.self_employed_status_codes)), w, employed),
-        "wage_employment_rate": weighted_share(C("AP3").isin(list(cfg.wage_status_codes)), w, employed),
-        "primary_sector_share": weighted_share(sector == 1, w, employed),
-        "industry_sector_share": weighted_share(sector == 2, w, employed),
-        "trade_sector_share": weighted_share(sector == 3, w, employed),
-        "services_sector_share": weighted_share(sector == 4, w, employed),
-        "informal_employment_rate": weighted_share(formal == 2, w, formal.isNotNull()),
-        "long_hours_rate": weighted_share(hours > cfg.long_hours, w, employed & hours.isNotNull()),
-        "time_underemployment_rate": weighted_share(under == 1, w, under.isNotNull()),
-        "mean_weekly_hours": weighted_mean(hours, w, employed),
-        "mean_monthly_income": weighted_mean(income, w, employed),
-        "mean_hourly_pay": weighted_mean(hourly, w, employed & income.isNotNull() & (hours > 0)),
+        "ilo_unemployment_rate": ("share", C("sitac") == 2, C("sitac").isin(1, 2)),
+        "self_employment_rate": ("share", C("AP3").isin(list(cfg.self_employed_status_codes)), employed),
+        "wage_employment_rate": ("share", C("AP3").isin(list(cfg.wage_status_codes)), employed),
+        "primary_sector_share": ("share", sector == 1, employed),
+        "industry_sector_share": ("share", sector == 2, employed),
+        "trade_sector_share": ("share", sector == 3, employed),
+        "services_sector_share": ("share", sector == 4, employed),
+        "informal_employment_rate": ("share", formal == 2, formal.isNotNull()),
+        "long_hours_rate": ("share", hours > cfg.long_hours, employed & hours.isNotNull()),
+        "time_underemployment_rate": ("share", under == 1, under.isNotNull()),
+        "mean_weekly_hours": ("mean", hours, employed),
+        "mean_monthly_income": ("mean", income, employed),
+        "mean_hourly_pay": ("mean", hourly, employed & income.isNotNull() & (hours > 0)),
     }
 
 
+def labour_indicators(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
+    estimators = {"share": weighted_share, "mean": weighted_mean}
+    return {name: estimators[kind](what, C("weightemploy"), domain) for name, (kind, what, domain) in labour_definitions(cfg).items()}
+
+
+def estimate_confidence(persons: DataFrame, published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, z: float = 1.96) -> DataFrame:
+    """Sampling error of the labour rates and hours, and whether the published figure lies within it.
+
+    Survey clusters count as drawn with replacement.  Persons are summed up
+    per cluster first; everything after that works on clusters.
+    """
+    by = [*DELIVERY_KEYS, "indicateur"]
+    weight = C("weightemploy")
+    sums, entries = [], []
+    for name in RATE_INDICATORS + HOURS_INDICATORS:
+        kind, what, domain = labour_definitions(cfg)[name]
+        value = F.when(truthy(what), 100.0).otherwise(0.0) if kind == "share" else what.cast("double")
+        counted = truthy(domain) & weight.isNotNull() & value.isNotNull()
+        sums += [F.sum(F.when(counted, weight)).alias(f"w_{name}"), F.sum(F.when(counted, weight * value)).alias(f"wy_{name}")]
+        entries.append(F.struct(F.lit(name).alias("indicateur"), C(f"w_{name}").alias("w"), C(f"wy_{name}").alias("wy")))
+    clusters = persons.groupBy(*DELIVERY_KEYS, "hh1").agg(*sums).select(*DELIVERY_KEYS, F.inline(F.array(*entries)))
+    whole = Window.partitionBy(*by)
+    placed = clusters.withColumn("total", F.sum("w").over(whole)).withColumn("r", F.try_divide(F.sum("wy").over(whole), C("total")))
+    off = F.try_divide(F.coalesce("wy", F.lit(0.0)) - C("r") * F.coalesce("w", F.lit(0.0)), C("total"))
+    report = placed.groupBy(*by).agg(F.max("r").alias("valeur"), F.count("*").alias("n"), F.sum(off * off).alias("squares"))
+    error = F.when(C("n") > 1, F.sqrt(C("n") / (C("n") - 1) * C("squares")))
+    known = with_reference(report.select(*by, "valeur", error.alias("standard_error")), published)
+    lower, upper = C("valeur") - z * C("standard_error"), C("valeur") + z * C("standard_error")
+    reference = C("reference_value")
+    agrees = F.when(lower.isNotNull() & reference.isNotNull(), (reference >= lower) & (reference <= upper))
+    rounded = {"valeur": C("valeur"), "standard_error": C("standard_error"), "lower": lower, "upper": upper}
+    return known.select(*by, *[F.round(c, 6).alias(n) for n, c in rounded.items()], reference, agrees.alias("agrees"))
+
+
 def labour_estimates(persons: DataFrame, published: DataFrame | None = None, cfg: SurveyConfig = DEFAULT_CONFIG, indicators: Sequence[str] | None = None, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
     """Weighted labour indicators per country-wave, each beside its published figure."""
     allind = labour_indicators(cfg)

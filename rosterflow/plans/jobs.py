@@ -152,6 +152,23 @@ def labour_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     return E.labour_estimates(persons(spark, data_dir), published(spark, data_dir))
 
 
+def estimate_confidence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Labour indicators with their sampling error, beside the published figures."""
+    return E.estimate_confidence(persons(spark, data_dir), published(spark, data_dir))
+
+
+def public_use_file(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
+    """Write the release file for outside researchers and return what it holds.
+
+    Rows are sorted by their own values, so that members of a household do not
+    stand together.
+    """
+    rows = FU.public_use_rows(persons(spark, data_dir))
+    path = f"{release_dir or work_dir(spark, 'release')}/persons"
+    rows.orderBy(*rows.columns).write.mode("overwrite").parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
 # Quality --------------------------------------------------------------------------
 
 household_head_counts = _person_job(Q.household_head_counts)

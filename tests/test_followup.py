@@ -1,13 +1,15 @@
 """Follow-up operators on hand-written rows; all persons and titles are made up."""
 
+import numpy as np
 import pytest
 
 from rosterflow.config import SurveyConfig
 from rosterflow.functions import survey as S
-from rosterflow.operators import codebook, followup, module_profiles
+from rosterflow.operators import codebook, estimates, followup, module_profiles
 from rosterflow.operators.blocks import consolidated_person_columns
 from rosterflow.operators.merge import person_base
 from rosterflow.operators.quality import GateFailed, enforce
+from rosterflow.plans import jobs
 
 from .helpers import employment_frame, roster_frame, ts
 
@@ -92,3 +94,42 @@ def test_codebook_covers_every_column_and_counts_by_hand(spark):
     assert {(r.variable, r.modalite, r.effectif, r.part_ponderee_pct) for r in rows} == {
         ("sexe", "1", 1, 50.0), ("sexe", "2", 1, 25.0), ("sexe", "manquant", 1, None), ("poids", None, 3, None),
     }
+
+
+def test_sampling_error_matches_the_formula(spark):
+    rng = np.random.default_rng(1)
+    rows = [
+        {"country": "A", "wave": 2019, "hh1": c, "hh2": 1, "m1": k, "sitac": int(rng.integers(1, 3)), "weightemploy": float(rng.uniform(1, 9))}
+        for c in range(12) for k in range(5)
+    ]
+    rows += [person(1, country="B", sitac=1, weightemploy=2.0)]
+    published = spark.createDataFrame([("A", 2019, "ilo_unemployment_rate", 0.0)], "country string, wave int, indicator string, published_value double")
+    base = person_base(roster_frame(spark, []), employment_frame(spark, rows))
+    got = {(r.country, r.indicateur): r for r in estimates.estimate_confidence(base, published).collect()}
+    assert len(got) == 22
+    a = [r for r in rows if r["country"] == "A"]
+    w, y = np.array([r["weightemploy"] for r in a]), np.array([100.0 * (r["sitac"] == 2) for r in a])
+    share = (w * y).sum() / w.sum()
+    z = (w * (y - share) / w.sum()).reshape(12, 5).sum(1)
+    row = got["A", "ilo_unemployment_rate"]
+    assert row.valeur == pytest.approx(share, abs=1e-6)
+    assert row.standard_error == pytest.approx(np.sqrt(12 / 11 * (z**2).sum()), abs=1e-6)
+    assert row.agrees is False
+    alone = got["B", "ilo_unemployment_rate"]
+    assert (alone.valeur, alone.standard_error, alone.lower, alone.agrees) == (0.0, None, None, None)
+
+
+def test_released_traits_are_shared_by_five_persons(spark, odd_dir):
+    base = jobs.persons(spark, odd_dir)
+    released = followup.public_use_rows(base).cache()
+    assert released.count() == base.count()
+    rare = released.groupBy("country", "wave", *followup.TRAITS).count().where("count < 5")
+    assert rare.where("coalesce(region, milieu, sexe, groupe_age) is not null").count() == 0
+
+
+def test_rare_traits_lose_the_region_first(spark):
+    groups = [(1, 1, 6), (2, 2, 3), (3, 2, 2), (4, None, 1)]  # region, sex, persons
+    rows = [listed(10 * region + k, Region=region, M3=sex, MILIEU=1, M4=30) for region, sex, n in groups for k in range(n)]
+    base = person_base(roster_frame(spark, rows), employment_frame(spark, []))
+    got = [(r.region, r.milieu, r.sexe, r.groupe_age) for r in followup.public_use_rows(base).collect()]
+    assert sorted(got, key=str) == sorted([(1, 1, 1, 5)] * 6 + [(None, 1, 2, 5)] * 5 + [(None,) * 4], key=str)
