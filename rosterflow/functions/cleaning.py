@@ -165,51 +165,6 @@ def classify_all_of(cols: Iterable, yes=1) -> Column:
     return F.when(present, F.when(all_yes, F.lit(1)).otherwise(F.lit(2)))
 
 
-# DataFrame forms, for pipelines written as ``df.transform(...)`` chains.
-
-
-def composite_key_df(df: DataFrame, cols: Iterable, out: str) -> DataFrame:
-    return df.withColumn(out, composite_key(*cols))
-
-
-def null_sentinels_df(df: DataFrame, c: str, codes: Iterable) -> DataFrame:
-    return df.withColumn(c, null_sentinels(c, codes))
-
-
-def neutralize_outliers_df(df: DataFrame, c: str, lo=None, hi=None, flag_col: str | None = None) -> DataFrame:
-    value, fl = neutralize_outliers(c, lo, hi)
-    return df.withColumns({flag_col or f"flag_{c}": fl, c: value})
-
-
-def flag_mismatch_df(df: DataFrame, a: str, b: str, out: str, tolerance: float = 0) -> DataFrame:
-    return df.withColumn(out, flag_mismatch(a, b, tolerance))
-
-
-def recode_df(df: DataFrame, c: str, mapping: Mapping, out: str) -> DataFrame:
-    return df.withColumn(out, recode(c, mapping))
-
-
-def bin_numeric_df(df: DataFrame, c: str, edges: Iterable, out: str) -> DataFrame:
-    return df.withColumn(out, bin_numeric(c, edges))
-
-
-def code_missing_df(df: DataFrame, c: str, in_scope: Column, na_code, missing_code, out: str, flag_col: str) -> DataFrame:
-    value, fl = code_missing(c, in_scope, na_code, missing_code)
-    return df.withColumns({out: value, flag_col: fl})
-
-
-def route_value_df(df: DataFrame, selector: str, branches: Mapping, out: str) -> DataFrame:
-    return df.withColumn(out, route_value(selector, branches))
-
-
-def bracket_midpoint_df(df: DataFrame, c: str, brackets: Mapping, out: str) -> DataFrame:
-    return df.withColumn(out, bracket_midpoint(c, brackets))
-
-
-def classify_all_of_df(df: DataFrame, cols: Iterable, out: str, yes=1) -> DataFrame:
-    return df.withColumn(out, classify_all_of(cols, yes))
-
-
 def filter_domain(df: DataFrame, predicate: Column | None = None, complete: Iterable = ()) -> DataFrame:
     """Keep a sub-population: rows where the predicate is true and ``complete`` columns are present."""
     if predicate is not None:

@@ -22,12 +22,15 @@ from .cleaning import (
     bin_numeric,
     bracket_midpoint,
     classify_all_of,
+    code_missing,
     composite_key,
     flag,
     flag_mismatch,
+    neutralize_outliers,
     null_sentinels,
     out_of_range,
     recode,
+    route_value,
     truthy,
 )
 
@@ -121,13 +124,7 @@ def kinship_group() -> Column:
 @_memo
 def marital_status(cfg: SurveyConfig = DEFAULT_CONFIG) -> tuple[Column, Column]:
     """(matrimoniale, flag_matrimoniale_manquant)."""
-    age = clean_age(cfg)
-    value = (
-        F.when(age < cfg.marital_min_age, F.lit(cfg.marital_not_applicable))
-        .when((age >= cfg.marital_min_age) & C("M25").isNull(), F.lit(cfg.marital_missing))
-        .otherwise(C("M25"))
-    )
-    return value, flag((age >= cfg.marital_min_age) & C("M25").isNull())
+    return code_missing("M25", clean_age(cfg) >= cfg.marital_min_age, cfg.marital_not_applicable, cfg.marital_missing)
 
 
 @_memo
@@ -139,7 +136,7 @@ def married(cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
 @_memo
 def raw_education_level() -> Column:
     """Current level if at school now, else level reached (with its fallback)."""
-    return F.when(C("M15") == 1, C("M16a")).when(C("M15") == 2, F.coalesce(C("M20a"), C("M19a")))
+    return route_value("M15", {1: C("M16a"), 2: F.coalesce(C("M20a"), C("M19a"))})
 
 
 @_memo
@@ -205,7 +202,7 @@ def hours_implausible(cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
 @_memo
 def clean_hours(cfg: SurveyConfig = DEFAULT_CONFIG) -> Column:
     """Usual weekly hours; above the maximum becomes NULL.  No lower bound."""
-    return F.when(~hours_implausible(cfg), C("AP10C"))
+    return neutralize_outliers("AP10C", None, cfg.hours_max)[0]
 
 
 @_memo

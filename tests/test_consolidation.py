@@ -1,5 +1,7 @@
 """Fused consolidation equals consolidation of separately stored blocks."""
 
+from pyspark.sql import functions as F
+
 from rosterflow.operators import blocks as B
 from rosterflow.operators import households as H
 from rosterflow.plans import jobs
@@ -31,3 +33,10 @@ def test_household_rows_are_roster_heads(spark, odd_dir):
     assert H.consolidate_households(base).count() == heads
     assert len(H.consolidate_households(base).columns) - 2 == 25
     assert len(H.household_table(base).columns) - 2 == 20
+
+
+def test_group_totals_and_first_rows(spark):
+    rows = spark.createDataFrame([("a", 3, True), ("a", 1, None), ("b", 2, False)], "g string, v int, ok boolean")
+    totals = H.group_totals(rows, ["g"], {"n_ok": F.col("ok")})
+    assert {(r.g, r.v, r.group_size, r.n_ok) for r in totals.collect()} == {("a", 3, 2, 1), ("a", 1, 2, 1), ("b", 2, 1, 0)}
+    assert {(r.g, r.v) for r in H.first_per_group(rows, ["g"], ["v"]).collect()} == {("a", 1), ("b", 2)}
