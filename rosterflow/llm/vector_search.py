@@ -75,7 +75,13 @@ class Search:
         self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> None:
-        """Search one bucket, whose vectors come with falling length."""
+        """Search one bucket.
+
+        A bucket may run from the end of one file into the start of another,
+        whose vectors can be longer, so it is sorted by falling length first.
+        """
+        order = np.argsort(-norms, kind="stable")
+        ids, vectors, norms = ids[order], vectors[order], norms[order]
         longest = norms[0] if len(norms) else 0.0
         with np.errstate(divide="ignore", invalid="ignore"):
             least = np.where(self.bound > 0, self.bound / (self.norm * longest), -1.0)

@@ -30,6 +30,27 @@ def test_results_match_comparing_all(spark, monkeypatch, spread):
     assert sorted(tuple(r) for r in got.collect()) == by_hand(rows, 10, 5)
 
 
+def test_no_hit_is_lost_when_one_task_reads_several_files(spark, monkeypatch):
+    monkeypatch.setattr(vector_search, "BUCKET", 48)
+    monkeypatch.setattr(vector_search, "HEAD", 16)
+    one_task = {"spark.sql.adaptive.coalescePartitions.enabled": "false", "spark.sql.files.minPartitionNum": "1"}
+    rng = np.random.default_rng(5)
+    # The longest vectors have few distinct values, so their files are the smallest and are read last.
+    vectors = [rng.normal(size=8) if i % 4 else 3.0 * rng.choice([-1, 1], 8) * (1 + i % 3) for i in range(600)]
+    rows = [(i, v.astype(np.float32).tolist(), None) for i, v in enumerate(vectors)]
+    before = {key: spark.conf.get(key, None) for key in one_task}
+    try:
+        for key, value in one_task.items():
+            spark.conf.set(key, value)
+        table = vector_search.integer_vectors(spark.createDataFrame(rows, SCHEMA))
+        assert len(table.inputFiles()) > 1 and table.rdd.getNumPartitions() == 1
+        got = vector_search.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, k=5).collect()
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert sorted(tuple(r) for r in got) == by_hand(rows, 10, 5)
+
+
 def test_unusable_vectors_few_vectors_and_empty_tables(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1), (2, None, 1), (3, [1.0, None], 1), (4, [float("nan"), 1.0], 1), (5, [float("inf"), 1.0], 1)]
     table = spark.createDataFrame(rows, SCHEMA)
