@@ -14,6 +14,9 @@ from rosterflow.llm import line_quality, near_duplicates, packing, sanitise, sou
 from rosterflow.llm.frames import read_table, stored
 from rosterflow.llm.jobs import tokenizer_file
 
+#: With so many bands, a pair at the limit is missed with a probability of 8 in a million.
+NEAR_COPIES = near_duplicates.Similarity(percent=80, bands=64)
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Leave out documents that the quality model, learnt from the labelled ones, rejects."""
@@ -22,8 +25,8 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near copies."""
-    return near_duplicates.drop_near_duplicates(docs)
+    """Keep one document of each group of near copies, which share at least 80 percent of their shingles."""
+    return near_duplicates.drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def remove_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

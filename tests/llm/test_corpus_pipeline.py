@@ -1,6 +1,8 @@
 import corpus_pipeline
 from rosterflow.llm.frames import read_table, stored
 
+from .rows import documents, prose
+
 
 def test_stages_hand_on_the_columns_of_documents(spark, small_dir):
     docs = read_table(spark, small_dir, "documents")
@@ -19,3 +21,13 @@ def test_an_empty_table_passes_all_stages(spark, small_dir):
     for name, stage in corpus_pipeline.STAGES:
         docs = stored(stage(spark, docs, small_dir), name)
         assert docs.count() == 0
+
+
+def test_near_copies_from_80_percent_on_are_dropped(spark):
+    words = prose(1, 204, words=10**6).split()
+    # Each changed word takes five of the 200 shingles: 180 of 220 stay shared with four changes, 175 of 225 with five.
+    near, far = ([f"new{i}" if i % 40 == 20 and i < 40 * n else w for i, w in enumerate(words)] for n in (4, 5))
+    docs = documents(spark, [" ".join(text) for text in (words, near)])
+    assert [r.doc_id for r in corpus_pipeline.keep_one_of_each_group(spark, docs, "").collect()] == [0]
+    docs = documents(spark, [" ".join(text) for text in (words, far)])
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, "").count() == 2
