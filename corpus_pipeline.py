@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Cut the token stream of all documents into training sequences."""
-    return packing.pack(docs, tokenizer_file())
+    """Cut the token stream of all documents, in the order of the mix, into training sequences."""
+    return packing.pack(docs, tokenizer_file(), by_file=True)
 
 
 STAGES = [

@@ -1,10 +1,11 @@
 """Concatenate-and-cut packing: documents become one long token stream that is cut into fixed windows.
 
 Two passes give every document its place in the stream.  The first tokenises
-each partition once, stores the ids and numbers them from the partition's
-start; prefix sums over the partitions' token totals then turn those into
-global offsets.  The second pass cuts at multiples of the window.  Only the
-last sequence of a corpus can be short.
+each partition once, stores the ids and numbers them from the start of their
+stretch, which is the partition or, where the order of files counts, what the
+partition holds of one file; prefix sums over the stretches' token totals then
+turn those into global offsets.  The second pass cuts at multiples of the
+window.  Only the last sequence of a corpus can be short.
 """
 
 from __future__ import annotations
@@ -16,7 +17,6 @@ from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -107,28 +107,45 @@ def _binary(values: np.ndarray, sizes: np.ndarray) -> pa.Array:
 
 
 def tokenise(docs: DataFrame, tokenizer_path: str, end_id: int, chunk_bytes: int = 2 << 20) -> DataFrame:
-    """Ids of each text with the end token, numbered within the partition that made them."""
+    """Ids of each text with the end token, numbered within their stretch.
+
+    ``docs`` has ``doc_id``, ``text``, ``file`` and ``row``.  A stretch is a run
+    of rows of one partition and file; its ``file`` and first ``row`` name it.
+    """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = _tokenizer(tokenizer_path)
-        part, done = TaskContext.get().partitionId(), 0
+        file, first, last, done = None, 0, -1, 0
         for batch in batches:
             for at, texts in chunks(batch.column(1), chunk_bytes):
                 ids, sizes = tokenizer.encode(texts, end_id)
-                start = done + np.cumsum(sizes) - sizes
-                done += int(sizes.sum())
+                files = batch.column(2).slice(at, len(texts)).dictionary_encode()
+                code, rows = files.indices.to_numpy(), batch.column(3).slice(at, len(texts)).to_numpy()
+                cuts = [0, *(np.flatnonzero((code[1:] != code[:-1]) | (rows[1:] < rows[:-1])) + 1), len(texts)]
+                start, names, firsts = np.cumsum(sizes) - sizes, [], np.empty(len(texts), np.int64)
+                for a, b in zip(cuts[:-1], cuts[1:]):
+                    name = files.dictionary[int(code[a])].as_py()
+                    if name != file or rows[a] < last:
+                        file, first, done = name, int(rows[a]), 0
+                    last = rows[b - 1]
+                    start[a:b] += done - start[a]
+                    done += int(sizes[a:b].sum())
+                    names += [file] * (b - a)
+                    firsts[a:b] = first
                 yield pa.RecordBatch.from_arrays(
                     [
                         batch.column(0).slice(at, len(texts)),
-                        pa.array(np.full(len(texts), part, np.int32)),
+                        pa.array(names, pa.string()),
+                        pa.array(firsts),
                         pa.array(start),
                         pa.array(sizes),
                         _binary(ids.astype("<u4"), sizes),
                     ],
-                    ["doc_id", "part", "part_start", "doc_tokens", "ids"],
+                    ["doc_id", "file", "first_row", "part_start", "doc_tokens", "ids"],
                 )
 
-    return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, part int, part_start long, doc_tokens long, ids binary")
+    schema = "doc_id long, file string, first_row long, part_start long, doc_tokens long, ids binary"
+    return docs.select("doc_id", "text", "file", "row").mapInArrow(run, schema)
 
 
 def _cut(window: int):
@@ -160,7 +177,7 @@ def _cut(window: int):
     return run
 
 
-def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1) -> DataFrame:
+def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1, by_file: bool = False) -> DataFrame:
     """Pack all documents (``doc_id``, ``text``; other columns are ignored) into sequences of ``window`` tokens.
 
     One row per piece of a document: ``start`` and ``length`` within the
@@ -169,13 +186,25 @@ def pack(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int =
     piece that starts after 0 or ends before ``doc_tokens`` marks a document
     cut at a window boundary.  A null or empty text is its end token alone;
     repeated rows are packed each; an empty table gives no pieces.
+
+    Documents follow one another as in the partitions of ``docs``.  Spark reads
+    files by size, though, so a table whose files were written in a meaningful
+    order needs ``by_file``: then the numbers in the files' names and the rows
+    within them give the order.  ``docs`` must come straight from such files.
     """
-    tokens = stored(tokenise(docs, tokenizer_path, end_id), "tokens")
-    # One row for each partition of the stored tokens, so these sums stay small at any size of the corpus.
-    totals = tokens.groupBy("part").agg(F.sum("doc_tokens").alias("tokens"))
-    before = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select("part", F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
-    placed = tokens.join(F.broadcast(bases), "part").select(
+    if by_file:
+        file, row = F.col("_metadata.file_name"), F.col("_metadata.row_index")
+    else:
+        file, row = F.lit(""), F.monotonically_increasing_id()
+    placed = docs.select("doc_id", "text", file.alias("file"), row.alias("row"))
+    tokens = stored(tokenise(placed, tokenizer_path, end_id), "tokens")
+    # One row for each partition and file, so these sums stay small at any size of the corpus.
+    stretch = ["file", "first_row"]
+    totals = tokens.groupBy(*stretch).agg(F.sum("doc_tokens").alias("tokens"))
+    number = F.regexp_extract("file", "[0-9]+", 0).try_cast("long")
+    before = Window.orderBy(number, *stretch).rowsBetween(Window.unboundedPreceding, -1)
+    bases = totals.select(*stretch, F.coalesce(F.sum("tokens").over(before), F.lit(0)).alias("base"))
+    placed = tokens.join(F.broadcast(bases), stretch).select(
         "doc_id", (F.col("base") + F.col("part_start")).alias("begin"), "doc_tokens", "ids"
     )
     return placed.mapInArrow(
