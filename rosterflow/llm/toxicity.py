@@ -9,7 +9,11 @@ the two log-likelihoods per word, over the whole text and at its few most toxic
 words, is mapped to the probability of the toxic label.
 
 Class counts come from a bounded sample of labelled texts, the shared counts
-from every text.  Words are letters and digits, with A-Z as a-z.
+from every text.  A word that neither class has counts for gets the shared
+measure times a constant from both models, which leaves their difference the
+same whatever the measure is.  So only words and pairs that the sample tells
+something about are kept, all of them, and the models do not grow with the
+vocabulary of the corpus.  Words are letters and digits, with A-Z as a-z.
 """
 
 from __future__ import annotations
@@ -18,6 +22,7 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,10 +31,9 @@ from rosterflow.llm.frames import map_texts, sample_labels, stored
 from rosterflow.llm.line_quality import fit_logistic, sigmoid
 from rosterflow.llm.words import chunks, hash_runs, mix, text_bytes
 
-#: Word hashes are folded into so many slots, so that every table has a fixed size.
-SLOTS = 1 << 18
-#: Different preceding words are told apart by so many marks, from which their number is estimated.
-MARKS = 64
+#: Different word pairs that a task gathers before it hands them on, and rows that it hands on together.
+PAIRS_HELD = 2_000_000
+ROWS_TOGETHER = 100_000
 #: The most toxic words of a text whose differences count beside that of the whole text, by rank.
 RANKS = (1, 2, 4)
 #: What each count gives up to the next lower order.
@@ -42,10 +46,10 @@ LETTER[[*range(0x30, 0x3A), *range(0x41, 0x5B), *range(0x61, 0x7B), *range(0x80,
 
 @dataclass
 class Tokens:
-    """Words of a run of texts as slots, with the hash of each word and the one before it (0 at the start of a text)."""
+    """Hashes of the words of a run of texts, of the word before each (0 at the start of a text), and of the two together."""
 
     first: np.ndarray
-    slot: np.ndarray
+    word: np.ndarray
     before: np.ndarray
     pair: np.ndarray
 
@@ -57,29 +61,37 @@ def tokens(texts: pa.Array) -> Tokens:
     previous = np.zeros_like(hashes)
     previous[1:] = hashes[:-1]
     previous[first[:-1][first[:-1] < len(hashes)]] = 0
-    slot = (hashes % np.uint64(SLOTS)).astype(np.int64)
-    before = (previous % np.uint64(SLOTS)).astype(np.int64)
-    return Tokens(first, slot, before, mix(previous * np.uint64(3) + hashes).view(np.int64))
+    return Tokens(first, hashes.view(np.int64), previous.view(np.int64), mix(previous * np.uint64(3) + hashes).view(np.int64))
 
 
-def _preceding_words(docs: DataFrame) -> np.ndarray:
-    """Estimated number of different words before each word slot, over all texts."""
+def _preceding_words(docs: DataFrame) -> DataFrame:
+    """Number ``n`` of different words before each ``word``, over all texts; the start of a text counts as a word."""
+
+    def once(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+        pair, word = (np.concatenate(x) for x in zip(*held))
+        pair, where = np.unique(pair, return_index=True)
+        return pair, word[where]
+
+    def rows(pair: np.ndarray, word: np.ndarray) -> Iterator[pa.RecordBatch]:
+        for at in range(0, len(pair), ROWS_TOGETHER):
+            part = slice(at, at + ROWS_TOGETHER)
+            yield pa.RecordBatch.from_arrays([pa.array(pair[part]), pa.array(word[part])], ["pair", "word"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen = np.zeros(SLOTS * MARKS, bool)
+        held = []
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
                 t = tokens(texts)
-                seen[t.slot * MARKS + (t.before * 2_654_435_761 >> 8) % MARKS] = True
-        marks = np.packbits(seen.reshape(SLOTS, MARKS), axis=1).view(np.int64).ravel()
-        slots = np.flatnonzero(marks)
-        yield pa.RecordBatch.from_arrays([pa.array(slots.astype(np.int32)), pa.array(marks[slots])], ["slot", "marks"])
+                held.append(once([(t.pair, t.word)]))
+                if sum(len(pair) for pair, _ in held) > PAIRS_HELD:
+                    held = [once(held)]
+                    if len(held[0][0]) > PAIRS_HELD // 2:
+                        yield from rows(*held.pop())
+        if held:
+            yield from rows(*once(held))
 
-    marked = docs.select("text").mapInArrow(run, "slot int, marks long")
-    rows = marked.groupBy("slot").agg(F.bit_count(F.bit_or("marks")).alias("n")).toPandas()
-    filled = np.zeros(SLOTS)
-    filled[rows["slot"].to_numpy(np.int64)] = rows["n"].to_numpy()
-    return -MARKS * np.log1p(-np.minimum(filled, MARKS - 0.5) / MARKS)
+    pairs = docs.select("text").mapInArrow(run, "pair long, word long").distinct()
+    return pairs.groupBy("word").agg(F.count("*").alias("n"))
 
 
 def _class_pairs(docs: DataFrame) -> DataFrame:
@@ -99,48 +111,60 @@ def _class_pairs(docs: DataFrame) -> DataFrame:
         return {
             "triple": found,
             "pair": t.pair[where],
-            "before": t.before[where].astype(np.int32),
-            "slot": t.slot[where].astype(np.int32),
+            "before": t.before[where],
+            "word": t.word[where],
             "n1": np.bincount(which, toxic, len(found)) > 0,
             "n0": np.bincount(which, ~toxic, len(found)) > 0,
         }
 
-    triples = map_texts(docs.select("text", "label"), run, "triple long, pair long, before int, slot int, n1 boolean, n0 boolean")
-    once = triples.groupBy("triple").agg(*[F.max(c).alias(c) for c in ("pair", "before", "slot", "n1", "n0")])
+    triples = map_texts(docs.select("text", "label"), run, "triple long, pair long, before long, word long, n1 boolean, n0 boolean")
+    once = triples.groupBy("triple").agg(*[F.max(c).alias(c) for c in ("pair", "before", "word", "n1", "n0")])
     return once.groupBy("pair").agg(
-        F.max("before").alias("before"), F.max("slot").alias("slot"), F.count_if("n1").alias("n1"), F.count_if("n0").alias("n0")
+        F.max("before").alias("before"), F.max("word").alias("word"), F.count_if("n1").alias("n1"), F.count_if("n0").alias("n0")
     )
 
 
+@dataclass
+class Counts:
+    """Values of each class for sorted hashes, and in the last column those for every other hash."""
+
+    keys: np.ndarray
+    values: dict[str, np.ndarray]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of each hash."""
+        if len(self.keys) == 0:
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, at, len(self.keys))
+
+
 @dataclass
 class ClassModels:
     """The two models, and the map from their difference to the probability of the toxic label.
 
-    ``base[c]`` is each word's probability in class ``c`` without context,
-    ``seen[c]`` how often a context occurs and ``left[c]`` how much of that its
-    pairs give up to the lower order; ``pairs`` are word pairs seen often
-    with their counts in ``pair_counts[c]``.
+    ``words`` has each word's probability in a class without context
+    (``base``); ``contexts`` how often a word is followed by another (``seen``)
+    and the share of that which its pairs give up to the lower order
+    (``left``); ``pairs`` the count of each word pair (``count``).
     """
 
-    base: np.ndarray
-    seen: np.ndarray
-    left: np.ndarray
-    pairs: np.ndarray
-    pair_counts: np.ndarray
+    words: Counts
+    contexts: Counts
+    pairs: Counts
     to_score: np.ndarray
 
-    def _log_likelihood(self, t: Tokens, known: np.ndarray, at: np.ndarray, label: int) -> np.ndarray:
-        seen = self.seen[label][t.before]
-        count = np.where(known, self.pair_counts[label][at], 0) if len(self.pairs) else 0
-        left = np.where(seen > 0, self.left[label][t.before] / np.maximum(seen, 1), 1.0)
-        return np.log(np.maximum(count - PAIR_DISCOUNT, 0) / np.maximum(seen, 1) + left * self.base[label][t.slot])
-
     def evidence(self, texts: pa.Array) -> np.ndarray:
         """Per text: log-likelihood difference per word, that of its most toxic words by rank, length, and a constant."""
         t = tokens(texts)
-        at = np.minimum(np.searchsorted(self.pairs, t.pair), max(len(self.pairs) - 1, 0))
-        known = self.pairs[at] == t.pair if len(self.pairs) else np.zeros(len(t.pair), bool)
-        gain = np.clip(self._log_likelihood(t, known, at, 1) - self._log_likelihood(t, known, at, 0), -6, 6)
+        word, before, pair = self.words.find(t.word), self.contexts.find(t.before), self.pairs.find(t.pair)
+
+        def log_likelihood(label: int) -> np.ndarray:
+            own = np.maximum(self.pairs.values["count"][label] - PAIR_DISCOUNT, 0)[pair]
+            seen, left = self.contexts.values["seen"][label][before], self.contexts.values["left"][label][before]
+            return np.log(own / np.maximum(seen, 1) + left * self.words.values["base"][label][word])
+
+        gain = np.clip(log_likelihood(1) - log_likelihood(0), -6, 6)
         size = np.diff(t.first)
         running = np.concatenate([[0.0], np.cumsum(gain)])
         whole = (running[t.first[1:]] - running[t.first[:-1]]) / np.maximum(size, 1)
@@ -158,38 +182,47 @@ class ClassModels:
         return sigmoid(self.evidence(texts) @ self.to_score)
 
 
-def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 10_000, most_pairs: int = 1_000_000) -> ClassModels:
+def _by_class(rows: pd.DataFrame, name: str) -> np.ndarray:
+    """The columns ``name0`` and ``name1`` as a row each, with a zero at the end."""
+    return np.pad(rows[[f"{name}0", f"{name}1"]].to_numpy(float).T, ((0, 0), (0, 1)))
+
+
+def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int = 10_000) -> ClassModels:
     """Count words and fit the models.
 
     At most ``most`` labelled texts of each class take part.  Three quarters of
     them give the class counts; the rest, which the models have not seen, fix
-    the map to probabilities.  The ``most_pairs`` most frequent word pairs
-    keep counts of their own, and the others back off.  Without any labels
-    every text scores one half.
+    the map to probabilities.  Every word pair whose count exceeds the discount
+    keeps it, and the others back off.  Without any labels every text scores
+    one half.
     """
     sample = stored(sample_labels(labels, label, most), "toxicity-sample")
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
     pairs = stored(_class_pairs(chosen.where(fold != 0)), "toxicity-pairs")
-    shared = _preceding_words(docs) + 0.1
-    shared /= shared.sum()
-
-    contexts = pairs.groupBy("before").agg(
-        *[F.sum(c).alias(c) for c in ("n0", "n1")], *[F.sum(F.least(F.col(c), F.lit(PAIR_DISCOUNT))).alias(f"d{c[1]}") for c in ("n0", "n1")]
-    ).toPandas()
-    followed = pairs.groupBy("slot").agg(*[F.count_if(F.col(c) > 0).alias(f"k{c[1]}") for c in ("n0", "n1")]).toPandas()
-    seen, given, base = np.zeros((2, SLOTS)), np.zeros((2, SLOTS)), np.zeros((2, SLOTS))
-    for c in (0, 1):
-        seen[c][contexts["before"].to_numpy(np.int64)] = contexts[f"n{c}"]
-        given[c][contexts["before"].to_numpy(np.int64)] = contexts[f"d{c}"]
-        preceding = np.zeros(SLOTS)
-        preceding[followed["slot"].to_numpy(np.int64)] = followed[f"k{c}"]
-        total = max(preceding.sum(), 1)
-        left = np.minimum(preceding, WORD_DISCOUNT).sum() / total if preceding.any() else 1.0
-        base[c] = np.maximum(preceding - WORD_DISCOUNT, 0) / total + left * shared
-    often = pairs.where(F.greatest("n0", "n1") > PAIR_DISCOUNT).orderBy(F.desc(F.expr("n0 + n1")), "pair").limit(most_pairs).select("pair", "n0", "n1").toPandas()
-    often = often.sort_values("pair")
-    models = ClassModels(base, seen, given, often["pair"].to_numpy(np.int64), often[["n0", "n1"]].to_numpy(float).T, np.zeros(len(RANKS) + 3))
+    often = pairs.where(F.greatest("n0", "n1") > PAIR_DISCOUNT)
+    counted = often.select("pair", "n0", "n1").toPandas().sort_values("pair")
+    in_pairs = Counts(counted["pair"].to_numpy(np.int64), {"count": _by_class(counted, "n")})
+
+    # A context without such pairs gives up all that it has seen, as an unknown one does, and needs no counts.
+    given = [F.sum(F.least(F.col(f"n{c}"), F.lit(PAIR_DISCOUNT))).alias(f"d{c}") for c in (0, 1)]
+    contexts = pairs.join(often.select("before").distinct(), "before", "left_semi")
+    contexts = contexts.groupBy("before").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"), *given).toPandas().sort_values("before")
+    seen = _by_class(contexts, "n")
+    left = np.where(seen > 0, _by_class(contexts, "d") / np.maximum(seen, 1), 1.0)
+    in_contexts = Counts(contexts["before"].to_numpy(np.int64), {"seen": seen, "left": left})
+
+    followed = stored(pairs.groupBy("word").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"k{c}") for c in (0, 1)]), "toxicity-words")
+    sums = followed.agg(*[F.sum(f"k{c}") for c in (0, 1)], *[F.sum(F.least(F.col(f"k{c}"), F.lit(WORD_DISCOUNT))) for c in (0, 1)]).first()
+    total, given_up = np.array([x or 0 for x in sums], float).reshape(2, 2)
+    paired = often.select("word").distinct().withColumn("paired", F.lit(True))
+    telling = followed.join(paired, "word", "left").where((F.greatest("k0", "k1") > WORD_DISCOUNT) | F.col("paired"))
+    preceding = stored(_preceding_words(docs), "preceding-words")
+    words = telling.join(preceding, "word").select("word", "k0", "k1", "n").toPandas().sort_values("word")
+    shared = np.append(words["n"].to_numpy(float), 1) / (preceding.agg(F.sum("n")).first()[0] or 1)
+    rest = np.where(total > 0, given_up / np.maximum(total, 1), 1.0)
+    base = np.maximum(_by_class(words, "k") - WORD_DISCOUNT, 0) / np.maximum(total, 1)[:, None] + rest[:, None] * shared
+    models = ClassModels(Counts(words["word"].to_numpy(np.int64), {"base": base}), in_contexts, in_pairs, np.zeros(len(RANKS) + 3))
 
     names = [f"x{k}" for k in range(len(models.to_score))]
 

@@ -74,9 +74,29 @@ def test_both_models_without_labels_and_on_odd_rows(spark):
         assert len(scores) == docs.count() and all(0 <= s <= 1 for s in scores)
 
 
-def test_shared_probabilities_sum_to_one_over_all_words():
-    shared = np.full(toxicity.SLOTS, 1 / toxicity.SLOTS)
-    assert np.isclose(shared.sum(), 1)
+def test_every_word_counts_all_words_before_it(spark):
+    texts = [" ".join(f"w{i} common" for i in range(k, k + 500)) for k in (0, 250, 500)] + ["One, two", None, "", "two"]
+    want = {}
+    for text in texts:
+        words = (text or "").lower().replace(",", "").split()
+        for before, word in zip(["", *words], words):
+            want.setdefault(word, set()).add(before)
+    got = {r.word: r.n for r in toxicity._preceding_words(documents(spark, texts).repartition(3)).collect()}
+    names = toxicity.tokens(pa.array(list(want))).word.tolist()
+    assert got == {name: len(before) for name, before in zip(names, want.values())}
+    assert got[names[list(want).index("common")]] == 1000
+
+
+def test_words_and_the_ones_before_them():
     t = toxicity.tokens(pa.array(["One, two", None, "", "two"]))
     assert t.first.tolist() == [0, 2, 2, 2, 3]
-    assert t.slot[1] == t.slot[2] and t.before[0] == t.before[2] == 0
+    assert t.word[1] == t.word[2] and t.before[0] == t.before[2] == 0
+
+
+def test_models_keep_words_apart_in_a_large_vocabulary(spark):
+    # 400,000 invented words, each before "common" once.  "common" follows in half of all different
+    # pairs, so half of its class measure is its own, and it gets half of the other half, which all words share.
+    texts = [" ".join(f"v{i} common" for i in range(k, k + 4000)) for k in range(0, 400_000, 4000)]
+    models = toxicity.learn(documents(spark, texts), labels_for(spark, 40, "toxic"))
+    common = models.words.find(toxicity.tokens(pa.array(["common"])).word)
+    assert np.allclose(models.words.values["base"][:, common], 0.75, atol=0.01)
