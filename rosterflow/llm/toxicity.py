@@ -27,13 +27,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rosterflow.llm.frames import map_texts, sample_labels, stored
+from rosterflow.llm.frames import map_texts, sample_labels, shuffles_released, stored
 from rosterflow.llm.line_quality import fit_logistic, sigmoid
 from rosterflow.llm.words import chunks, hash_runs, mix, text_bytes
 
-#: Different word pairs that a task gathers before it hands them on, and rows that it hands on together.
-PAIRS_HELD = 2_000_000
-ROWS_TOGETHER = 100_000
+#: Different word pairs that a task gathers before it hands them on, and the parts (2 to that power) they are counted in.
+PAIRS_HELD = 4_000_000
+PART_BITS = 12
 #: The most toxic words of a text whose differences count beside that of the whole text, by rank.
 RANKS = (1, 2, 4)
 #: What each count gives up to the next lower order.
@@ -64,34 +64,98 @@ def tokens(texts: pa.Array) -> Tokens:
     return Tokens(first, hashes.view(np.int64), previous.view(np.int64), mix(previous * np.uint64(3) + hashes).view(np.int64))
 
 
-def _preceding_words(docs: DataFrame) -> DataFrame:
-    """Number ``n`` of different words before each ``word``, over all texts; the start of a text counts as a word."""
+@dataclass
+class Counts:
+    """Values of each class for sorted hashes, and in the last column those for every other hash."""
+
+    keys: np.ndarray
+    values: dict[str, np.ndarray]
+
+    def find(self, hashes: np.ndarray) -> np.ndarray:
+        """The column of each hash."""
+        if len(self.keys) == 0:
+            return np.zeros(len(hashes), np.int64)
+        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
+        return np.where(self.keys[at] == hashes, at, len(self.keys))
+
+
+def _packed(keys: np.ndarray) -> bytes:
+    """Ascending keys as their differences, in no more bytes than the largest needs, highest bytes together."""
+    steps = np.diff(keys, prepend=np.uint64(0))
+    width = max(1, (int(steps.max()).bit_length() + 7) // 8)
+    return steps.astype("<u8").view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+
+
+def _unpacked(raw: bytes, count: int) -> np.ndarray:
+    steps = np.zeros((count, 8), np.uint8)
+    planes = np.frombuffer(raw, np.uint8).reshape(-1, count)
+    steps[:, : len(planes)] = planes.T
+    return np.cumsum(steps.view("<u8").ravel(), dtype=np.uint64)
 
-    def once(held: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
-        pair, word = (np.concatenate(x) for x in zip(*held))
-        pair, where = np.unique(pair, return_index=True)
-        return pair, word[where]
 
-    def rows(pair: np.ndarray, word: np.ndarray) -> Iterator[pa.RecordBatch]:
-        for at in range(0, len(pair), ROWS_TOGETHER):
-            part = slice(at, at + ROWS_TOGETHER)
-            yield pa.RecordBatch.from_arrays([pa.array(pair[part]), pa.array(word[part])], ["pair", "word"])
+def _preceding_words(docs: DataFrame, words: np.ndarray) -> np.ndarray:
+    """How many different words come before each of the sorted ``words`` over all texts, and before all others together.
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = []
+    The start of a text counts as a word.  A pair is the place of its word in
+    ``words`` and, in the other bits of 64, a hash of the pair.  Pairs are dealt
+    out by that hash, so a common word is counted in many parts.
+    """
+    known = Counts(words, {})
+    bits = np.uint64(max(1, len(words).bit_length()))
+    shift, low = np.uint64(64) - bits, np.uint64((1 << PART_BITS) - 1)
+    shared = docs.sparkSession.sparkContext.broadcast(known)
+
+    def rows(keys: np.ndarray) -> pa.RecordBatch:
+        part = (keys & low).astype(np.int16)
+        order = np.argsort(part, kind="stable")
+        found, first = np.unique(part[order], return_index=True)
+        keys = keys[order] >> np.uint64(PART_BITS)
+        size = np.diff(first, append=len(keys))
+        packed = [_packed(keys[a : a + n]) for a, n in zip(first, size)]
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int32)), pa.array(size.astype(np.int32)), pa.array(packed, pa.binary())], ["part", "size", "pairs"]
+        )
+
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, count = [], 0
         for batch in batches:
             for _, texts in chunks(batch.column(0)):
                 t = tokens(texts)
-                held.append(once([(t.pair, t.word)]))
-                if sum(len(pair) for pair, _ in held) > PAIRS_HELD:
-                    held = [once(held)]
-                    if len(held[0][0]) > PAIRS_HELD // 2:
-                        yield from rows(*held.pop())
-        if held:
-            yield from rows(*once(held))
+                held.append(np.unique(shared.value.find(t.word).astype(np.uint64) << shift | t.pair.view(np.uint64) >> bits))
+                count += len(held[-1])
+                if count > PAIRS_HELD:
+                    held = [np.unique(np.concatenate(held))]
+                    count = len(held[0])
+                    if count > PAIRS_HELD // 2:
+                        yield rows(held.pop())
+                        count = 0
+        if count:
+            yield rows(np.unique(np.concatenate(held)))
+
+    def count_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals, held, last = np.zeros(len(shared.value.keys) + 1, np.int64), [], None
+
+        def add() -> None:
+            if held:
+                place, n = np.unique(np.unique(np.concatenate(held)) >> (shift - np.uint64(PART_BITS)), return_counts=True)
+                totals[place.astype(np.int64)] += n
+                held.clear()
 
-    pairs = docs.select("text").mapInArrow(run, "pair long, word long").distinct()
-    return pairs.groupBy("word").agg(F.count("*").alias("n"))
+        for batch in batches:
+            for part, size, raw in zip(*(column.to_pylist() for column in batch.columns)):
+                if part != last:
+                    add()
+                    last = part
+                held.append(_unpacked(raw, size))
+        add()
+        place = np.flatnonzero(totals)
+        yield pa.RecordBatch.from_arrays([pa.array(place), pa.array(totals[place])], ["place", "n"])
+
+    dealt = docs.select("text").mapInArrow(gather, "part int, size int, pairs binary").repartition("part").sortWithinPartitions("part")
+    counts = dealt.mapInArrow(count_parts, "place long, n long").groupBy("place").agg(F.sum("n").alias("n")).toPandas()
+    out = np.zeros(len(words) + 1)
+    out[counts["place"].to_numpy(np.int64)] = counts["n"]
+    return out
 
 
 def _class_pairs(docs: DataFrame) -> DataFrame:
@@ -124,21 +188,6 @@ def _class_pairs(docs: DataFrame) -> DataFrame:
     )
 
 
-@dataclass
-class Counts:
-    """Values of each class for sorted hashes, and in the last column those for every other hash."""
-
-    keys: np.ndarray
-    values: dict[str, np.ndarray]
-
-    def find(self, hashes: np.ndarray) -> np.ndarray:
-        """The column of each hash."""
-        if len(self.keys) == 0:
-            return np.zeros(len(hashes), np.int64)
-        at = np.minimum(np.searchsorted(self.keys, hashes), len(self.keys) - 1)
-        return np.where(self.keys[at] == hashes, at, len(self.keys))
-
-
 @dataclass
 class ClassModels:
     """The two models, and the map from their difference to the probability of the toxic label.
@@ -199,7 +248,10 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     sample = stored(sample_labels(labels, label, most), "toxicity-sample")
     chosen = docs.select("doc_id", "text").join(F.broadcast(sample), "doc_id")
     fold = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.lit(4))
-    pairs = stored(_class_pairs(chosen.where(fold != 0)), "toxicity-pairs")
+    with shuffles_released(docs.sparkSession):
+        pairs = stored(_class_pairs(chosen.where(fold != 0)), "toxicity-pairs")
+        followed = pairs.groupBy("word").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"k{c}") for c in (0, 1)])
+        followed = stored(followed, "toxicity-words")
     often = pairs.where(F.greatest("n0", "n1") > PAIR_DISCOUNT)
     counted = often.select("pair", "n0", "n1").toPandas().sort_values("pair")
     in_pairs = Counts(counted["pair"].to_numpy(np.int64), {"count": _by_class(counted, "n")})
@@ -212,14 +264,13 @@ def learn(docs: DataFrame, labels: DataFrame, label: str = "toxic", most: int =
     left = np.where(seen > 0, _by_class(contexts, "d") / np.maximum(seen, 1), 1.0)
     in_contexts = Counts(contexts["before"].to_numpy(np.int64), {"seen": seen, "left": left})
 
-    followed = stored(pairs.groupBy("word").agg(*[F.count_if(F.col(f"n{c}") > 0).alias(f"k{c}") for c in (0, 1)]), "toxicity-words")
     sums = followed.agg(*[F.sum(f"k{c}") for c in (0, 1)], *[F.sum(F.least(F.col(f"k{c}"), F.lit(WORD_DISCOUNT))) for c in (0, 1)]).first()
     total, given_up = np.array([x or 0 for x in sums], float).reshape(2, 2)
     paired = often.select("word").distinct().withColumn("paired", F.lit(True))
     telling = followed.join(paired, "word", "left").where((F.greatest("k0", "k1") > WORD_DISCOUNT) | F.col("paired"))
-    preceding = stored(_preceding_words(docs), "preceding-words")
-    words = telling.join(preceding, "word").select("word", "k0", "k1", "n").toPandas().sort_values("word")
-    shared = np.append(words["n"].to_numpy(float), 1) / (preceding.agg(F.sum("n")).first()[0] or 1)
+    words = telling.select("word", "k0", "k1").toPandas().sort_values("word")
+    preceding = _preceding_words(docs, words["word"].to_numpy(np.int64))
+    shared = np.append(preceding[:-1], 1) / max(preceding.sum(), 1)
     rest = np.where(total > 0, given_up / np.maximum(total, 1), 1.0)
     base = np.maximum(_by_class(words, "k") - WORD_DISCOUNT, 0) / np.maximum(total, 1)[:, None] + rest[:, None] * shared
     models = ClassModels(Counts(words["word"].to_numpy(np.int64), {"base": base}), in_contexts, in_pairs, np.zeros(len(RANKS) + 3))

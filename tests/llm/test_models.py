@@ -81,10 +81,14 @@ def test_every_word_counts_all_words_before_it(spark):
         words = (text or "").lower().replace(",", "").split()
         for before, word in zip(["", *words], words):
             want.setdefault(word, set()).add(before)
-    got = {r.word: r.n for r in toxicity._preceding_words(documents(spark, texts).repartition(3)).collect()}
-    names = toxicity.tokens(pa.array(list(want))).word.tolist()
-    assert got == {name: len(before) for name, before in zip(names, want.values())}
-    assert got[names[list(want).index("common")]] == 1000
+    names = list(want)
+    hashes = toxicity.tokens(pa.array(names)).word
+    order = np.argsort(hashes)[::2]  # every other word is counted on its own, the rest together
+    got = toxicity._preceding_words(documents(spark, texts).repartition(3), hashes[order])
+    assert got[:-1].tolist() == [len(want[names[i]]) for i in order]
+    assert got.sum() == sum(map(len, want.values()))
+    common = hashes[[names.index("common")]]
+    assert toxicity._preceding_words(documents(spark, texts), common)[0] == 1000
 
 
 def test_words_and_the_ones_before_them():
