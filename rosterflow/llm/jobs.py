@@ -11,7 +11,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rosterflow.llm import line_quality, near_duplicates, packing, repetition, sanitise, source_mixing, toxicity, vector_search, warc
+from rosterflow.llm import (
+    licenses,
+    line_quality,
+    near_duplicates,
+    packing,
+    ranked_search,
+    repetition,
+    sanitise,
+    source_mixing,
+    spelling,
+    toxicity,
+    vector_search,
+    warc,
+)
 from rosterflow.llm.frames import in_fold, read_table
 from rosterflow.session import work_dir
 
@@ -103,3 +116,28 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Place of every document in the mix of sources."""
     mixed = source_mixing.mix(read_table(spark, data_dir, "documents"))
     return mixed.select("doc_id", "source", *source_mixing.ADDED[1:])
+
+
+def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every longer word of the corpus, with simulated typing errors, and the form that it is a variant of."""
+    return spelling.group_variants(spelling.vocabulary(read_table(spark, data_dir, "documents"), slip_every=31))
+
+
+def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licenses that every document names or is released under."""
+    found = licenses.find_licenses(read_table(spark, data_dir, "documents"))
+    return found.select(
+        "doc_id",
+        "n_words",
+        F.size("places").cast("long").alias("n_base"),
+        F.array_min("places").alias("first_word"),
+        F.array_max("places").alias("last_word"),
+        F.array_join("named", ",").alias("base_labels"),
+        F.array_join(F.array_sort(F.array_union("named", "notices")), ",").alias("labels"),
+        "score",
+    )
+
+
+def ranked_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fifty documents that match each benchmark item best."""
+    return ranked_search.rank_documents(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"), 50)
