@@ -255,6 +255,11 @@ def near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFram
 
 
 def drop_near_duplicates(docs: DataFrame, rule: Similarity | None = None) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``; all columns stay."""
-    copies = near_duplicates(docs, rule).where("not kept and doc_id is not null").select("doc_id").distinct()
-    return docs.join(stored(copies, "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """``docs`` with one document of each group of near copies, the one with the smallest ``doc_id``; all columns stay.
+
+    Of rows that repeat a kept ``doc_id`` one stays; rows without an id all stay.
+    """
+    judged = near_duplicates(docs, rule).where("doc_id is not null").groupBy("doc_id").agg(F.every("kept").alias("kept"), F.count("*").alias("n"))
+    marked = stored(judged.where("not kept or n > 1").select("doc_id", "kept"), "copies")
+    repeated = docs.join(marked.where("kept"), "doc_id", "left_semi").select(*docs.columns)
+    return docs.join(marked, "doc_id", "left_anti").select(*docs.columns).unionByName(repeated.dropDuplicates(["doc_id"]))

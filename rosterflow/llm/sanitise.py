@@ -119,11 +119,11 @@ class _Terms:
 
 
 def _neighbours(docs: DataFrame) -> DataFrame:
-    """Words near each entity: ``entity``, the ``place`` it was seen in, and ``term`` (all hashes)."""
+    """Words near each entity: ``entity``, the ``place`` it was seen in, ``term``, and the term's own surroundings ``around`` (all hashes)."""
 
     def run(rows: pa.RecordBatch, texts: pa.Array) -> dict:
         terms = _Terms(texts)
-        entity, place, term = [], [], []
+        entity, place, term, around = [], [], [], []
         for d in np.flatnonzero(terms.may_have_spans):
             text = texts[int(d)].as_py()
             spans = personal_spans(text) if text else []
@@ -144,25 +144,24 @@ def _neighbours(docs: DataFrame) -> DataFrame:
                 if len(near) == 0:
                     continue
                 where = terms.surroundings(np.array([min(a + low, b - 1)]), np.array([a + high]))[0]
-                hashes = np.unique(terms.hash[a + near])
+                hashes, first = np.unique(terms.hash[a + near], return_index=True)
+                at = a + near[first]
                 entity.append(np.full(len(hashes), key))
                 place.append(np.full(len(hashes), where))
                 term.append(hashes)
-        columns = {"entity": entity, "place": place, "term": term}
+                around.append(terms.surroundings(at, at + 1))
+        columns = {"entity": entity, "place": place, "term": term, "around": around}
         return {k: np.concatenate([np.zeros(0, np.uint64), *v]).view(np.int64) for k, v in columns.items()}
 
-    return map_texts(docs.select("text"), run, "entity long, place long, term long")
+    return map_texts(docs.select("text"), run, "entity long, place long, term long, around long")
 
 
-def _passes(terms: DataFrame) -> list[np.ndarray]:
-    """The hashes in ``term``, sorted, in parts of a bounded size."""
-    count = terms.count()
-    parts = -(-count // TERMS_PER_PASS)
-    out = []
+def _passes(terms: DataFrame) -> Iterator[np.ndarray]:
+    """The hashes in ``term``, sorted, in parts of a bounded size, of which one is fetched at a time."""
+    parts = -(-terms.count() // TERMS_PER_PASS)
     for k in range(parts):
         part = terms.where(F.pmod(F.xxhash64("term"), F.lit(parts)) == k).select("term").toPandas()["term"]
-        out.append(np.sort(part.to_numpy(np.int64).view(np.uint64)))
-    return out
+        yield np.sort(part.to_numpy(np.int64).view(np.uint64))
 
 
 def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
@@ -170,18 +169,21 @@ def _among(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.flatnonzero(known[at] == hashes)
 
 
-def _places_of(docs: DataFrame, terms: list[np.ndarray]) -> DataFrame:
-    """In how many different surroundings each of ``terms`` occurs, over all texts."""
+def _places_of(docs: DataFrame, terms: Iterator[np.ndarray]) -> DataFrame | None:
+    """In how many different surroundings each of ``terms`` occurs, over all texts; None without any terms."""
     counts = None
     for part in terms:
+        shared = docs.sparkSession.sparkContext.broadcast(part)
 
-        def run(rows: pa.RecordBatch, texts: pa.Array, known: np.ndarray = part) -> dict:
+        def run(rows: pa.RecordBatch, texts: pa.Array) -> dict:
             words = _Terms(texts)
-            at = _among(words.hash, known)
+            at = _among(words.hash, shared.value)
             place = words.surroundings(at, at + 1) if len(at) else np.zeros(0, np.uint64)
             return {"term": words.hash[at].view(np.int64), "place": place.view(np.int64)}
 
         found = map_texts(docs.select("text"), run, "term long, place long").distinct().groupBy("term").agg(F.count("*").alias("n_term"))
+        found = stored(found, "term-places")
+        shared.unpersist()
         counts = found if counts is None else counts.unionByName(found)
     return counts
 
@@ -190,7 +192,8 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3) ->
     """Hashes of the words that reveal an entity, in sorted parts of a bounded size.
 
     A word must stand near the entity in ``least`` different surroundings, and
-    their mutual information must reach ``threshold`` of the entity's.
+    their mutual information must reach ``threshold`` of the entity's.  Repeated
+    rows are one piece of evidence, as copies are.
     """
     seen = stored(_neighbours(docs), "neighbours")
     total = F.lit(float(docs.count()))
@@ -202,14 +205,14 @@ def revealing_terms(docs: DataFrame, threshold: float = 0.8, least: int = 3) ->
         shared = F.log(F.col("n_both") * total / (n_term * F.col("n_entity")))
         return (own > 0) & (shared >= threshold * own)
 
-    # A term has at least the places in which it stands near any entity.  That alone rules out common words.
-    near = seen.groupBy("term").agg(F.count_distinct("place").alias("n_near"))
+    # A term has at least the surroundings in which it stands near any entity.  That alone rules out common words.
+    near = seen.groupBy("term").agg(F.count_distinct("around").alias("n_near"))
     together = stored(together.join(entities, "entity").join(near, "term").where(reveals(F.col("n_near"))), "together")
-    candidates = _passes(together.select("term").distinct())
-    if not candidates:
+    places = _places_of(docs, _passes(together.select("term").distinct()))
+    if places is None:
         return []
-    judged = together.join(_places_of(docs, candidates), "term").where(reveals(F.col("n_term")))
-    return _passes(stored(judged.select("term").distinct(), "terms"))
+    judged = together.join(places, "term").where(reveals(F.col("n_term")))
+    return list(_passes(stored(judged.select("term").distinct(), "terms")))
 
 
 def all_spans(texts: pa.Array, terms: list[np.ndarray]) -> list[list[tuple[int, int, int]]]:
@@ -218,11 +221,16 @@ def all_spans(texts: pa.Array, terms: list[np.ndarray]) -> list[list[tuple[int,
     spans = [[] for _ in range(len(texts))]
     for d in np.flatnonzero(words.may_have_spans):
         spans[d] = personal_spans(texts[int(d)].as_py() or "")
-    hits = np.sort(np.concatenate([_among(words.hash, part) for part in terms])) if terms else []
-    for at in hits:
-        a, b, d = int(words.start[at]), int(words.end[at]), int(words.doc[at])
-        if all(b <= start or a >= end for _, start, end in spans[d]):
-            spans[d].append((4, a, b))
+    hits = np.sort(np.concatenate([_among(words.hash, part) for part in terms])) if terms else np.zeros(0, np.int64)
+    docs, first = np.unique(words.doc[hits], return_index=True)
+    for d, at in zip(docs, np.split(hits, first[1:])):
+        start, end = words.start[at], words.end[at]
+        if spans[d]:
+            taken = np.array(sorted((a, b) for _, a, b in spans[d]))
+            reach = np.concatenate([[-1], np.maximum.accumulate(taken[:, 1])])  # where the spans that begin before a place end
+            free = reach[np.searchsorted(taken[:, 0], end)] <= start
+            start, end = start[free], end[free]
+        spans[d] += [(4, a, b) for a, b in zip(start.tolist(), end.tolist())]
     return spans
 
 

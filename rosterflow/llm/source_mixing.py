@@ -70,34 +70,38 @@ def mix(
     All rows and columns stay; ``mix_slot`` and then ``mix_offset`` order them.
     Columns of those names are replaced.  A null source is the source named by
     the empty string, a null text counts as empty, and repeated rows have places
-    of their own.
+    of their own.  An empty table stays empty.
     """
-    sized = docs.drop(*ADDED).withColumn("mix_source", F.coalesce("source", F.lit(""))).withColumn(
-        "mix_size", F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1
+    own = "mix_"  # columns for intermediate results begin so that no column of the documents does
+    while any(c.lower().startswith(own) for c in docs.columns if c not in ADDED):
+        own += "_"
+    size, chunk, start, chars, quota, slots, length, chunks = (own + x for x in ("size", "chunk", "start", "chars", "quota", "slots", "length", "chunks"))
+
+    sized = docs.drop(*ADDED).withColumns(
+        {"mix_source": F.coalesce("source", F.lit("")), size: F.coalesce(F.length("text"), F.lit(0)).cast("long") + 1}
     )
-    totals = sized.groupBy("mix_source").agg(F.sum("mix_size").alias("chars"))
+    totals = sized.groupBy("mix_source").agg(F.sum(size).alias(chars))
     if weights is None:
-        weight = F.pow("chars", F.lit(smoothing))
+        weight = F.pow(chars, F.lit(smoothing))
     else:
         given = F.create_map(*[F.lit(x) for pair in weights.items() for x in pair]) if weights else F.lit(None).cast("map<string,double>")
         weight = F.coalesce(F.try_element_at(given, F.col("mix_source")), F.lit(1.0)).cast("double")
-    chunks = F.ceil(F.col("chars") / chunk_chars).cast("int")
     plan = schedule(totals.select(F.col("mix_source").alias("source"), weight.alias("weight")), period)
+    plan = plan.toDF("mix_source", quota, slots, length)
     # One row per source, and as many slots as a period has.
-    plan = F.broadcast(plan.join(totals.select(F.col("mix_source").alias("source"), chunks.alias("chunks")), "source"))
+    plan = F.broadcast(plan.join(totals.select("mix_source", F.ceil(F.col(chars) / chunk_chars).cast("int").alias(chunks)), "mix_source"))
 
     # A source may hold most of the corpus, so it is summed up in chunks, whose own totals give each chunk's start.
     order = F.xxhash64("doc_id")
-    placed = sized.join(plan, F.col("mix_source") == plan["source"]).drop(plan["source"])
-    placed = placed.withColumn("mix_chunk", F.pmod(F.xxhash64(order), F.col("chunks")).cast("int"))
-    before = Window.partitionBy("mix_source").orderBy("mix_chunk").rowsBetween(Window.unboundedPreceding, -1)
-    starts = placed.groupBy("mix_source", "mix_chunk").agg(F.sum("mix_size").alias("chars"))
-    starts = starts.select("mix_source", "mix_chunk", F.coalesce(F.sum("chars").over(before), F.lit(0)).alias("mix_start"))
-    within = Window.partitionBy("mix_source", "mix_chunk").orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
-    placed = placed.withColumn("mix_offset", F.coalesce(F.sum("mix_size").over(within), F.lit(0)))
-    placed = placed.join(starts, ["mix_source", "mix_chunk"]).withColumn("mix_offset", F.col("mix_offset") + F.col("mix_start"))
+    placed = sized.join(plan, "mix_source").withColumn(chunk, F.pmod(F.xxhash64(order), F.col(chunks)).cast("int"))
+    before = Window.partitionBy("mix_source").orderBy(chunk).rowsBetween(Window.unboundedPreceding, -1)
+    starts = placed.groupBy("mix_source", chunk).agg(F.sum(size).alias(chars))
+    starts = starts.select("mix_source", chunk, F.coalesce(F.sum(chars).over(before), F.lit(0)).alias(start))
+    within = Window.partitionBy("mix_source", chunk).orderBy(order, "doc_id").rowsBetween(Window.unboundedPreceding, -1)
+    placed = placed.withColumn("mix_offset", F.coalesce(F.sum(size).over(within), F.lit(0)))
+    placed = placed.join(starts, ["mix_source", chunk]).withColumn("mix_offset", F.col("mix_offset") + F.col(start))
     block = F.floor(F.col("mix_offset") / block_chars)
-    slot = F.floor(F.col("mix_block") / F.col("quota")) * F.col("period") + F.get("slots", F.pmod(F.col("mix_block"), F.col("quota")).cast("int"))
+    slot = F.floor(F.col("mix_block") / F.col(quota)) * F.col(length) + F.get(slots, F.pmod(F.col("mix_block"), F.col(quota)).cast("int"))
     return placed.withColumn("mix_block", block).withColumn("mix_slot", slot).select(*[c for c in docs.columns if c not in ADDED], *ADDED)
 
 

@@ -35,10 +35,13 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
     Components become ``floor(scale * x)``.  Null vectors and vectors with a
     null or non-finite component are left out; shorter vectors count as if
-    filled up with zeros.
+    filled up with zeros.  Of rows that repeat a ``vec_id`` the one with the
+    smallest vector stays.
     """
     finite = ~F.exists("embedding", lambda x: x.isNull() | F.isnan(x) | (F.abs(x) == float("inf")))
     usable = vectors.where(F.col("vec_id").isNotNull() & F.col("embedding").isNotNull() & finite).select("vec_id", "embedding")
+    if not usable.groupBy("vec_id").count().where("count > 1").isEmpty():
+        usable = usable.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
     width = usable.agg(F.max(F.size("embedding"))).first()[0] or 0
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -58,8 +61,13 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
     return stored(whole.repartitionByRange(*order).sortWithinPartitions(*order), "vectors")
 
 
-def _matrix(column: pa.Array, count: int) -> np.ndarray:
-    return text_bytes(column)[0].view("<i8").reshape(count, -1).astype(float)
+def _matrix(column: pa.Array, count: int, kind: type) -> np.ndarray:
+    return text_bytes(column)[0].view("<i8").reshape(count, -1).astype(kind)
+
+
+def exact_kind(longest: float) -> type:
+    """The number type in which products of vectors up to a length are exact; floating point is much faster."""
+    return float if longest * longest < 2**53 else np.int64
 
 
 class Search:
@@ -67,12 +75,13 @@ class Search:
 
     def __init__(self, ids: np.ndarray, vectors: np.ndarray, k: int, bound: np.ndarray | None = None) -> None:
         self.ids, self.vectors, self.k = ids, vectors, k
-        self.norm = np.sqrt((vectors * vectors).sum(1))
-        self.bound = np.full(len(ids), -np.inf) if bound is None else bound.copy()
+        self.norm = np.sqrt((vectors.astype(float) ** 2).sum(1))
+        lowest = -np.inf if vectors.dtype == float else np.iinfo(np.int64).min
+        self.bound = np.full(len(ids), lowest, vectors.dtype) if bound is None else bound.copy()
         unit = vectors / np.maximum(self.norm, 1e-300)[:, None]
         self.strongest = np.argsort(-np.abs(unit), axis=1)[:, :STRONGEST]
         self.direction = np.take_along_axis(unit, self.strongest, 1)
-        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
+        self.query, self.found, self.score = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, vectors.dtype)
 
     def add(self, ids: np.ndarray, vectors: np.ndarray, norms: np.ndarray) -> None:
         """Search one bucket.
@@ -135,7 +144,7 @@ def _search(spark, table: DataFrame, ids: np.ndarray, vectors: np.ndarray, k: in
         for batch in batches:
             for at in range(0, batch.num_rows, BUCKET):
                 part = batch.slice(at, BUCKET)
-                search.add(part.column(0).to_numpy(), _matrix(part.column(2), part.num_rows), part.column(1).to_numpy())
+                search.add(part.column(0).to_numpy(), _matrix(part.column(2), part.num_rows, query_vectors.dtype), part.column(1).to_numpy())
         yield pa.RecordBatch.from_arrays(
             [pa.array(search.ids[search.query]), pa.array(search.found), pa.array(search.score.astype(np.int64))],
             ["query_id", "vec_id", "score"],
@@ -157,6 +166,9 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
     table = integer_vectors(vectors, scale)
     queries = table.where(is_query).select("vec_id", "values")
     head = table.orderBy(F.desc("norm"), "vec_id").limit(HEAD).toArrow().combine_chunks()
+    norms = head.column("norm").to_numpy()
+    kind = exact_kind(norms[0] if len(norms) else 0.0)
+    values = _matrix(head.column("values").combine_chunks(), head.num_rows, kind)
     edges = queries.count() // QUERY_BATCH + 1
     found = []
     for number in range(edges):
@@ -164,9 +176,7 @@ def top_k(vectors: DataFrame, is_query, k: int = 10, scale: int = 1024) -> DataF
         if batch.num_rows == 0:
             continue
         ids = batch.column("vec_id").to_numpy()
-        first = Search(ids, _matrix(batch.column("values").combine_chunks(), batch.num_rows), k)
-        norms = head.column("norm").to_numpy()
-        values = _matrix(head.column("values").combine_chunks(), head.num_rows)
+        first = Search(ids, _matrix(batch.column("values").combine_chunks(), batch.num_rows, kind), k)
         for at in range(0, len(norms), BUCKET):
             first.add(head.column("vec_id").to_numpy()[at : at + BUCKET], values[at : at + BUCKET], norms[at : at + BUCKET])
         found.append(_search(spark, table, ids, first.vectors, k, first.bound))

@@ -51,8 +51,8 @@ def write_monolithic(pages: DataFrame, path: str) -> None:
     """Write ``pages`` (``page_id``, ``url``, ``html``) as WARC files that are one gzip stream each.
 
     Of pages with the same payload the one with the largest ``page_id`` is the
-    response.  A null ``html`` is an empty payload; a page without ``url`` is
-    named by its record.
+    response; if that page has several rows, all of them are.  A null ``html``
+    is an empty payload; a page without ``url`` is named by its record.
     """
     html = F.coalesce("html", F.lit(""))
     known = pages.select("page_id", "url", html.alias("html")).withColumn("digest", payload_digest(F.encode("html", "utf-8")))
@@ -105,9 +105,11 @@ def split_records(pieces: Iterator[bytes]) -> Iterator[bytes]:
     """Inflate a gzip stream of one or more members and cut it into records, holding one record at a time."""
     inflate, held, need = zlib.decompressobj(31), bytearray(), 0
     for piece in pieces:
-        while piece:
-            held += inflate.decompress(piece)
-            piece = inflate.unused_data
+        more = b""
+        while piece or len(more) == READ_BYTES:
+            more = inflate.decompress(piece, READ_BYTES)  # a few bytes can hold very much text
+            held += more
+            piece = inflate.unused_data or inflate.unconsumed_tail
             if inflate.eof:
                 inflate = zlib.decompressobj(31)
             while len(held) > need:

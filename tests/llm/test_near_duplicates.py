@@ -52,6 +52,11 @@ def test_one_of_each_group_stays_with_all_columns(spark):
     assert sorted(r.doc_id for r in kept.collect()) == [0, 1, 3, 4]
 
 
+def test_rows_that_repeat_an_id_leave_one_row(spark):
+    docs = documents(spark, [prose(1, 50)] * 3 + [prose(2, 50)] * 2 + [prose(3, 50)] * 2, [4, 4, 9, 5, 5, None, None])
+    assert sorted(str(r.doc_id) for r in nd.drop_near_duplicates(docs).collect()) == ["4", "5", "None", "None"]
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     rows = nd.near_duplicates(docs).collect()

@@ -1,5 +1,11 @@
+import math
 import random
 import re
+import time
+from collections import defaultdict
+
+import numpy as np
+import pyarrow as pa
 
 from rosterflow.llm import sanitise
 
@@ -56,6 +62,59 @@ def test_a_term_that_reveals_an_address_is_removed_everywhere(spark):
     assert all(got[i] == texts[i] for i in range(11, 500))
 
 
+def revealing_by_hand(texts, threshold=0.8, least=3):
+    """The same terms from plain loops over all words and all entities."""
+    entities, together, everywhere = defaultdict(set), defaultdict(set), defaultdict(set)
+    for text in texts:
+        words = sanitise._Terms(pa.array([text]))
+        spans = sanitise.personal_spans(text)
+
+        def place(low, high):
+            return int(words.surroundings(np.array([low]), np.array([high]))[0])
+
+        inside = [any(a < e and b > s for _, s, e in spans) for a, b in zip(words.start, words.end)]
+        for k, term in enumerate(words.hash.tolist()):
+            everywhere[term].add(place(k, k + 1))
+        for kind, s, e in spans:
+            low, high = sum(b <= s for b in words.end), sum(a < e for a in words.start)
+            near = {words.hash[k].item() for k in range(max(0, low - sanitise.NEAR), min(len(inside), high + sanitise.NEAR)) if not inside[k]}
+            key = (kind, text[s:e].lower() if kind < 2 else re.sub("[^0-9]", "", text[s:e]))
+            if near:
+                entities[key].add(place(min(low, len(inside) - 1), high))
+            for term in near:
+                together[key, term].add(place(min(low, len(inside) - 1), high))
+    found = set()
+    for (key, term), seen in together.items():
+        own = math.log(max(len(texts) / len(entities[key]), 1))
+        shared = math.log(len(seen) * len(texts) / (len(everywhere[term]) * len(entities[key])))
+        if len(seen) >= least and own > 0 and shared >= threshold * own:
+            found.add(term)
+    return found
+
+
+def test_revealing_terms_match_a_plain_calculation(spark):
+    # Made-up nicknames and numbers: one stands among 14 phone numbers, in 5 of 60 texts.
+    texts = [prose(i, 60, 900) for i in range(60)]
+    numbers = [f"+49 30 {5550000 + k}" for k in range(14)]
+    for i in range(5):
+        texts[i] = " ".join([prose(200 + i, 25, 900), *numbers[:7], "Hideaway", *numbers[7:], prose(300 + i, 25, 900)])
+    for i in range(10, 22):
+        texts[i] += f" {prose(400 + i, 9, 900)} {'sunny7' if i % 3 else 'rainy7'} a{i % 2}@mail.example.com {prose(500 + i, 30, 900)}"
+    got = {int(h) for part in sanitise.revealing_terms(documents(spark, texts)) for h in part}
+    assert got == revealing_by_hand(texts)
+    assert sanitise._Terms(pa.array(["hideaway"])).hash[0].item() in got
+
+
+def test_many_terms_in_one_text_take_little_time():
+    # Invented text with as many terms as addresses.
+    text = " ".join(f"nick{k} 10.0.{k % 256}.{k // 256}" for k in range(16_000))
+    terms = np.unique(sanitise._Terms(pa.array([re.sub(r"10\.\S+", "", text)])).hash)
+    began = time.process_time()
+    spans = sanitise.all_spans(pa.array([text]), [terms])[0]
+    assert time.process_time() - began < 2
+    assert [text[a:b] for k, a, b in spans if k == 4] == [f"nick{k}" for k in range(16_000)]
+
+
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
     terms = sanitise.revealing_terms(docs)

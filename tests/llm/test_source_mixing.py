@@ -1,3 +1,5 @@
+import math
+
 import numpy as np
 import pytest
 
@@ -37,3 +39,24 @@ def test_odd_and_empty_tables(spark):
     placed = source_mixing.mix(docs)
     assert placed.count() == docs.count() and placed.where("mix_slot is null").count() == 0
     assert source_mixing.mix(docs.limit(0)).count() == 0
+
+
+def test_columns_of_any_name_come_back_unchanged(spark):
+    names = ["period", "quota", "slots", "chunks", "chars", "mix_size", "mix_chunk", "mix_start", "mix__size", "MIX_QUOTA"]
+    docs = documents(spark, [prose(i, 20) for i in range(30)]).drop("mix_slot").selectExpr("*", *[f"doc_id + {k} as {n}" for k, n in enumerate(names)])
+    rows = source_mixing.in_mixed_order(docs)
+    assert rows.columns == docs.columns
+    assert sorted(map(str, rows.collect())) == sorted(map(str, docs.collect()))
+
+
+def test_slots_match_a_plain_schedule(spark):
+    table = spark.createDataFrame([("a", 5.0), ("b", 3.0), ("c", 2.0), ("d", 1.0)], "source string, weight double")
+    rows = sorted(source_mixing.schedule(table, 44).collect(), key=lambda r: r.source)
+    placed, slots = [0] * 4, [[] for _ in rows]
+    for slot in range(rows[0].period):
+        shares = [r.quota / rows[0].period for r in rows]
+        ready = [(math.ceil(round((placed[i] + 1) / w, 9)), i) for i, w in enumerate(shares) if math.floor(placed[i] / w + 1e-9) <= slot]
+        chosen = min(ready)[1]
+        placed[chosen] += 1
+        slots[chosen].append(slot)
+    assert [r.slots for r in rows] == slots

@@ -51,6 +51,25 @@ def test_no_hit_is_lost_when_one_task_reads_several_files(spark, monkeypatch):
     assert sorted(tuple(r) for r in got) == by_hand(rows, 10, 5)
 
 
+def test_products_beyond_the_exact_range_of_floating_point(spark):
+    rng = np.random.default_rng(9)
+    rows = [(i, (rng.uniform(1, 2, 6) * 2e5).astype(np.float32).tolist(), None) for i in range(60)]
+    whole = {i: [int(np.floor(1024 * float(x))) for x in v] for i, v, _ in rows}
+    got = vector_search.top_k(spark.createDataFrame(rows, SCHEMA), F.col("vec_id") % 10 == 0, k=4).collect()
+    for q in range(0, 60, 10):
+        best = sorted((-sum(a * b for a, b in zip(whole[q], v)), i) for i, v in whole.items() if i != q)[:4]
+        assert best[0][0] < -(2**53)
+        assert sorted((r["rank"], r.vec_id, r.score) for r in got if r.query_id == q) == [(k, i, -s) for k, (s, i) in enumerate(best, 1)]
+
+
+def test_rows_that_repeat_an_id_count_once(spark):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=8).astype(np.float32).tolist(), None) for i in range(80)]
+    copies = [(i, [x + 9 for x in v], None) for i, v, _ in rows[:20]] + rows[20:40]
+    got = vector_search.top_k(spark.createDataFrame(rows + copies, SCHEMA), F.col("vec_id") % 10 == 0, k=5).collect()
+    assert sorted(tuple(r) for r in got) == by_hand(rows, 10, 5)
+
+
 def test_unusable_vectors_few_vectors_and_empty_tables(spark):
     rows = [(0, [1.0, 0.0], 1), (1, [0.5, 0.5], 1), (2, None, 1), (3, [1.0, None], 1), (4, [float("nan"), 1.0], 1), (5, [float("inf"), 1.0], 1)]
     table = spark.createDataFrame(rows, SCHEMA)

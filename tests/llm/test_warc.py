@@ -51,3 +51,11 @@ def test_a_stream_that_ends_early_is_an_error():
     assert len(list(warc.split_records(iter(pieces)))) == 3
     with pytest.raises(ValueError):
         list(warc.split_records(iter([gzip.compress(b"WARC/1.1\r\nContent-Length: 50\r\n\r\nabcde")])))
+
+
+def test_highly_compressed_records_are_inflated_in_steps(monkeypatch):
+    monkeypatch.setattr(warc, "READ_BYTES", 1000)
+    record = b"WARC/1.1\r\nContent-Length: 2000\r\n\r\n" + b"a" * 2000 + b"\r\n\r\n"
+    for members in ([record * 50], [record] * 50):
+        raw = b"".join(gzip.compress(m) for m in members)
+        assert list(warc.split_records(iter([raw]))) == [record] * 50
