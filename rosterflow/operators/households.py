@@ -42,6 +42,31 @@ def first_per_group(df: DataFrame, keys: Sequence[str], order: Sequence, keep: b
     return marked.where(C(marker) == 1).drop(marker) if keep else marked
 
 
+def member_totals(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """Every person with the size of their household and its number of men, women, children and employed members."""
+    age = S.clean_age(cfg)
+    counts = {
+        "nb_hommes": C("M3") == 1,
+        "nb_femmes": C("M3") == 2,
+        "nb_u15": age < cfg.adult_age,
+        "nb_occupes": C("sitac") == 1,
+    }
+    rows = group_totals(persons.select(*HOUSEHOLD_KEYS, "m1", "M3", "M4", "sitac"), HOUSEHOLD_KEYS, counts, "nb_membres")
+    return rows.select(*_household_key_out(), C("m1").alias("id_ordre"), "nb_membres", *counts)
+
+
+def reference_persons(persons: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> DataFrame:
+    """One person for each household: its head, or without one its oldest member; the first listed among several.
+
+    The head table leaves out households without a head and repeats those with
+    two; this table has every household once.
+    """
+    head = F.coalesce(C("M2") == 1, F.lit(False))
+    rows = persons.select(*HOUSEHOLD_KEYS, "m1", "M3", head.alias("est_chef"), S.clean_age(cfg).alias("age"))
+    chosen = first_per_group(rows, HOUSEHOLD_KEYS, [F.desc("est_chef"), F.desc_nulls_last("age"), "m1"])
+    return chosen.select(*_household_key_out(), C("m1").alias("id_ordre"), "est_chef", C("M3").alias("sexe"), "age")
+
+
 def _household_key_out() -> list[Column]:
     return [
         C("country"),

@@ -16,10 +16,13 @@ from pyspark.sql import functions as F
 
 from ..config import DEFAULT_CONFIG, ROSTER_OPTIONAL, ROSTER_SCHEMA, SurveyConfig
 from ..operators import blocks as B
+from ..operators import calibration as CA
 from ..operators import codebook as CB
+from ..operators import drift as D
 from ..operators import estimates as E
 from ..operators import followup as FU
 from ..operators import households as H
+from ..operators import linkage as LK
 from ..operators import merge as M
 from ..operators import module_profiles as MP
 from ..operators import profile as R
@@ -128,6 +131,8 @@ consolidate_persons = _person_job(B.consolidate_persons)
 household_composition = _person_job(H.household_composition)
 household_employment = _person_job(H.household_employment)
 dependency_ratio = _person_job(H.dependency_ratio)
+member_totals = _person_job(H.member_totals)
+reference_persons = _person_job(H.reference_persons)
 household_table = _person_job(H.household_table)
 consolidate_households = _person_job(H.consolidate_households)
 
@@ -169,6 +174,30 @@ def public_use_file(spark: SparkSession, data_dir: str, release_dir: str | None
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def calibrated_weights(spark: SparkSession, data_dir: str, report_dir: str | None = None) -> DataFrame:
+    """Employment weights that add up to the roster's totals by sex, age group and milieu.
+
+    The target and reached total of every category are written to
+    ``report_dir``, and so are the country-waves that can't be calibrated.
+    """
+    people = persons(spark, data_dir)
+    factors = CA.calibration_factors(people)
+    report = report_dir or work_dir(spark, "calibration")
+    factors.write.mode("overwrite").parquet(f"{report}/factors")
+    factors = spark.read.schema(factors.schema).parquet(f"{report}/factors")
+    CA.calibration_margins(factors).write.mode("overwrite").parquet(f"{report}/margins")
+    factors.groupBy("country", "wave").agg(F.max("factor").alias("factor")).where("factor is null").drop("factor").write.mode("overwrite").parquet(f"{report}/not_calibrated")
+    return CA.apply_factors(people, factors)
+
+
+def calibration_margins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Target and reached total of every category to which the employment weights are calibrated."""
+    return CA.calibration_margins(CA.calibration_factors(persons(spark, data_dir)))
+
+
+wave_drift = _person_job(D.wave_drift)
+
+
 # Quality --------------------------------------------------------------------------
 
 household_head_counts = _person_job(Q.household_head_counts)
@@ -208,6 +237,15 @@ def repair_resent_uploads(spark: SparkSession, data_dir: str, review_dir: str |
     return resolved
 
 
+def link_unmatched_persons(people: DataFrame, review_dir: str) -> DataFrame:
+    """Links between persons of the merged base that only one source has; those left over are written to ``review_dir``."""
+    links = LK.link_persons(people)
+    links.write.mode("overwrite").parquet(f"{review_dir}/links")
+    links = people.sparkSession.read.schema(links.schema).parquet(f"{review_dir}/links")
+    LK.still_unmatched(people, links).write.mode("overwrite").parquet(f"{review_dir}/unmatched")
+    return links
+
+
 #: Countries whose main job is cleaned under rules of their own: hours cap, income bounds, legal week, self-employed statuses.
 COUNTRY_SETTINGS = {
     "C02": SurveyConfig(

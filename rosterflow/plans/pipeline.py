@@ -14,9 +14,11 @@ and are never written, while the others proceed.
 
 Restart.  Every output is written by one Spark job whose commit protocol
 keeps unfinished files invisible; after the job, a record names the
-country-waves it holds, with a checksum of their input rows and of the
-configuration.  A later run into the same folder, restarted or with new or
-corrected deliveries, writes what the records lack and leaves the rest alone.
+country-waves it holds, with a checksum of their input rows, of the
+configuration, and of the labels or published figures that the output shows.  A
+later run into the same folder, restarted or with new or corrected deliveries,
+writes what the records lack and leaves the rest alone.  Outputs that hold a
+country-wave which is now rejected are written anew without it.
 
 Redelivery.  ``apply_delivery`` stores each batch under a version of its own
 and then points the delivered country-waves at it.  The last delivery of a
@@ -106,6 +108,11 @@ def _checksums(r: DataFrame, e: DataFrame, summary: DataFrame, cfg: SurveyConfig
     }
 
 
+def _table_checksum(table: DataFrame) -> str:
+    """A checksum of a small table's rows in any order."""
+    return "{}:{}".format(*table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
+
+
 def _deliveries(spark: SparkSession, names) -> DataFrame:
     """Country-waves as a table: as few rows as there are deliveries."""
     pairs = [(country, int(wave)) for country, _, wave in (n.rpartition("|") for n in sorted(names))]
@@ -173,13 +180,25 @@ def survey_run(
     base = stored.join(_deliveries(spark, accepted), list(DELIVERY_KEYS), "left_semi")
     source_labels = L.collect_source_labels(value_labels)
     builders = report_builders(published, cfg)
+    shown = {name: _table_checksum(value_labels) for name in (*TABLE_OUTPUTS, "codebook")} | {"labour_estimates": _table_checksum(published)}
 
     def produce(name: str, enabled: bool, build, write, path: str, whole: bool = True) -> None:
-        """Write an output if it lacks a country-wave: all of it, or only the partitions that it lacks."""
-        _, lacking = missing(name, accepted)
-        if enabled and (lacking or not _held(spark, out_dir, name)):
-            write(build(base if whole else stored.join(_deliveries(spark, lacking), list(DELIVERY_KEYS), "left_semi")), path)
-            _record_held(spark, out_dir, name, accepted)
+        """Write an output if it differs from what is given: all of it, or only the partitions that it lacks.
+
+        A partition that has to go makes it necessary to write the whole table.
+        """
+        current = {d: f"{mark}:{shown.get(name, '')}" for d, mark in accepted.items()}
+        held, lacking = missing(name, current)
+        gone = held.keys() - current.keys()
+        if not enabled or held and not lacking and not gone:
+            return
+        if whole:
+            write(build(base), path)
+        elif gone:
+            write(build(base), path, whole=True)
+        else:
+            write(build(stored.join(_deliveries(spark, lacking), list(DELIVERY_KEYS), "left_semi")), path)
+        _record_held(spark, out_dir, name, current)
 
     # 4-5. Tables, reports and codebook: independent committed writes, submitted
     # together so their jobs share the cluster instead of queueing one by one.
@@ -264,7 +283,9 @@ def write_labelled_tables(spark: SparkSession, roster: DataFrame, employment: Da
     from the written files' schemas, so it shows what a reader will find.
     """
     r, e = harmonize_roster(roster, cfg), harmonize_employment(employment, cfg)
-    base = M.person_base(r, e)
+    merged = M.person_base(r, e)
+    write_partitioned(merged, f"{out_dir}/_staging/base")  # merged once for both tables
+    base = spark.read.schema(merged.schema).parquet(f"{out_dir}/_staging/base")
     source_labels = L.collect_source_labels(value_labels)
     write_labelled(B.consolidate_persons(base, cfg), f"{out_dir}/persons", source_labels)
     write_labelled(balanced(H.consolidate_households(base, cfg)), f"{out_dir}/households", source_labels)

@@ -136,3 +136,35 @@ def test_a_redelivery_without_heads_or_with_repeated_keys_leaves_nothing_behind(
 def test_landed_country_codes_stay_text(spark, scratch):
     landed = land_table(spark, roster_frame(spark, [{"country": "07", "wave": 2019, "hh1": 1, "hh2": 1, "M1": 1}]), scratch, "roster")
     assert landed.first().country == "07"
+
+
+def _reports(spark, out, name):
+    return spark.read.option("header", True).csv(f"{out}/reports/{name}")
+
+
+def test_a_later_run_drops_what_is_now_rejected_and_shows_new_figures_and_labels(spark, small_dir, scratch):
+    roster, module, published, labels = _inputs(spark, small_dir)
+    out = f"{scratch}/run"
+    pipeline.survey_run(spark, roster, module, published, labels, out)
+    gone = spark.read.parquet(f"{out}/persons").select("country", "wave").first()
+    is_gone = (F.col("country") == gone.country) & (F.col("wave") == gone.wave)
+    raised = published.withColumn("published_value", F.lit(77.5))
+    renamed = labels.withColumn("value_labels", F.transform("value_labels", lambda x: x.withField("label", F.concat(F.lit("new "), x["label"]))))
+    manifest = _manifest(pipeline.survey_run(spark, roster.unionByName(roster.where(is_gone).limit(5)), module, raised, renamed, out))
+    assert {status for (c, w, _), (status, _) in manifest.items() if (c, w) == (gone.country, gone.wave)} == {"rejected"}
+    for name in pipeline.TABLE_OUTPUTS:
+        stored = spark.read.parquet(f"{out}/{name}")
+        assert stored.where(is_gone).count() == 0 and stored.count() > 0
+    for name in [*pipeline.REPORT_OUTPUTS, "codebook"]:
+        rows = _reports(spark, out, name)
+        assert rows.where(is_gone).count() == 0 and rows.count() > 0
+    figures = _reports(spark, out, "labour_estimates").where("reference_value is not null").select("reference_value").distinct().collect()
+    assert [float(r[0]) for r in figures] == [77.5]
+    assert _reports(spark, out, "codebook").where("libelle_modalite like 'new %'").count() > 0
+
+
+def test_an_unchanged_run_writes_nothing(spark, small_dir, scratch):
+    pipeline.survey_run(spark, *_inputs(spark, small_dir), scratch)
+    before = _files(scratch)
+    pipeline.survey_run(spark, *_inputs(spark, small_dir), scratch)
+    assert _files(scratch) == before

@@ -107,3 +107,16 @@ def test_hours_summary_quartiles_match_numpy(spark, small_dir):
         assert got["n"] == len(vs)
         assert got["median"] == pytest.approx(float(np.median(vs)))
         assert got["q1"] == pytest.approx(float(np.quantile(vs, 0.25)))
+
+
+def test_a_value_on_a_bin_edge_falls_in_the_bin_that_starts_there(spark):
+    # The 26th edge between these incomes is 919,939.
+    rows = spark.createDataFrame([("a", 26794.0), ("a", 919939.0), ("a", 1455826.0)], "g string, v double")
+    counts = {r.bin: r["count"] for r in R.histogram(rows, "v", bins=40, by=["g"]).collect()}
+    assert {b for b, n in counts.items() if n} == {1, 26, 40}
+
+
+def test_frequencies_come_in_the_order_asked_for(spark):
+    rows = spark.createDataFrame([("a", 3), ("a", 3), ("a", 1), ("b", 2), ("b", 1), ("b", 2)], "g string, v int")
+    assert [r.code for r in R.frequency_table(rows, "v", ["g"], order="count").collect()] == [3, 1, 2, 1]
+    assert [r.code for r in R.frequency_table(rows, "v", ["g"], order="code").collect()] == [1, 3, 1, 2]
