@@ -31,9 +31,11 @@ from rosterflow.llm.frames import map_texts, sample_labels, shuffles_released, s
 from rosterflow.llm.line_quality import fit_logistic, sigmoid
 from rosterflow.llm.words import chunks, hash_runs, mix, text_bytes
 
-#: Different word pairs that a task gathers before it hands them on, and the parts (2 to that power) they are counted in.
+#: Different word pairs that a task gathers before it hands them on.
 PAIRS_HELD = 4_000_000
-PART_BITS = 12
+#: Pairs are counted in 2 to this power parts: at least, at most, and with so many bytes of text for each.
+PART_BITS = (12, 16)
+PART_BYTES = 16_000_000
 #: The most toxic words of a text whose differences count beside that of the whole text, by rank.
 RANKS = (1, 2, 4)
 #: What each count gives up to the next lower order.
@@ -101,15 +103,17 @@ def _preceding_words(docs: DataFrame, words: np.ndarray) -> np.ndarray:
     out by that hash, so a common word is counted in many parts.
     """
     known = Counts(words, {})
+    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    part_bits = min(max((size // PART_BYTES).bit_length(), PART_BITS[0]), PART_BITS[1])
     bits = np.uint64(max(1, len(words).bit_length()))
-    shift, low = np.uint64(64) - bits, np.uint64((1 << PART_BITS) - 1)
+    shift, low = np.uint64(64) - bits, np.uint64((1 << part_bits) - 1)
     shared = docs.sparkSession.sparkContext.broadcast(known)
 
     def rows(keys: np.ndarray) -> pa.RecordBatch:
-        part = (keys & low).astype(np.int16)
+        part = (keys & low).astype(np.uint16)
         order = np.argsort(part, kind="stable")
         found, first = np.unique(part[order], return_index=True)
-        keys = keys[order] >> np.uint64(PART_BITS)
+        keys = keys[order] >> np.uint64(part_bits)
         size = np.diff(first, append=len(keys))
         packed = [_packed(keys[a : a + n]) for a, n in zip(first, size)]
         return pa.RecordBatch.from_arrays(
@@ -137,7 +141,7 @@ def _preceding_words(docs: DataFrame, words: np.ndarray) -> np.ndarray:
 
         def add() -> None:
             if held:
-                place, n = np.unique(np.unique(np.concatenate(held)) >> (shift - np.uint64(PART_BITS)), return_counts=True)
+                place, n = np.unique(np.unique(np.concatenate(held)) >> (shift - np.uint64(part_bits)), return_counts=True)
                 totals[place.astype(np.int64)] += n
                 held.clear()
 
