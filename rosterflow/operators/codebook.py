@@ -1,17 +1,16 @@
 """Codebook: what each derived variable holds, per country and wave.
 
 Rows are ``(variable, libelle_variable, modalite, libelle_modalite, effectif,
-part_ponderee_pct, detail)``:
+part_ponderee_pct, minimum, moyenne, maximum, manquants, distincts)``:
 
-* identifiers: non-null count and exact distinct count (a ``groupBy``-based
-  distinct, so partial aggregation keeps it scalable);
-* numerics: count, min, unweighted mean, max and NULL count, in ``detail``;
+* identifiers: non-null count and exact number of distinct values;
+* numerics: count, minimum, unweighted mean, maximum and missing values;
 * categoricals: one row per code with its label, count and weighted share,
   where the denominator is the whole table's weight (NULL rows included),
   plus a ``manquant`` row without a share when the variable has NULLs.
 
-All variables are exploded into ``(variable, kind, code, value, weight)``
-entries and summarised by two stacked aggregations in one linear plan.
+Categorical variables are counted a few at a time.  Few combinations of their
+codes occur, so persons are aggregated before they are multiplied by variables.
 """
 
 from __future__ import annotations
@@ -25,103 +24,86 @@ from ..config import DELIVERY_KEYS
 from ..sources.labels import COLUMN_LABELS, value_labels_for
 
 C = F.col
-CODEBOOK_COLUMNS = ["variable", "libelle_variable", "modalite", "libelle_modalite", "effectif", "part_ponderee_pct", "detail"]
-
+CODEBOOK_COLUMNS = [
+    "variable", "libelle_variable", "modalite", "libelle_modalite", "effectif", "part_ponderee_pct",
+    "minimum", "moyenne", "maximum", "manquants", "distincts",
+]
+ID, NUMERIC, CATEGORICAL = 0, 1, 2
+#: Categorical variables whose combinations of codes are counted together.
+TOGETHER = 5
 
-def _variable_label(name: str) -> F.Column:
-    return F.lit(COLUMN_LABELS.get(name, name))
 
+def _entries(spec: Mapping) -> list[tuple[int, list[str], F.Column]]:
+    """What each person adds to the codebook of a spec: kind, variables, and (codes, num, key, w)."""
+    no_codes, no_number, no_text = F.lit(None).cast("array<long>"), F.lit(None).cast("double"), F.lit(None).cast("string")
 
-ID, NUMERIC, CATEGORICAL = 0, 1, 2
+    def values(codes=no_codes, num=no_number, key=no_text, w=no_number) -> F.Column:
+        return F.struct(codes.alias("codes"), num.alias("num"), key.alias("key"), w.alias("w"))
 
-
-def _entries(spec: Mapping) -> list[F.Column]:
-    """One struct per variable of a codebook spec: (variable, kind, code, num, key, w)."""
-    weight = C(spec["weight"]).cast("double")
-    none_l, none_d, none_s = F.lit(None).cast("long"), F.lit(None).cast("double"), F.lit(None).cast("string")
-    out = []
-    for v in spec.get("ids", ()):
-        out.append((v, ID, none_l, none_d, C(v).cast("string"), none_d))
-    for v in spec.get("numerics", ()):
-        out.append((v, NUMERIC, none_l, C(v).cast("double"), none_s, none_d))
-    for v in spec.get("categoricals", ()):
-        out.append((v, CATEGORICAL, C(v).cast("long"), none_d, none_s, weight))
-    return [
-        F.struct(
-            F.lit(v).alias("variable"), F.lit(k).alias("kind"), code.alias("code"), num.alias("num"), key.alias("key"), w.alias("w")
-        )
-        for v, k, code, num, key, w in out
-    ]
+    out = [(ID, [v], values(key=C(v).cast("string"))) for v in spec.get("ids", ())]
+    out += [(NUMERIC, [v], values(num=C(v).cast("double"))) for v in spec.get("numerics", ())]
+    coded = list(spec.get("categoricals", ()))
+    for at in range(0, len(coded), TOGETHER):
+        some = coded[at : at + TOGETHER]
+        out.append((CATEGORICAL, some, values(codes=F.array(*[C(v).cast("long") for v in some]), w=C(spec["weight"]).cast("double"))))
+    return out
 
 
 def codebook_of(df: DataFrame, specs: Sequence[Mapping], source_labels: Mapping | None = None, by: Sequence[str] = DELIVERY_KEYS) -> DataFrame:
     """Codebook of several variable specs (each with its own weight) in one pass over ``df``.
 
-    Each row is exploded into one entry per variable, then aggregated twice:
-    first by (group, variable, code, identifier value), which is map-side
-    combined and spreads identifiers over many tasks, then by (group,
-    variable, code) over those already aggregated rows, which turns
-    identifier groups into exact distinct counts.  The categorical total
-    weight is a window over the aggregated rows: every row appears once per
-    variable, NULL codes included, so a variable's code sums add up to it.
-    The plan is linear, so the input is computed once.
+    The first aggregation counts equal values and combinations of codes, with
+    partial counts before the shuffle; the second works on its rows, one
+    variable at a time, and turns identifier groups into exact distinct counts.
+    The categorical total weight is a window over the aggregated rows: every
+    person counts once per variable, NULL codes included.
     """
     by = list(by)
     entries = [e for spec in specs for e in _entries(spec)]
-    long = df.select(*by, F.inline(F.array(*entries)))
-    first = long.groupBy(*by, "variable", "kind", "code", "key").agg(
+    long = df.select(*by, F.inline(F.array(*[F.struct(F.lit(n).alias("entry"), values.alias("v")) for n, (_, _, values) in enumerate(entries)])))
+    first = long.groupBy(*by, "entry", C("v.codes").alias("codes"), C("v.key").alias("key")).agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("w").alias("wsum"),
-        F.count("num").alias("nnum"),
-        F.min("num").alias("min"),
-        F.sum("num").alias("snum"),
-        F.max("num").alias("max"),
-        F.count_if((C("kind") == NUMERIC) & C("num").isNull()).alias("nnull"),
+        F.sum("v.w").alias("wsum"),
+        F.count("v.num").alias("nnum"),
+        F.min("v.num").alias("min"),
+        F.sum("v.num").alias("snum"),
+        F.max("v.num").alias("max"),
     )
-    second = first.groupBy(*by, "variable", "kind", "code").agg(
+    about = F.array(*[F.struct(F.lit(kind).alias("kind"), F.array(*[F.lit(v) for v in names]).alias("names")) for kind, names, _ in entries])
+    codes = F.coalesce("codes", F.array(F.lit(None).cast("long")))
+    variables = F.transform(codes, lambda code, k: F.struct(F.get(C("about.names"), k).alias("variable"), code.alias("code")))
+    single = first.withColumn("about", F.get(about, C("entry"))).select("*", C("about.kind").alias("kind"), F.inline(variables))
+    second = single.groupBy(*by, "variable", "kind", "code").agg(
         F.sum("n").alias("n"),
         F.sum("wsum").alias("wsum"),
         F.sum("nnum").alias("nnum"),
         F.min("min").alias("min"),
         F.sum("snum").alias("snum"),
         F.max("max").alias("max"),
-        F.sum("nnull").alias("nnull"),
         F.count("key").alias("nd"),
         F.coalesce(F.sum(F.when(C("key").isNotNull(), C("n"))), F.lit(0)).alias("nn"),
     )
     total = F.sum("wsum").over(Window.partitionBy(*by, "variable"))
-    labels, names = [], []
-    for spec in specs:
-        for v in (*spec.get("ids", ()), *spec.get("numerics", ()), *spec.get("categoricals", ())):
-            names += [F.lit(v), _variable_label(v)]
-        for v in spec.get("categoricals", ()):
-            for code, text in sorted(value_labels_for(v, source_labels).items()):
-                labels += [F.lit(f"{v}|{code}"), F.lit(text)]
+    names = [x for _, some, _ in entries for v in some for x in (F.lit(v), F.lit(COLUMN_LABELS.get(v, v)))]
+    coded = [v for kind, some, _ in entries if kind == CATEGORICAL for v in some]
+    labels = [F.lit(x) for v in coded for code, text in sorted(value_labels_for(v, source_labels).items()) for x in (f"{v}|{code}", text)]
     label_map = F.create_map(*labels) if labels else F.create_map().cast("map<string,string>")
     kind, code = C("kind"), C("code")
-    is_cat = kind == CATEGORICAL
-    mean = F.try_divide(C("snum"), C("nnum"))
-    numeric_detail = F.format_string(
-        "numerique: min=%s moyenne=%s max=%s manquants=%d",
-        C("min").cast("string"),
-        F.round(mean, 4).cast("string"),
-        C("max").cast("string"),
-        C("nnull"),
-    )
+    is_code = (kind == CATEGORICAL) & code.isNotNull()
+    is_number = kind == NUMERIC
     return second.select(
         *by,
         "variable",
         F.create_map(*names)[C("variable")].alias("libelle_variable"),
-        F.when(is_cat, F.coalesce(code.cast("string"), F.lit("manquant"))).alias("modalite"),
-        F.when(is_cat & code.isNotNull(), label_map[F.concat(C("variable"), F.lit("|"), code.cast("string"))]).alias(
-            "libelle_modalite"
-        ),
-        F.when(kind == ID, C("nn")).when(kind == NUMERIC, C("nnum")).otherwise(C("n")).cast("long").alias("effectif"),
-        F.when(is_cat & code.isNotNull(), F.round(F.try_divide(C("wsum") * 100.0, total), 2)).alias("part_ponderee_pct"),
-        F.when(kind == ID, F.format_string("identifiant: %d non manquants, %d distincts", C("nn"), C("nd")))
-        .when(kind == NUMERIC, numeric_detail)
-        .otherwise(F.lit("categorielle"))
-        .alias("detail"),
+        F.when(kind == CATEGORICAL, F.coalesce(code.cast("string"), F.lit("manquant"))).alias("modalite"),
+        F.when(is_code, label_map[F.concat(C("variable"), F.lit("|"), code.cast("string"))]).alias("libelle_modalite"),
+        F.when(kind == ID, C("nn")).when(is_number, C("nnum")).otherwise(C("n")).cast("long").alias("effectif"),
+        F.when(is_code, F.round(F.try_divide(C("wsum") * 100.0, total), 2)).alias("part_ponderee_pct"),
+        C("min").alias("minimum"),
+        F.try_divide(C("snum"), C("nnum")).alias("moyenne"),
+        C("max").alias("maximum"),
+        F.when(is_number, C("n") - C("nnum")).when(kind == ID, C("n") - C("nn")).cast("long").alias("manquants"),
+        F.when(kind == ID, C("nd")).cast("long").alias("distincts"),
     )
 
 

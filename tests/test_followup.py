@@ -1,6 +1,7 @@
 """Follow-up operators on hand-written rows; all persons and titles are made up."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from rosterflow.config import SurveyConfig
@@ -96,6 +97,30 @@ def test_codebook_covers_every_column_and_counts_by_hand(spark):
     }
 
 
+def test_codebook_matches_counting_each_variable_on_its_own(spark):
+    rng = np.random.default_rng(4)
+    coded = [f"v{k}" for k in range(7)]
+    table = pd.DataFrame({v: rng.choice([0, 1, 2, None], 200) for v in coded}).astype("Int64")
+    table = table.assign(country=rng.choice(["A", "B"], 200), wave=2019, who=rng.choice(["x", "y", "z", None], 200), size=rng.choice([1.5, 2.0, 9.0, None], 200), w=rng.uniform(1, 5, 200))
+    kinds = ", ".join(f"{v} long" for v in coded)
+    frame = spark.createDataFrame([tuple(None if pd.isna(x) else getattr(x, "item", lambda x=x: x)() for x in r) for r in table.itertuples(index=False)], f"{kinds}, country string, wave int, who string, size double, w double")
+    got = {(r.country, r.variable, r.modalite): r for r in codebook.codebook(frame, "w", ["who"], ["size"], coded).collect()}
+    seen = 0
+    for country, rows in table.groupby("country"):
+        for v in coded:
+            for code, some in rows.groupby(v, dropna=False):
+                r = got[country, v, "manquant" if pd.isna(code) else str(code)]
+                share = None if pd.isna(code) else round(100 * some.w.sum() / rows.w.sum(), 2)
+                assert r.effectif == len(some) and (r.part_ponderee_pct == share or abs(r.part_ponderee_pct - share) < 0.011)
+                seen += 1
+        size, who = got[country, "size", None], got[country, "who", None]
+        numbers = rows["size"].astype(float)
+        assert (size.effectif, size.minimum, size.maximum, size.manquants) == (numbers.count(), numbers.min(), numbers.max(), numbers.isna().sum())
+        assert abs(size.moyenne - numbers.mean()) < 1e-9
+        assert (who.effectif, who.distincts, who.manquants) == (rows.who.count(), rows.who.nunique(), rows.who.isna().sum())
+    assert len(got) == seen + 4
+
+
 def test_sampling_error_matches_the_formula(spark):
     rng = np.random.default_rng(1)
     rows = [
