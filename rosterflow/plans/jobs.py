@@ -19,6 +19,7 @@ from ..operators import blocks as B
 from ..operators import calibration as CA
 from ..operators import codebook as CB
 from ..operators import drift as D
+from ..operators import earnings as EA
 from ..operators import estimates as E
 from ..operators import followup as FU
 from ..operators import households as H
@@ -133,6 +134,7 @@ household_employment = _person_job(H.household_employment)
 dependency_ratio = _person_job(H.dependency_ratio)
 member_totals = _person_job(H.member_totals)
 reference_persons = _person_job(H.reference_persons)
+household_earnings = _person_job(EA.household_earnings)
 household_table = _person_job(H.household_table)
 consolidate_households = _person_job(H.consolidate_households)
 
