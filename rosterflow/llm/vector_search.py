@@ -62,7 +62,8 @@ def integer_vectors(vectors: DataFrame, scale: int = 1024) -> DataFrame:
 
 
 def _matrix(column: pa.Array, count: int, kind: type) -> np.ndarray:
-    return text_bytes(column)[0].view("<i8").reshape(count, -1).astype(kind)
+    values = text_bytes(column)[0].view("<i8")
+    return values.reshape(count, len(values) // max(count, 1)).astype(kind)
 
 
 def exact_kind(longest: float) -> type:
