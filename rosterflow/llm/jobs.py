@@ -119,8 +119,8 @@ def mixed_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every longer word of the corpus, with simulated typing errors, and the form that it is a variant of."""
-    return spelling.group_variants(spelling.vocabulary(read_table(spark, data_dir, "documents"), slip_every=31))
+    """Every longer word of the corpus and the form that it is a variant of."""
+    return spelling.group_variants(spelling.vocabulary(spelling.letter_runs(read_table(spark, data_dir, "documents"))))
 
 
 def licensed_documents(spark: SparkSession, data_dir: str) -> DataFrame:

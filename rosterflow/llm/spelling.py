@@ -169,24 +169,19 @@ def near_words(words: DataFrame) -> DataFrame:
     return found.distinct()  # a pair may agree in both halves
 
 
-def vocabulary(docs: DataFrame, shortest: int = 7, least: int = 2, slip_every: int = 0) -> DataFrame:
-    """Words of at least ``shortest`` letters that occur ``least`` times in all texts, with their number ``n``.
+def letter_runs(docs: DataFrame, shortest: int = 7) -> DataFrame:
+    """Every run of at least ``shortest`` Latin letters in the whole texts of ``docs``, as ``doc_id`` and ``word``, with A-Z as a-z.
 
-    Words are runs of Latin letters with A-Z as a-z.  ``slip_every`` simulates
-    typing errors to measure the grouping with: a letter is missing wherever
-    that number divides the checksum of document and word; 0 leaves texts alone.
-    Null texts have no words, and repeated rows count each.
+    Null texts have none, and repeated rows count each.
     """
-    # Shorter runs can't become words, as letters only go missing.
     run = F.lit(r"[a-zA-ZÀ-ÿ]{%d,}" % shortest)
     folded = F.translate("text", CAPITALS, CAPITALS.lower())
-    found = docs.select("doc_id", F.explode(F.regexp_extract_all(folded, run, F.lit(0))).alias("word"))
-    if slip_every:
-        mark = F.crc32(F.concat(F.coalesce(F.col("doc_id").cast("string"), F.lit("")), F.lit(":"), F.col("word")).cast("binary"))
-        at = (F.col("mark") % F.length("word")).cast("int")
-        cut = F.concat(F.left("word", at), F.substr("word", at + 2))
-        found = found.withColumn("mark", mark).select(F.when(F.col("mark") % slip_every == 0, cut).otherwise(F.col("word")).alias("word"))
-    counts = found.groupBy("word").agg(F.count("*").alias("n"))
+    return docs.select("doc_id", F.explode(F.regexp_extract_all(folded, run, F.lit(0))).alias("word"))
+
+
+def vocabulary(words: DataFrame, shortest: int = 7, least: int = 2) -> DataFrame:
+    """Different ones of ``words`` (``word``) that have ``shortest`` letters and occur ``least`` times, with their number ``n``."""
+    counts = words.groupBy("word").agg(F.count("*").alias("n"))
     return counts.where((F.col("n") >= least) & (F.length("word") >= shortest))
 
 

@@ -1,6 +1,5 @@
 import random
 import re
-import zlib
 from collections import Counter
 
 import numpy as np
@@ -33,15 +32,11 @@ def test_index_finds_what_comparing_all_words_finds(seed):
         assert {(words[same[a]], words[b]) for a, b in zip(asked, found)} == want
 
 
-def by_hand(texts, slip_every):
+def by_hand(texts):
     counts = Counter()
-    for i, text in enumerate(texts):
+    for text in texts:
         for word in re.findall("[A-Za-zÀ-ÿ]+", text or ""):
             word = re.sub("[A-Z]", lambda m: m[0].lower(), word)
-            mark = zlib.crc32(f"{i}:{word}".encode())
-            if slip_every and mark % slip_every == 0:
-                at = mark % len(word)
-                word = word[:at] + word[at + 1 :]
             counts[word] += 1
     words = {w: n for w, n in counts.items() if n >= 2 and len(w) >= 7}
     near = {w: [y for y in words if y != w and one_apart(w, y)] for w in words}
@@ -58,8 +53,7 @@ def by_hand(texts, slip_every):
     return out
 
 
-@pytest.mark.parametrize("slip_every", [0, 5])
-def test_groups_match_comparing_all_words(spark, monkeypatch, slip_every):
+def test_groups_match_comparing_all_words(spark, monkeypatch):
     monkeypatch.setattr(spelling, "ROWS_PER_INDEX", 100)  # so that words are dealt to several indexes
     rng = random.Random(3)
     stems = ["Repetition", "organised", "Évidence", "aaaaaaaa", "aaaaaaaaa", "harbour", "harbours", "hàrbours", "x" * 300, "x" * 301]
@@ -71,8 +65,8 @@ def test_groups_match_comparing_all_words(spark, monkeypatch, slip_every):
             words[0] = words[0][:at] + rng.choice("aeé") + words[0][at + 1 :]
         texts.append(" ".join(words))
     texts += ODD_TEXTS
-    rows = spelling.group_variants(spelling.vocabulary(documents(spark, texts), slip_every=slip_every)).collect()
-    assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in rows} == by_hand(texts, slip_every)
+    rows = spelling.group_variants(spelling.vocabulary(spelling.letter_runs(documents(spark, texts)))).collect()
+    assert {r.word: (r.form, r.root, r.n, r.n_near, r.form_n) for r in rows} == by_hand(texts)
     assert len({r.word for r in rows}) == len(rows)
 
 
@@ -84,5 +78,5 @@ def test_roots_follow_a_chain_of_forms(spark):
 
 def test_odd_and_empty_tables(spark):
     docs = odd_documents(spark)
-    assert {r.word for r in spelling.vocabulary(docs).collect()} == set()
-    assert spelling.group_variants(spelling.vocabulary(docs.limit(0))).count() == 0
+    assert {r.word for r in spelling.vocabulary(spelling.letter_runs(docs)).collect()} == set()
+    assert spelling.group_variants(spelling.vocabulary(spelling.letter_runs(docs.limit(0)))).count() == 0
