@@ -18,6 +18,7 @@ from ..config import DEFAULT_CONFIG, ROSTER_OPTIONAL, ROSTER_SCHEMA, SurveyConfi
 from ..operators import blocks as B
 from ..operators import calibration as CA
 from ..operators import codebook as CB
+from ..operators import copied_interviews as CI
 from ..operators import drift as D
 from ..operators import earnings as EA
 from ..operators import estimates as E
@@ -28,6 +29,7 @@ from ..operators import merge as M
 from ..operators import module_profiles as MP
 from ..operators import profile as R
 from ..operators import quality as Q
+from ..operators import replicates as RP
 from ..session import work_dir
 from ..sources import labels as L
 from ..sources.tables import harmonize, load_employment, load_roster, read_table
@@ -198,6 +200,7 @@ def calibration_margins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 wave_drift = _person_job(D.wave_drift)
+replicate_errors = _person_job(RP.replicate_errors)
 
 
 # Quality --------------------------------------------------------------------------
@@ -248,6 +251,13 @@ def link_unmatched_persons(people: DataFrame, review_dir: str) -> DataFrame:
     return links
 
 
+def copied_interviews(roster: DataFrame, module: DataFrame, store_dir: str) -> DataFrame:
+    """Pairs of households with nearly equal interviews; every household's answers are stored in ``store_dir``."""
+    answers = CI.household_answers(roster, module)
+    answers.write.mode("overwrite").parquet(f"{store_dir}/answers")
+    return CI.similar_interviews(roster.sparkSession.read.schema(answers.schema).parquet(f"{store_dir}/answers"))
+
+
 #: Countries whose main job is cleaned under rules of their own: hours cap, income bounds, legal week, self-employed statuses.
 COUNTRY_SETTINGS = {
     "C02": SurveyConfig(
