@@ -16,7 +16,7 @@ Conventions:
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -135,6 +135,20 @@ def labour_indicators(cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
     return {name: estimators[kind](what, C("weightemploy"), domain) for name, (kind, what, domain) in labour_definitions(cfg).items()}
 
 
+def indicator_sums(names: Iterable[str], cfg: SurveyConfig = DEFAULT_CONFIG) -> dict[str, Column]:
+    """Aggregates that add up over groups: the weight ``w_<name>`` of an indicator's domain, and ``wy_<name>``.
+
+    The indicator is ``wy / w``; for shares, a person counts 100 or 0.
+    """
+    weight, sums = C("weightemploy"), {}
+    for name in names:
+        kind, what, domain = labour_definitions(cfg)[name]
+        value = F.when(truthy(what), 100.0).otherwise(0.0) if kind == "share" else what.cast("double")
+        counted = truthy(domain) & weight.isNotNull() & value.isNotNull()
+        sums |= {f"w_{name}": F.sum(F.when(counted, weight)), f"wy_{name}": F.sum(F.when(counted, weight * value))}
+    return sums
+
+
 def estimate_confidence(persons: DataFrame, published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG, z: float = 1.96) -> DataFrame:
     """Sampling error of the labour rates and hours, and whether the published figure lies within it.
 
@@ -142,14 +156,9 @@ def estimate_confidence(persons: DataFrame, published: DataFrame, cfg: SurveyCon
     per cluster first; everything after that works on clusters.
     """
     by = [*DELIVERY_KEYS, "indicateur"]
-    weight = C("weightemploy")
-    sums, entries = [], []
-    for name in RATE_INDICATORS + HOURS_INDICATORS:
-        kind, what, domain = labour_definitions(cfg)[name]
-        value = F.when(truthy(what), 100.0).otherwise(0.0) if kind == "share" else what.cast("double")
-        counted = truthy(domain) & weight.isNotNull() & value.isNotNull()
-        sums += [F.sum(F.when(counted, weight)).alias(f"w_{name}"), F.sum(F.when(counted, weight * value)).alias(f"wy_{name}")]
-        entries.append(F.struct(F.lit(name).alias("indicateur"), C(f"w_{name}").alias("w"), C(f"wy_{name}").alias("wy")))
+    names = RATE_INDICATORS + HOURS_INDICATORS
+    sums = [total.alias(name) for name, total in indicator_sums(names, cfg).items()]
+    entries = [F.struct(F.lit(name).alias("indicateur"), C(f"w_{name}").alias("w"), C(f"wy_{name}").alias("wy")) for name in names]
     clusters = persons.groupBy(*DELIVERY_KEYS, "hh1").agg(*sums).select(*DELIVERY_KEYS, F.inline(F.array(*entries)))
     whole = Window.partitionBy(*by)
     placed = clusters.withColumn("total", F.sum("w").over(whole)).withColumn("r", F.try_divide(F.sum("wy").over(whole), C("total")))

@@ -28,6 +28,7 @@ from ..operators import linkage as LK
 from ..operators import merge as M
 from ..operators import module_profiles as MP
 from ..operators import profile as R
+from ..operators import publication as PB
 from ..operators import quality as Q
 from ..operators import replicates as RP
 from ..session import work_dir
@@ -147,6 +148,15 @@ second_job_estimates = _person_job(E.second_job_estimates)
 household_estimates = _person_job(E.household_estimates)
 consolidated_estimates = _person_job(E.consolidated_estimates)
 regional_unemployment = _person_job(E.regional_unemployment)
+small_area_rates = _person_job(PB.small_area_rates)
+
+
+def publication_tables(spark: SparkSession, data_dir: str, release_dir: str | None = None) -> DataFrame:
+    """Write the publication tables as CSV files, one folder for each country, and return what they hold."""
+    tables = PB.publication_tables(persons(spark, data_dir))
+    path = f"{release_dir or work_dir(spark, 'publication')}/tables"
+    tables.repartition("country").write.mode("overwrite").partitionBy("country").csv(path, header=True, encoding="UTF-8")
+    return spark.read.schema(tables.schema).csv(path, header=True, encoding="UTF-8").select(*tables.columns)
 
 
 def labour_market_rates(spark: SparkSession, data_dir: str) -> DataFrame:
