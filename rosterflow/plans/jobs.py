@@ -31,6 +31,7 @@ from ..operators import profile as R
 from ..operators import publication as PB
 from ..operators import quality as Q
 from ..operators import replicates as RP
+from ..operators import skip_rules as SR
 from ..session import work_dir
 from ..sources import labels as L
 from ..sources.tables import harmonize, load_employment, load_roster, read_table
@@ -321,6 +322,11 @@ def occupation_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return MP.occupation_titles(read_table(spark, data_dir, "employment"))
 
 
+def discovered_skip_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The question that decides whether another one is asked, for every routed question of the module and each country."""
+    return SR.discovered_skip_rules(read_table(spark, data_dir, "employment"))
+
+
 def approx_distinct_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return R.approx_distinct_counts(load_roster(spark, data_dir, align_key=False))
 
