@@ -31,6 +31,7 @@ from ..operators import profile as R
 from ..operators import publication as PB
 from ..operators import quality as Q
 from ..operators import replicates as RP
+from ..operators import section_coding as SC
 from ..operators import skip_rules as SR
 from ..session import work_dir
 from ..sources import labels as L
@@ -269,6 +270,18 @@ def copied_interviews(roster: DataFrame, module: DataFrame, store_dir: str) -> D
     return CI.similar_interviews(roster.sparkSession.read.schema(answers.schema).parquet(f"{store_dir}/answers"))
 
 
+def suggest_sections(module: DataFrame, store_dir: str) -> DataFrame:
+    """Economic sections for the occupations of module rows that have none yet.
+
+    The share of right suggestions among codes kept out of learning is written to ``store_dir``.
+    """
+    rows = SC.titled_rows(module)
+    rows.write.mode("overwrite").parquet(f"{store_dir}/titles")
+    rows = module.sparkSession.read.schema(rows.schema).parquet(f"{store_dir}/titles")
+    SC.accuracy(rows).write.mode("overwrite").parquet(f"{store_dir}/accuracy")
+    return SC.suggest_sections(rows)
+
+
 #: Countries whose main job is cleaned under rules of their own: hours cap, income bounds, legal week, self-employed statuses.
 COUNTRY_SETTINGS = {
     "C02": SurveyConfig(
