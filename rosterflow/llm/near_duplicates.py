@@ -11,8 +11,10 @@ their similarity.
 Classes that agree in a whole band of places are candidates.  Candidates that
 hang together form a group, whose full sets are compared in blocks: shingle
 counts shared by all pairs of a block come from one matrix product, and only a
-spanning forest of the links leaves the block.  So a group of any size needs no
-list of its pairs and loses no link.
+spanning forest of the links leaves the block.  Blocks share a few documents
+that connect them; what these leave apart is compared with the whole group.  So
+a group of any size needs no list of its pairs and loses no link, and many near
+copies of one text are shuffled about once each.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rosterflow.llm.components import connected_components
@@ -47,6 +49,8 @@ class Similarity:
 #: Documents, and shingles, in one block of a group.
 BLOCK_DOCS = 512
 BLOCK_SHINGLES = 1_000_000
+#: One in so many documents of a block's size represents the group in all of its blocks.
+BLOCK_SHARE = 8
 
 
 def shingle_sets(texts: pa.Array, n: int) -> tuple[np.ndarray, np.ndarray]:
@@ -170,26 +174,61 @@ def linked_stars(values: np.ndarray, first: np.ndarray, percent: int) -> np.ndar
         lead = lower
 
 
+def _blocks(docs: Column, shingles: Column) -> Column:
+    return F.ceil(F.greatest(docs / BLOCK_DOCS, shingles / BLOCK_SHINGLES)).cast("int")
+
+
 def _verified_links(docs: DataFrame, groups: DataFrame, rule: Similarity) -> DataFrame:
-    """Links between the classes of each group, found on their full sets, as a spanning forest (``a``, ``b``)."""
-    sizes = groups.groupBy("group").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
-    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("shingles") / BLOCK_SHINGLES)).cast("int")
-    placed = stored(
-        groups.join(sizes, "group").select("doc_id", "group", blocks.alias("blocks")), "blocks"
-    ).withColumn("own", F.pmod(F.xxhash64("doc_id"), F.col("blocks")).cast("int"))
+    """Links within each group, found on full sets, as edges (``a``, ``b``) that connect what all its links connect.
+
+    Each block of a group is first compared together with the group's
+    representatives, which are in all of its blocks and connect near copies of
+    one text.  Then only documents outside the largest connected part of their
+    group are compared with all of it.
+    """
+    sizes = groups.groupBy("group").agg(_blocks(F.count("*"), F.sum("n_shingles")).alias("blocks"))
+    placed = stored(groups.join(sizes, "group").select("doc_id", "group", "n_shingles", "blocks"), "blocks")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    represents = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * BLOCK_SHARE) == 0
+    inside = F.when(represents, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own))
+    meetings = F.transform(inside, lambda k: F.struct(k.alias("low"), k.alias("high")))
+    first = stored(_compared(docs, placed.select("doc_id", "group", meetings.alias("meetings")), rule), "links")
+    large = placed.where("blocks > 1")
+    if large.isEmpty():
+        return first
+    return first.unionByName(_compared(docs, _apart(large, first), rule))
+
+
+def _apart(large: DataFrame, links: DataFrame) -> DataFrame:
+    """Where the documents of groups that ``links`` leave in several parts meet, so that only pairs inside the largest part don't."""
+    known = connected_components(links.join(large.select(F.col("doc_id").alias("a")), "a", "left_semi"))
+    part = F.coalesce("component", "doc_id").alias("part")
+    parts = stored(large.join(known.withColumnRenamed("node", "doc_id"), "doc_id", "left").select("doc_id", "group", "n_shingles", part), "parts")
+    counts = parts.groupBy("group", "part").agg(F.count("*").alias("docs"), F.sum("n_shingles").alias("shingles"))
+    largest = F.max(F.struct("docs", "part", "shingles")).alias("main")
+    split = counts.groupBy("group").agg(F.sum("docs").alias("docs"), F.sum("shingles").alias("shingles"), largest).where("docs > main.docs")
+    outer = _blocks(F.col("docs") - F.col("main.docs"), F.col("shingles") - F.col("main.shingles"))
+    inner = _blocks(F.col("main.docs"), F.col("main.shingles"))
+    split = stored(split.select("group", F.col("main.part").alias("main"), outer.alias("outer"), inner.alias("inner")), "split")
+
+    is_main, mark = F.col("part") == F.col("main"), F.xxhash64("doc_id")
+    own = F.when(is_main, F.col("outer") + F.pmod(mark, "inner")).otherwise(F.pmod(mark, "outer")).cast("int")
+    others = F.sequence(F.lit(0), F.col("outer") + F.when(is_main, 0).otherwise(F.col("inner")) - 1)
+    meetings = F.transform(others, lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
+    return parts.join(split, "group").select("doc_id", "group", meetings.alias("meetings"))
+
+
+def _compared(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
+    """Links among the documents that share one of their ``meetings``, a pair of blocks of their group."""
 
     def sets(rows: pa.RecordBatch, texts: pa.Array) -> dict:
         values, first = shingle_sets(texts, rule.shingle)
         raw = [values[a:b].tobytes() for a, b in zip(first[:-1], first[1:])]
-        return {name: rows.column(name) for name in ("doc_id", "group", "blocks", "own")} | {"shingles": pa.array(raw, pa.binary())}
+        return {name: rows.column(name) for name in ("doc_id", "group", "meetings")} | {"shingles": pa.array(raw, pa.binary())}
 
-    members = map_texts(
-        docs.select("doc_id", "text").join(placed, "doc_id"), sets, "doc_id long, group long, blocks int, own int, shingles binary"
-    )
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other")
-    paired = members.select("*", other).select(
-        "group", F.least("own", "other").alias("low"), F.greatest("own", "other").alias("high"), "doc_id", "shingles"
-    )
+    schema = "doc_id long, group long, meetings array<struct<low:int,high:int>>, shingles binary"
+    members = map_texts(docs.select("doc_id", "text").join(placed, "doc_id"), sets, schema)
+    paired = members.select("group", F.inline("meetings"), "doc_id", "shingles")
     together = paired.repartition("group", "low", "high").sortWithinPartitions("group", "low", "high", "doc_id")
     return together.mapInArrow(_link_runs(rule.percent), "a long, b long")
 

@@ -45,6 +45,18 @@ def test_components_match_comparing_all_pairs(spark, monkeypatch):
     assert all(r.kept == (r.doc_id == r.component_id) for r in rows.values())
 
 
+def test_a_chain_across_blocks_stays_whole(spark, monkeypatch):
+    monkeypatch.setattr(nd, "BLOCK_DOCS", 8)
+    words = prose(7, 500).split()
+    texts = [" ".join(words[5 * i : 5 * i + 100]) for i in range(60)]  # only neighbours reach 85 percent
+    del texts[30:33]
+    texts += [edited(prose(8, 200), i, 1) for i in range(30)]
+    rows = {r.doc_id: r.component_id for r in nd.near_duplicates(documents(spark, texts)).collect()}
+    lead, _ = by_hand(texts)
+    assert [rows[i] for i in range(len(texts))] == lead
+    assert len(set(lead)) == 3
+
+
 def test_one_of_each_group_stays_with_all_columns(spark):
     docs = documents(spark, [prose(1, 50), prose(2, 50), prose(1, 50), None, None])
     kept = nd.drop_near_duplicates(docs)
