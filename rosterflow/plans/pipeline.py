@@ -17,8 +17,9 @@ keeps unfinished files invisible; after the job, a record names the
 country-waves it holds, with a checksum of their input rows, of the
 configuration, and of the labels or published figures that the output shows.  A
 later run into the same folder, restarted or with new or corrected deliveries,
-writes what the records lack and leaves the rest alone.  Outputs that hold a
-country-wave which is now rejected are written anew without it.
+computes what the records lack and leaves the rest alone.  Reports keep the rows
+of earlier runs, so a new delivery costs a report no second look at the others.
+Tables that hold a country-wave which is now rejected are written anew without it.
 
 Redelivery.  ``apply_delivery`` stores each batch under a version of its own
 and then points the delivered country-waves at it.  The last delivery of a
@@ -33,7 +34,6 @@ import json
 import uuid
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -113,10 +113,11 @@ def _table_checksum(table: DataFrame) -> str:
     return "{}:{}".format(*table.agg(F.count("*"), F.sum(F.xxhash64(*table.columns).cast("decimal(38,0)"))).first())
 
 
-def _deliveries(spark: SparkSession, names) -> DataFrame:
-    """Country-waves as a table: as few rows as there are deliveries."""
-    pairs = [(country, int(wave)) for country, _, wave in (n.rpartition("|") for n in sorted(names))]
-    return F.broadcast(spark.createDataFrame(pairs, "country string, wave int"))
+def _deliveries(spark: SparkSession, names, parts: dict[str, str] | None = None) -> DataFrame:
+    """Country-waves as a table, with the part that holds each one's rows if given: as few rows as there are deliveries."""
+    rows = [(country, int(wave), parts and parts[f"{country}|{wave}"]) for country, _, wave in (n.rpartition("|") for n in sorted(names))]
+    table = spark.createDataFrame(rows, "country string, wave int, part string")
+    return F.broadcast(table if parts else table.drop("part"))
 
 
 def report_builders(published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) -> dict:
@@ -182,37 +183,47 @@ def survey_run(
     builders = report_builders(published, cfg)
     shown = {name: _table_checksum(value_labels) for name in (*TABLE_OUTPUTS, "codebook")} | {"labour_estimates": _table_checksum(published)}
 
-    def produce(name: str, enabled: bool, build, write, path: str, whole: bool = True) -> None:
-        """Write an output if it differs from what is given: all of it, or only the partitions that it lacks.
+    def current(name: str) -> dict[str, str]:
+        return {d: f"{mark}:{shown.get(name, '')}" for d, mark in accepted.items()}
 
-        A partition that has to go makes it necessary to write the whole table.
-        """
-        current = {d: f"{mark}:{shown.get(name, '')}" for d, mark in accepted.items()}
-        held, lacking = missing(name, current)
-        gone = held.keys() - current.keys()
-        if not enabled or held and not lacking and not gone:
+    def only(names) -> DataFrame:
+        return stored.join(_deliveries(spark, names), list(DELIVERY_KEYS), "left_semi")
+
+    def produce_table(name: str, build) -> None:
+        """Write the partitions that a table lacks, or all of it when one has to go."""
+        held, lacking = missing(name, current(name))
+        gone = held.keys() - accepted.keys()
+        if held and not lacking and not gone:
             return
-        if whole:
-            write(build(base), path)
-        elif gone:
-            write(build(base), path, whole=True)
-        else:
-            write(build(stored.join(_deliveries(spark, lacking), list(DELIVERY_KEYS), "left_semi")), path)
-        _record_held(spark, out_dir, name, current)
+        table = build(only(lacking))
+        changed = held.keys() & set(lacking)
+        if changed and not gone:  # a corrected delivery may have no rows left, as one without household heads
+            gone = changed - {f"{x.country}|{x.wave}" for x in table.select(*DELIVERY_KEYS).distinct().collect()}
+        write_labelled(build(base) if gone else table, f"{out_dir}/{name}", source_labels, whole=bool(gone))
+        _record_held(spark, out_dir, name, current(name))
+
+    def produce_report(name: str, build) -> None:
+        """Compute a report's rows for the country-waves that it lacks, and write it from these and its earlier rows."""
+        held = {d: tuple(mark.split("@")) for d, mark in _held(spark, out_dir, name).items()}
+        part = uuid.uuid4().hex
+        parts = {d: (mark, held[d][1] if held.get(d, ("",))[0] == mark and len(held[d]) == 2 else part) for d, mark in current(name).items()}
+        if held and parts == held:
+            return
+        rows = build(only([d for d, (_, where) in parts.items() if where == part]))
+        path = f"{out_dir}/_staging/reports/{name}"
+        rows.write.parquet(f"{path}/part={part}")
+        in_force = _deliveries(spark, parts, {d: where for d, (_, where) in parts.items()})
+        known = spark.read.schema(T.StructType([*rows.schema, in_force.schema["part"]])).parquet(path)
+        write_report(known.join(in_force, [*DELIVERY_KEYS, "part"], "left_semi").select(*rows.columns), f"{out_dir}/reports/{name}")
+        _record_held(spark, out_dir, name, {d: "@".join(x) for d, x in parts.items()})
 
     # 4-5. Tables, reports and codebook: independent committed writes, submitted
     # together so their jobs share the cluster instead of queueing one by one.
-    labelled = partial(write_labelled, source_labels=source_labels)
     with ThreadPoolExecutor(max_workers=max(1, parallel_outputs)) as pool:
-        tables = {"persons": B.consolidate_persons, "households": lambda rows, cfg: balanced(H.consolidate_households(rows, cfg))}
-        tasks = [
-            pool.submit(produce, name, name in wanted, partial(build, cfg=cfg), labelled, f"{out_dir}/{name}", whole=False)
-            for name, build in tables.items()
-        ]
+        tables = {"persons": lambda rows: B.consolidate_persons(rows, cfg), "households": lambda rows: balanced(H.consolidate_households(rows, cfg))}
         reports = builders | {"codebook": lambda rows: CB.person_codebook(B.consolidate_persons(rows, cfg), source_labels)}
-        for name, build in reports.items():
-            enabled = ("persons" if name == "codebook" else name) in wanted
-            tasks.append(pool.submit(produce, name, enabled, build, write_report, f"{out_dir}/reports/{name}"))
+        tasks = [pool.submit(produce_table, name, build) for name, build in tables.items() if name in wanted]
+        tasks += [pool.submit(produce_report, name, build) for name, build in reports.items() if ("persons" if name == "codebook" else name) in wanted]
         for t in tasks:
             t.result()
     return run_manifest(spark, out_dir, deliveries, rejected, wanted)

@@ -11,7 +11,7 @@ from rosterflow.sources import labels as L
 from rosterflow.sources.files import land_table
 from rosterflow.sources.tables import load_employment, load_roster
 
-from .helpers import employment_frame, roster_frame
+from .helpers import canonical_rows, employment_frame, roster_frame
 
 
 def _manifest(df):
@@ -114,6 +114,23 @@ def test_a_run_with_more_deliveries_adds_only_what_is_new(spark, small_dir, scra
     for name in ("persons", "households"):
         a, b = (spark.read.parquet(f"{d}/{name}") for d in (grown, whole))
         assert a.count() == b.count() and a.exceptAll(b.select(a.columns)).count() == 0
+    for name in pipeline.REPORT_OUTPUTS:
+        a, b = (_reports(spark, d, name) for d in (grown, whole))
+        keys = [c for c in ("country", "wave", "controle", "indicateur", "nombre") if c in a.columns]
+        assert canonical_rows(a.select(keys).toPandas()) == canonical_rows(b.select(keys).toPandas())
+        made = spark.read.parquet(f"{grown}/_staging/reports/{name}")
+        assert made.groupBy("country", "wave").agg(F.count_distinct("part").alias("n")).where("n > 1").count() == 0
+
+
+def test_a_corrected_delivery_without_heads_leaves_no_households(spark, small_dir, scratch):
+    # Made-up deliveries of one household.
+    *_, published, labels = _inputs(spark, small_dir)
+    rows = [{"country": c, "wave": 2019, "hh1": 1, "hh2": 1, "M1": k, "M2": k} for c in ("07", "08") for k in (1, 2)]
+    for some in (rows, rows[1:]):
+        pipeline.survey_run(spark, roster_frame(spark, some), employment_frame(spark, []), published, labels, scratch)
+    homes = spark.read.schema("country string").parquet(f"{scratch}/households")
+    assert [r.country for r in homes.collect()] == ["08"]
+    assert {r.country for r in _reports(spark, scratch, "household_estimates").collect()} == {"08"}
 
 
 def test_a_redelivery_without_heads_or_with_repeated_keys_leaves_nothing_behind(spark, scratch):
