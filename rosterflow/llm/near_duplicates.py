@@ -215,7 +215,7 @@ def _apart(large: DataFrame, links: DataFrame) -> DataFrame:
     own = F.when(is_main, F.col("outer") + F.pmod(mark, "inner")).otherwise(F.pmod(mark, "outer")).cast("int")
     others = F.sequence(F.lit(0), F.col("outer") + F.when(is_main, 0).otherwise(F.col("inner")) - 1)
     meetings = F.transform(others, lambda k: F.struct(F.least(own, k).alias("low"), F.greatest(own, k).alias("high")))
-    return parts.join(split, "group").select("doc_id", "group", meetings.alias("meetings"))
+    return stored(parts.join(split, "group").select("doc_id", "group", meetings.alias("meetings")), "apart")
 
 
 def _compared(docs: DataFrame, placed: DataFrame, rule: Similarity) -> DataFrame:
