@@ -72,6 +72,20 @@ def test_shards_are_split_by_a_fixed_rule_at_any_size(spark, scratch):
         assert len({r["path"] for r in parts}) == 2
 
 
+def test_a_shard_of_many_batches_makes_one_file(scratch):
+    # Made-up rows whose columns get wider, and miss values, only in later batches.
+    batches = [
+        pd.DataFrame({"country": "C01", "id": range(5 * k, 5 * k + 5), "name": ["é" * k, *"abcd"], "sexe": 1, "n": 1000**k, "x": [1, 2, 3, 4, None if k == 2 else 5]})
+        for k in (0, 1, 2, 3, 1)
+    ]
+    (made,) = files._stata_writer(f"{scratch}/dta", ["country"], {"name": "Nom"}, {"sexe": {1: "Homme"}}, chunk_rows=6)(iter(batches))
+    assert made[["country", "rows"]].values.tolist() == [["C01", 25]]
+    with pd.io.stata.StataReader(made["path"][0]) as reader:
+        back = reader.read(convert_categoricals=False)
+        assert reader.value_labels() == {"sexe": {1: "Homme"}} and reader.variable_labels()["name"] == "Nom"
+    pd.testing.assert_frame_equal(back, pd.concat(batches, ignore_index=True), check_dtype=False)
+
+
 def test_labels_survive_a_parquet_round_trip(spark, scratch):
     df = spark.createDataFrame([(1, 2)], "sexe int, milieu int")
     labelled = L.with_labels(df, {}, {"sexe": "Sexe", "milieu": "Milieu de résidence"})
