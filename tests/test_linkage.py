@@ -1,5 +1,7 @@
 """Persons under different orders are linked once, and the others are set aside."""
 
+from pyspark.sql import functions as F
+
 from rosterflow.operators import linkage as LK
 from rosterflow.operators import merge as M
 from rosterflow.plans import jobs
@@ -37,3 +39,15 @@ def test_links_follow_sex_and_age_and_leave_unclear_persons_alone(spark, scratch
 
 def test_nothing_to_link(spark):
     assert LK.link_persons(_base(spark, [[(1, 40)]], {})).count() == 0
+
+
+def test_the_merged_base_is_computed_once(spark, scratch):
+    rows = spark.sparkContext.accumulator(0)
+
+    def counted(order):
+        rows.add(1)
+        return order
+
+    people = _base(spark, [[(1, 40), (2, 38), (1, 12)]] * 2, {(0, 1): 90}).withColumn("m1", F.udf(counted, "long").asNondeterministic()("m1"))
+    jobs.link_unmatched_persons(people, scratch).count()
+    assert rows.value == 7
