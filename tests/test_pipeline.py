@@ -185,3 +185,14 @@ def test_an_unchanged_run_writes_nothing(spark, small_dir, scratch):
     before = _files(scratch)
     pipeline.survey_run(spark, *_inputs(spark, small_dir), scratch)
     assert _files(scratch) == before
+
+
+def test_jobs_generate_methods_that_the_jvm_compiles(spark):
+    name = "spark.sql.codegen.hugeMethodLimit"
+    before = spark.conf.get(name)
+    spark.conf.set(name, 65535)
+    try:
+        assert pipeline._compiled(lambda session: session.conf.get(name))(spark) == "8000"
+        assert spark.conf.get(name) == "65535"
+    finally:
+        spark.conf.set(name, before)
