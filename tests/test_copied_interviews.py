@@ -38,8 +38,7 @@ def _all_pairs(interviews):
     return found
 
 
-def test_pairs_match_comparing_all(spark, scratch):
-    interviews = _households(5)
+def _frames(spark, interviews):
     roster, module = [], []
     for i, people in enumerate(interviews):
         for order, person in enumerate(people):
@@ -47,10 +46,25 @@ def test_pairs_match_comparing_all(spark, scratch):
             roster.append({**key, "M1": order, **{q: person.get(q) for q in CI.ROSTER_ANSWERS}})
             answers = {q: person.get(q) for q in CI.MODULE_ANSWERS}
             module.append({**key, "m1": order, **{q: float("nan" if v is None else v) if q in MODULE_DOUBLES else v for q, v in answers.items()}})
-    frames = harmonize_roster(roster_frame(spark, roster + roster[:40])), harmonize_employment(employment_frame(spark, module[::-1] + module[:40]))
-    got = {(r.a_hh1 * 10 + r.a_hh2, r.b_hh1 * 10 + r.b_hh2): (r.shared, round(r.similarity, 9)) for r in jobs.copied_interviews(*frames, scratch).collect()}
-    want = _all_pairs(interviews)
+    return harmonize_roster(roster_frame(spark, roster + roster[:40])), harmonize_employment(employment_frame(spark, module[::-1] + module[:40]))
+
+
+def _found(frames, folder):
+    return {(r.a_hh1 * 10 + r.a_hh2, r.b_hh1 * 10 + r.b_hh2): (r.shared, round(r.similarity, 9)) for r in jobs.copied_interviews(*frames, folder).collect()}
+
+
+def test_pairs_match_comparing_all(spark, scratch):
+    interviews = _households(5)
+    got, want = _found(_frames(spark, interviews), scratch), _all_pairs(interviews)
+    assert len(want) > 30 and got == want
+
+
+def test_every_two_blocks_meet_and_few_pairs_remain(spark, scratch, monkeypatch):
+    monkeypatch.setattr(CI, "BLOCK_HOUSEHOLDS", 9)
+    interviews = _households(6)
+    got, want = _found(_frames(spark, interviews), scratch), _all_pairs(interviews)
     assert len(want) > 30 and got == want
+    assert len(want) <= spark.read.parquet(f"{scratch}/pairs").distinct().count() == spark.read.parquet(f"{scratch}/pairs").count() < 3 * len(want)
 
 
 def test_empty_sources_give_no_pairs(spark, scratch):
