@@ -71,6 +71,13 @@ def test_latest_upload_counts_whole_and_ties_need_review(spark):
     assert again.drop("uploads").exceptAll(resolved.drop("uploads")).count() == 0
 
 
+def test_more_uploads_are_dealt_to_more_tasks_in_one_shuffle(spark, monkeypatch):
+    monkeypatch.setattr(followup, "UPLOADS_PER_TASK", 10)
+    resolved, _ = followup.latest_uploads(employment_frame(spark, [person(i % 150) for i in range(300)]))
+    assert resolved._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert resolved.rdd.getNumPartitions() == 31 and resolved.where("uploads = 2").count() == 150
+
+
 def test_country_settings_change_one_country_only(spark):
     module = [person(1, country=c, AP3=6, AP10C=86.0, AP13A=1, AP13B=3_000.0) for c in ("A", "B")]
     base = person_base(roster_frame(spark, []), employment_frame(spark, module))
