@@ -7,6 +7,12 @@ from rosterflow.operators import blocks as B
 from rosterflow.plans import jobs
 
 
+@pytest.fixture(autouse=True)
+def nothing_cached(spark):
+    """Tables that other tests cached would stand in these plans for the steps that made them."""
+    spark.catalog.clearCache()
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
