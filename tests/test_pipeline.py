@@ -196,3 +196,18 @@ def test_jobs_generate_methods_that_the_jvm_compiles(spark):
         assert spark.conf.get(name) == "65535"
     finally:
         spark.conf.set(name, before)
+
+
+def test_the_merged_base_has_one_file_for_each_delivery_whatever_the_session(spark, small_dir, scratch):
+    settings = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        pipeline.survey_run(spark, *_inputs(spark, small_dir), scratch, outputs=["second_job_qc"])
+        assert {name: spark.conf.get(name) for name in settings} == settings
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+    folders = [os.path.dirname(f) for f in _files(f"{scratch}/_staging/base")]
+    assert len(folders) == len(set(folders)) > 1
