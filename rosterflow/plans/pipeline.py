Write the tables of a survey run without sorting them first

Symptom: resume_interrupted_run spilled 327 MB to disk on 0.258 GB of roster and module (8.4 million persons, 6 cores, 4.8 GB heap), 1267 MB per input GB.
Evidence: Spark's event log puts all of it in two stages, which write the merged base and the person table; each sorts whole rows by country and wave before writing, and one task held 1141 MB.
Fix: Tasks write to several partitions at once, so rows go straight into the encoded files; only rows for more than 32 partitions in one task are still sorted.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2310 -> 2421 s, shuffle 4.71 -> 4.73 GB, spill 1.84 -> 0.00 GB, read 5.42 -> 6.14 GB, longest task 27 -> 39 s, peak JVM execution memory of a task 1879 -> 470 MB; at 6 GB of input CPU 8234 -> 8284 s, shuffle 24.19 -> 23.04 GB, spill 20.95 -> 0.00 GB, read 29.54 -> 32.05 GB, longest task 74 -> 37 s, peak JVM execution memory of a task 2550 -> 839 MB.

@@ -35,6 +35,7 @@ import json
 import uuid
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,7 +49,7 @@ from ..operators import households as H
 from ..operators import merge as M
 from ..operators import quality as Q
 from ..operators.sizing import broadcast_if_small
-from ..session import compiled_methods, merged_in_place, work_dir
+from ..session import compiled_methods, merged_in_place, work_dir, written_unsorted
 from ..sources import labels as L
 from ..sources.files import balanced, export_dta, land_table, write_labelled, write_partitioned, write_report
 from ..sources.tables import harmonize_employment, harmonize_roster, table_path
@@ -73,15 +74,26 @@ OUTPUTS = TABLE_OUTPUTS + REPORT_OUTPUTS
 MANIFEST_SCHEMA = "country string, wave int, output string, status string, rows bigint"
 
 
-def _compiled(job: Callable) -> Callable:
-    """A job whose generated code the JVM compiles and whose merge shuffles once; its first argument is the session."""
+def _within(*settings: Callable) -> Callable:
+    """A decorator for jobs, whose first argument is the session: they run with these settings, which then are as before."""
 
-    @functools.wraps(job)
-    def run(spark: SparkSession, *args, **kwargs):
-        with compiled_methods(spark), merged_in_place(spark):
-            return job(spark, *args, **kwargs)
+    def decorate(job: Callable) -> Callable:
+        @functools.wraps(job)
+        def run(spark: SparkSession, *args, **kwargs):
+            with ExitStack() as changed:
+                for setting in settings:
+                    changed.enter_context(setting(spark))
+                return job(spark, *args, **kwargs)
 
-    return run
+        return run
+
+    return decorate
+
+
+#: A job whose generated code the JVM compiles and whose merge shuffles once.
+_compiled = _within(compiled_methods, merged_in_place)
+#: A job whose tasks write to several partitions of a table without sorting their rows first.
+_unsorted = _within(written_unsorted)
 
 
 def _record(spark: SparkSession, out_dir: str, name: str):
@@ -152,6 +164,7 @@ def report_builders(published: DataFrame, cfg: SurveyConfig = DEFAULT_CONFIG) ->
 
 
 @_compiled
+@_unsorted
 def survey_run(
     spark: SparkSession,
     roster: DataFrame,

@@ -79,6 +79,28 @@ def merged_in_place(spark: SparkSession) -> Iterator[None]:
         spark.conf.set(name, before)
 
 
+#: Partitions that a task writes at the same time; Spark reads about as many small files in one task.
+FILES_AT_ONCE = 32
+
+
+@contextmanager
+def written_unsorted(spark: SparkSession) -> Iterator[None]:
+    """Let a task write its rows straight to the partitions they belong to.
+
+    Otherwise Spark first sorts them by partition, and a task holds all its
+    rows unpacked until the last one is read.  Open files hold them encoded,
+    in a fraction of that space.  A task with rows for more than
+    ``FILES_AT_ONCE`` partitions sorts those of the others.
+    """
+    name = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(name)
+    spark.conf.set(name, max(int(before), FILES_AT_ONCE))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the session, set only when absent in local mode."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from rosterflow.plans import jobs, pipeline
 from rosterflow.operators import merge as M
+from rosterflow.session import FILES_AT_ONCE, written_unsorted
 from rosterflow.sources import labels as L
-from rosterflow.sources.files import land_table
+from rosterflow.sources.files import land_table, write_partitioned
 from rosterflow.sources.tables import load_employment, load_roster
 
 from .helpers import canonical_rows, employment_frame, roster_frame
@@ -198,6 +199,27 @@ def test_jobs_generate_methods_that_the_jvm_compiles(spark):
         spark.conf.set(name, before)
 
 
+def test_a_job_writes_partitions_without_sorting(spark, scratch):
+    insert = "explain insert overwrite written_people select id, id % 3 from range(9)"
+    spark.sql(f"create table written_people (m1 long, wave long) using parquet partitioned by (wave) location '{scratch}/people'")
+    try:
+        assert "Sort" in spark.sql(insert).first()[0]
+        plan = pipeline._unsorted(lambda session: session.sql(insert).first()[0])(spark)
+    finally:
+        spark.sql("drop table written_people")
+    assert "WriteFiles" in plan and "Sort" not in plan
+
+
+def test_an_unsorted_write_keeps_every_row_of_more_partitions_than_files_at_once(spark, scratch):
+    waves = 2 * FILES_AT_ONCE
+    wave = F.when(F.col("id") % 7 != 0, F.col("id") % waves).cast("int")
+    rows = spark.range(0, 5 * waves, numPartitions=1).select("id", F.when(F.col("id") % 3 != 0, "C01").alias("country"), wave.alias("wave"))
+    rows = rows.unionByName(rows.where("id < 9")).coalesce(1)
+    with written_unsorted(spark):
+        write_partitioned(rows, scratch)
+    assert sorted(spark.read.schema(rows.schema).parquet(scratch).collect(), key=str) == sorted(rows.collect(), key=str)
+
+
 def test_the_merged_base_has_one_file_for_each_delivery_whatever_the_session(spark, small_dir, scratch):
     settings = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
