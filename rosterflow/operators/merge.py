Merge persons for a survey run in small buckets of whole households

Symptom: survey_run still spilled 45 MB to disk on 0.258 GB of roster and module (8.4 million persons, 6 cores, 4.8 GB heap), 176 MB per input GB.
Evidence: Spark's event log shows it only in the stage that merges both sources; up to a million persons of a country-wave stayed in one bucket, so one task sorted 2.2 million rows in 721 MB while the median task held 201 MB.
Fix: A merge that is stored divides country-waves into buckets of 100,000 rows, which spread evenly over the tasks, and keeps households together so that sums over households shuffle no more partial rows; members numbered a hundred apart may be parted, so a giant household still fits.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2382 -> 2268 s, shuffle 4.71 -> 4.73 GB, spill 1.89 -> 0.00 GB, read 4.59 -> 5.31 GB, longest task 30 -> 40 s, peak JVM execution memory of a task 1879 -> 470 MB; at 6 GB of input CPU 8456 -> 8271 s, shuffle 24.19 -> 23.04 GB, spill 21.29 -> 0.00 GB, read 24.54 -> 27.05 GB, longest task 54 -> 45 s, peak JVM execution memory of a task 2584 -> 839 MB.

@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..config import DELIVERY_KEYS, PERSON_KEYS
@@ -99,6 +99,7 @@ def merge_one_to_one(
     rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
     summary: DataFrame | None = None,
     suffixes: tuple[str, str] | None = None,
+    bucket_by: Sequence[Column] | None = None,
 ) -> DataFrame:
     """One-to-one join marking each row ``both``, ``left_only`` or ``right_only``.
 
@@ -110,8 +111,9 @@ def merge_one_to_one(
     ``suffixes`` both copies are kept, renamed.
 
     Partitioning.  Each accepted group is given ``ceil(rows / rows_per_bucket)``
-    buckets by a hash of the rest of the key, and both sides are shuffled once
-    on (group, bucket).  The bucket is a function of the key, so adding it to
+    buckets by a hash of the rest of the key, or of ``bucket_by``, expressions
+    over it that keep some rows together, and both sides are shuffled once on
+    (group, bucket).  The bucket is a function of the key, so adding it to
     the join keys changes nothing but lets the join reuse that shuffle.  A
     group holding a large share of all rows is thus spread over many tasks,
     and a partitioned write of the result gets about one file per bucket
@@ -146,7 +148,7 @@ def merge_one_to_one(
 
     def bucketed(df: DataFrame, mark: str) -> DataFrame:
         tagged = df.join(buckets, reject_by).withColumn(
-            "__bucket", F.pmod(F.xxhash64(*[F.col(k) for k in rest]), F.col("__buckets"))
+            "__bucket", F.pmod(F.xxhash64(*(bucket_by or [F.col(k) for k in rest])), F.col("__buckets"))
         )
         return tagged.drop("__buckets").repartition(*reject_by, "__bucket").withColumn(mark, F.lit(True))
 
@@ -170,15 +172,16 @@ def _mark(joined: DataFrame, keys: Sequence[str], marker: str, shared: Sequence[
     return joined.selectExpr(*[f"`{k}`" for k in keys], status, *rest)
 
 
-def person_base(roster: DataFrame, employment: DataFrame, summary: DataFrame | None = None) -> DataFrame:
+def person_base(roster: DataFrame, employment: DataFrame, summary: DataFrame | None = None, **buckets) -> DataFrame:
     """Merged base: one row per person key found in the harmonized roster or module.
 
     Both ``collected_at`` columns are kept apart as ``roster_collected_at`` and
     ``module_collected_at``.  Country-waves with a repeated key are absent.
+    ``buckets`` sets how :func:`merge_one_to_one` divides the rows among tasks.
     """
     r = roster.withColumnRenamed("collected_at", "roster_collected_at")
     e = employment.withColumnRenamed("collected_at", "module_collected_at")
-    merged = merge_one_to_one(r, e, PERSON_KEYS, "full", summary=summary)
+    merged = merge_one_to_one(r, e, PERSON_KEYS, "full", summary=summary, **buckets)
     order = [f"`{c}`" for c in merged.columns if c not in ("roster_collected_at", "module_collected_at")]
     return merged.selectExpr(*order, "roster_collected_at", "module_collected_at")
 

@@ -73,6 +73,19 @@ REPORT_OUTPUTS = [
 OUTPUTS = TABLE_OUTPUTS + REPORT_OUTPUTS
 MANIFEST_SCHEMA = "country string, wave int, output string, status string, rows bigint"
 
+#: Rows of both sources that stay together in a merge whose result is stored.  Spark deals these buckets to
+#: its tasks by hash, and a task sorts all it gets at once: small ones spread evenly, large ones meet by chance.
+ROWS_PER_BUCKET = 100_000
+
+
+def _stored_merge(roster: DataFrame, employment: DataFrame, summary: DataFrame) -> DataFrame:
+    """The merged base for a write: tasks of about equal size, which hold whole households for later sums over these.
+
+    Only members far apart in the order of persons are parted, so that no household is too large for a task.
+    """
+    household = [C("hh1"), C("hh2"), F.floor(C("m1") / 100)]
+    return M.person_base(roster, employment, summary, rows_per_bucket=ROWS_PER_BUCKET, bucket_by=household)
+
 
 def _within(*settings: Callable) -> Callable:
     """A decorator for jobs, whose first argument is the session: they run with these settings, which then are as before."""
@@ -200,7 +213,7 @@ def survey_run(
     # 3. The merged base, written once for each new or changed country-wave.
     base_path = f"{out_dir}/_staging/base"
     held, new = missing("base", given)
-    merged = M.person_base(r, e, summary=summary.join(_deliveries(spark, new), list(DELIVERY_KEYS), "left_semi"))
+    merged = _stored_merge(r, e, summary.join(_deliveries(spark, new), list(DELIVERY_KEYS), "left_semi"))
     if new:
         write_partitioned(merged, base_path)
         held = held | given

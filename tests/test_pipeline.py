@@ -3,14 +3,15 @@
 import os
 
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from rosterflow.plans import jobs, pipeline
 from rosterflow.operators import merge as M
-from rosterflow.session import FILES_AT_ONCE, written_unsorted
+from rosterflow.session import FILES_AT_ONCE, merged_in_place, written_unsorted
 from rosterflow.sources import labels as L
 from rosterflow.sources.files import land_table, write_partitioned
-from rosterflow.sources.tables import load_employment, load_roster
+from rosterflow.sources.tables import harmonize_roster, load_employment, load_roster
 
 from .helpers import canonical_rows, employment_frame, roster_frame
 
@@ -220,6 +221,31 @@ def test_an_unsorted_write_keeps_every_row_of_more_partitions_than_files_at_once
     assert sorted(spark.read.schema(rows.schema).parquet(scratch).collect(), key=str) == sorted(rows.collect(), key=str)
 
 
+@pytest.fixture
+def many_tasks(spark, monkeypatch):
+    """A merge that is stored deals even small deliveries to several tasks."""
+    monkeypatch.setattr(pipeline, "ROWS_PER_BUCKET", 5)
+    name = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "false")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_a_stored_merge_deals_a_delivery_to_several_tasks_by_household(spark, odd_dir, many_tasks):
+    crowd = [{"country": "C98", "wave": 2019, "hh1": 1, "hh2": 1, "M1": i} for i in range(1000)]
+    families = [{"country": "C99", "wave": 2019, "hh1": i, "hh2": 1, "M1": m} for i in range(20) for m in range(1, 4)]
+    roster = load_roster(spark, odd_dir).unionByName(harmonize_roster(roster_frame(spark, crowd + families)))
+    module = load_employment(spark, odd_dir)
+    with merged_in_place(spark):
+        merged = pipeline._stored_merge(roster, module, M.delivery_summary(roster, module))
+        rows = merged.withColumn("task", F.spark_partition_id()).toPandas()
+    assert canonical_rows(rows.drop(columns="task")) == canonical_rows(M.person_base(roster, module).toPandas())
+    assert rows[rows.country == "C98"].task.nunique() > 1
+    assert rows[rows.country == "C99"].task.nunique() > 1
+    assert set(rows[rows.country != "C98"].groupby(["country", "wave", "hh1", "hh2"]).task.nunique()) == {1}
+
+
 def test_the_merged_base_has_one_file_for_each_delivery_whatever_the_session(spark, small_dir, scratch):
     settings = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
