@@ -246,6 +246,13 @@ def test_a_stored_merge_deals_a_delivery_to_several_tasks_by_household(spark, od
     assert set(rows[rows.country != "C98"].groupby(["country", "wave", "hh1", "hh2"]).task.nunique()) == {1}
 
 
+def test_a_large_delivery_is_stored_by_several_tasks(spark, scratch, many_tasks):
+    people = [{"country": "C99", "wave": 2019, "hh1": i, "hh2": 1, "M1": m, "M2": m} for i in range(20) for m in range(1, 4)]
+    pipeline.apply_delivery(spark, roster_frame(spark, people), employment_frame(spark, []), scratch)
+    assert len([f for f in _files(f"{scratch}/_merged") if f.endswith(".parquet")]) > 1
+    assert [(r.persons, r.households) for r in pipeline.stored_deliveries(spark, scratch).collect()] == [(60, 20)]
+
+
 def test_the_merged_base_has_one_file_for_each_delivery_whatever_the_session(spark, small_dir, scratch):
     settings = {"spark.sql.requireAllClusterKeysForCoPartition": "true", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     before = {name: spark.conf.get(name) for name in settings}
